@@ -1,0 +1,21 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension side that is hinted for broadcast.  Larger sides fall back
+# to the sort-merge join Spark plans on its own.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
+
+    Used for dimension tables derived from the planning assumptions (tracers,
+    strata, code rules), whose size does not grow with the patient history.
+    The check reads at most ``max_rows + 1`` rows.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
