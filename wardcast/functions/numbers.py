@@ -38,19 +38,18 @@ def age_band_floor(c, over_label: str = "Más de 99 años", over_value: int = 99
 
 
 def duration_hours(c) -> Column:
-    """Hours from the second token of a ``'0 days HH:MM:SS'`` duration text.
+    """Hours from the ``HH:MM:SS`` token of a ``'0 days HH:MM:SS'`` duration text.
 
-    Hours may exceed 23 and seconds may carry a fraction; anything else, or a
-    null text, gives null.
+    Hours may exceed 23 and seconds may carry a fraction; the day count in
+    front is not added.  A null text, or one without such a token, gives null.
     """
-    token = F.get(F.split(strip_ws(_col(c)), r"\s+"), 1)
-    pattern = r"^(\d+):([0-5]?\d):([0-5]?\d(?:\.\d+)?)$"
-    h = F.regexp_extract(token, pattern, 1)
-    m = F.regexp_extract(token, pattern, 2)
-    s = F.regexp_extract(token, pattern, 3)
-    ok = token.isNotNull() & token.rlike(pattern)
+    pattern = r"(?:^|\s)(\d+):([0-5]\d):([0-5]\d(?:\.\d+)?)(?:\s|$)"
+    text = _col(c)
+    h = F.regexp_extract(text, pattern, 1)
+    m = F.regexp_extract(text, pattern, 2)
+    s = F.regexp_extract(text, pattern, 3)
     return F.when(
-        ok,
+        text.isNotNull() & text.rlike(pattern),
         h.cast("double") + m.cast("double") / 60.0 + s.cast("double") / 3600.0,
     )
 

@@ -5,17 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension side that is hinted for broadcast.  Larger sides fall back
-# to the sort-merge join Spark plans on its own.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest estimated size of a side hinted for broadcast.  Larger sides are left
+# to the planner, which uses a sort-merge join (or converts to a broadcast at
+# run time when adaptive execution measures a small side).
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
-def broadcast_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` (no job is run)."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def broadcast_bounded(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Hint ``df`` for broadcast only when its estimated size is within ``max_bytes``.
 
     Used for dimension tables derived from the planning assumptions (tracers,
-    strata, code rules), whose size does not grow with the patient history.
-    The check reads at most ``max_rows + 1`` rows.
+    strata, code rules, portfolio), whose size does not grow with the patient
+    history.  Without a usable estimate, or above the limit, the join is left
+    to the planner.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    size = estimated_bytes(df)
+    if size is not None and size <= max_bytes:
+        return F.broadcast(df)
+    return df

@@ -11,7 +11,7 @@ def keep_positive_at_year(df: DataFrame, keys: list[str], value: str, year: int,
     """Keep a whole series only if its value in ``year`` is above 0."""
     w = Window.partitionBy(*keys)
     at = F.max(F.when(F.col(year_col) == year, F.col(value))).over(w)
-    return df.where(F.coalesce(at > 0, F.lit(False)))
+    return df.withColumn("_at_year", at).where(F.coalesce(F.col("_at_year") > 0, F.lit(False))).drop("_at_year")
 
 
 def with_total(df: DataFrame, label_col: str, label: str, group_cols: list[str],

@@ -137,30 +137,41 @@ def discharge_metrics(tagged: DataFrame) -> DataFrame:
 def discharge_period_summary(tagged: DataFrame, p: PlanningParams) -> DataFrame:
     """Yearly counts (zero-filled) beside the five metrics pooled over the period.
 
-    One aggregate with two grouping sets; period patients are recounted as
-    distinct over the whole period rather than summed.
+    One aggregate with two grouping sets (group and year; group alone), so
+    period patients are recounted as distinct over the whole period rather
+    than summed.  A second, small aggregate per group lays the yearly cells and
+    the total side by side, and ``inline`` turns them back into rows, which
+    fills years without discharges with zeros in the same pass.
     """
     years = list(p.history_years)
     d = tagged.where(F.col("discharge_year").isin(years))
     agg = d.groupingSets(
         [["group_code", "discharge_year"], ["group_code"]], "group_code", "discharge_year"
     ).agg(*_counts(), F.grouping_id().alias("_gid"))
-    total = agg.where(F.col("_gid") == 1).select(
-        "group_code", F.lit("total").alias("period"), "discharges", "patients", "bed_days", *_metrics()
+    counts = F.struct("discharges", "patients", "bed_days")
+    wide = agg.groupBy("group_code").agg(
+        *[F.max(F.when((F.col("_gid") == 0) & (F.col("discharge_year") == y), counts)).alias(f"y{y}") for y in years],
+        F.max(F.when(F.col("_gid") == 1, counts)).alias("tot"),
     )
-    yearly = agg.where(F.col("_gid") == 0).select(
-        "group_code", F.col("discharge_year").cast("string").alias("period"), "discharges", "patients", "bed_days"
-    )
-    spark = tagged.sparkSession
-    periods = spark.createDataFrame([(str(y),) for y in years], "period string")
-    grid = total.select("group_code").crossJoin(F.broadcast(periods))
-    filled = grid.join(yearly, ["group_code", "period"], "left").select(
-        "group_code", "period",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("discharges", "patients", "bed_days")],
-        F.lit(None).cast("double").alias("per_patient"),
-        F.lit(None).cast("double").alias("mean_stay"),
-    )
-    return filled.unionByName(total.select(*filled.columns))
+
+    def cell(period, src, metrics):
+        zero = F.lit(0).cast("bigint")
+        vals = [
+            (F.col(f"{src}.{c}").cast("bigint") if metrics else F.coalesce(F.col(f"{src}.{c}").cast("bigint"), zero)).alias(c)
+            for c in ("discharges", "patients", "bed_days")
+        ]
+        if metrics:
+            ratios = [
+                F.try_divide(F.col(f"{src}.discharges").cast("double"), F.col(f"{src}.patients").cast("double")),
+                F.try_divide(F.col(f"{src}.bed_days").cast("double"), F.col(f"{src}.discharges").cast("double")),
+            ]
+        else:
+            ratios = [F.lit(None).cast("double"), F.lit(None).cast("double")]
+        return F.struct(F.lit(period).alias("period"), *vals,
+                        ratios[0].alias("per_patient"), ratios[1].alias("mean_stay"))
+
+    cells = [cell(str(y), f"y{y}", False) for y in years] + [cell("total", "tot", True)]
+    return wide.select("group_code", F.inline(F.array(*cells)))
 
 
 def tracer_coverage(discharges: DataFrame, code_set: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardcast.functions.numbers import coerce_number
+from wardcast.functions import sql as S
 from wardcast.functions.text import diagnosis_code, strip_ws
 from wardcast.operators.reshape import split_items, year_grid
 from wardcast.operators.windows import keep_positive_at_year, with_total
@@ -31,24 +31,24 @@ def annual_rates(tracers: DataFrame, p: PlanningParams) -> DataFrame:
     not a number gives a null value.  Supply-capped tracers carry the value as
     ``fixed_cases`` instead of a rate.
     """
-    value = coerce_number("cases_per_100k")
-    capped = F.coalesce(F.col("statistic") == F.lit(p.supply_capped_label), F.lit(False))
-    rate = (
-        F.when(capped, F.lit(None).cast("double"))
-        .when(F.col("statistic") == "Prevalencia", F.col("value") / 100000 / 5)
-        .otherwise(F.col("value") / 100000)
-    )
-    return (
-        tracers.select(
-            diagnosis_code("tracer").alias("tracer_code"),
-            F.when(capped, "supply_capped").otherwise("rate").alias("kind"),
-            value.alias("value"),
-            "statistic", "cohort", "catchment", "take_on_share", "inpatient_share", "surgical_share",
-            "cathlab_share", "day_surgery_share", "surgical_specialty", "cathlab_hours", "day_surgery_hours",
-            "contained_codes",
-        )
-        .withColumn("rate", rate)
-        .withColumn("fixed_cases", F.when(F.col("kind") == "supply_capped", F.col("value")))
+    capped = f"coalesce(statistic = {S.quote(p.supply_capped_label)}, false)"
+    return tracers.sparkSession.sql(
+        f"""
+        SELECT tracer_code, kind, value, statistic, cohort, catchment, take_on_share, inpatient_share,
+               surgical_share, cathlab_share, day_surgery_share, surgical_specialty, cathlab_hours,
+               day_surgery_hours, contained_codes,
+               CASE WHEN kind = 'supply_capped' THEN CAST(NULL AS DOUBLE)
+                    WHEN statistic = 'Prevalencia' THEN value / 100000 / 5
+                    ELSE value / 100000 END AS rate,
+               CASE WHEN kind = 'supply_capped' THEN value END AS fixed_cases
+        FROM (
+            SELECT {S.diagnosis_code('tracer')} AS tracer_code,
+                   CASE WHEN {capped} THEN 'supply_capped' ELSE 'rate' END AS kind,
+                   {S.coerce_number('cases_per_100k')} AS value, *
+            FROM {{tracers}}
+        ) parsed
+        """,
+        tracers=tracers,
     )
 
 
@@ -64,15 +64,21 @@ def tracer_code_set(tracers: DataFrame) -> DataFrame:
 
 def expected_cases(rates: DataFrame, projected: DataFrame) -> DataFrame:
     """Rate x census and insured population of the tracer's cohort, per stratum and year."""
-    r = rates.where((F.col("kind") == "rate") & F.col("rate").isNotNull()).select("tracer_code", "cohort", "rate")
-    j = r.join(projected, "cohort")
-    return j.select(
-        "tracer_code", "stratum", "year", "census_persons", "insured_persons",
-        (F.col("rate") * F.col("census_persons")).alias("census_cases"),
-        (F.col("rate") * F.col("insured_persons")).alias("insured_cases"),
+    return rates.sparkSession.sql(
+        """
+        SELECT r.tracer_code, p.stratum, p.year, p.census_persons, p.insured_persons,
+               r.rate * p.census_persons AS census_cases, r.rate * p.insured_persons AS insured_cases
+        FROM {rates} r JOIN {projected} p ON r.cohort = p.cohort
+        WHERE r.kind = 'rate' AND r.rate IS NOT NULL
+        """,
+        rates=rates, projected=projected,
     )
 
 
+def _catchment_items() -> str:
+    return f"explode(transform(split(catchment, ','), x -> {S.strip_ws('x')}))"
+
+
 def catchment_cases(rates: DataFrame, expected: DataFrame, p: PlanningParams) -> DataFrame:
     """Insured cases summed over the catchment strata, before and after take-on.
 
@@ -80,33 +86,54 @@ def catchment_cases(rates: DataFrame, expected: DataFrame, p: PlanningParams) ->
     Each listing counts, so a stratum listed twice (or a region with one of its
     districts) counts people twice; unknown names match nothing.
     """
-    spark = rates.sparkSession
-    r = rates.where(F.col("kind") == "rate").select("tracer_code", "catchment", "take_on_share")
-    items = r.select("tracer_code", F.explode(F.transform(F.split("catchment", ","), strip_ws)).alias("stratum"))
-    matched = (
-        items.join(expected.select("tracer_code", "stratum", "year", "insured_cases"), ["tracer_code", "stratum"])
-        .groupBy("tracer_code", "year")
-        .agg(F.sum(F.coalesce(F.col("insured_cases"), F.lit(0.0))).alias("summed"))
-    )
-    grid = r.select("tracer_code", "take_on_share").crossJoin(F.broadcast(year_grid(spark, p.years)))
-    out = grid.join(matched, ["tracer_code", "year"], "left").select(
-        "tracer_code", "year", F.coalesce(F.col("summed"), F.lit(0.0)).alias("catchment_cases"), "take_on_share"
-    )
-    return out.select(
-        "tracer_code", "year", "catchment_cases",
-        (F.col("catchment_cases") * F.col("take_on_share")).alias("taken_cases"),
+    return rates.sparkSession.sql(
+        f"""
+        SELECT g.tracer_code, CAST(g.year AS INT) AS year, coalesce(m.summed, 0D) AS catchment_cases,
+               coalesce(m.summed, 0D) * g.take_on_share AS taken_cases
+        FROM (
+            SELECT r.tracer_code, r.take_on_share, y.year
+            FROM {{rates}} r CROSS JOIN (SELECT explode(sequence({p.first_year}, {p.last_year})) AS year) y
+            WHERE r.kind = 'rate'
+        ) g
+        LEFT JOIN (
+            SELECT i.tracer_code, e.year, sum(coalesce(e.insured_cases, 0D)) AS summed
+            FROM (SELECT tracer_code, {_catchment_items()} AS stratum FROM {{rates}} WHERE kind = 'rate') i
+            JOIN {{expected}} e ON i.tracer_code = e.tracer_code AND i.stratum = e.stratum
+            GROUP BY i.tracer_code, e.year
+        ) m ON g.tracer_code = m.tracer_code AND g.year = m.year
+        """,
+        rates=rates, expected=expected,
     )
 
 
 def supply_capped_cases(rates: DataFrame, p: PlanningParams) -> DataFrame:
     """Supply-capped tracers: the stated figure as a fixed count in every year."""
-    spark = rates.sparkSession
-    capped = rates.where((F.col("kind") == "supply_capped") & F.col("value").isNotNull())
-    return capped.crossJoin(F.broadcast(year_grid(spark, p.years))).select(
-        "tracer_code", F.lit(p.supply_capped_label).alias("stratum"), "year", F.col("value").alias("cases")
+    return rates.sparkSession.sql(
+        f"""
+        SELECT tracer_code, {S.quote(p.supply_capped_label)} AS stratum, CAST(y.year AS INT) AS year, value AS cases
+        FROM {{rates}} CROSS JOIN (SELECT explode(sequence({p.first_year}, {p.last_year})) AS year) y
+        WHERE kind = 'supply_capped' AND value IS NOT NULL
+        """,
+        rates=rates,
     )
 
 
+def _pathway_items(p: PlanningParams) -> str:
+    """SQL array of (pathway, cases) structs over columns ``base`` and the shares."""
+    def item(name, value):
+        return f"named_struct('pathway', {S.quote(name)}, 'cases', CAST({value} AS DOUBLE))"
+
+    hosp = "(base * inpatient_share)"
+    surg = "(base * surgical_share)"
+    items = [item(AREA, "base"), item(INPATIENT, hosp)]
+    items += [item(level, f"{hosp} * {share!r}D") for level, share in p.care_levels]
+    items.append(item(SURGICAL, surg))
+    items += [item(sp, f"CASE WHEN {S.strip_ws('surgical_specialty')} = {S.quote(sp)} THEN {surg} END")
+              for sp in p.surgical_subpathways]
+    items += [item(CATHLAB, "base * cathlab_share"), item(DAY_SURGERY, "base * day_surgery_share")]
+    return "array(" + ", ".join(items) + ")"
+
+
 def pathway_cases(rates: DataFrame, catchment: DataFrame, capped: DataFrame, p: PlanningParams) -> DataFrame:
     """Cases per tracer, pathway and year; one pass over an array of pathway factors.
 
@@ -114,33 +141,27 @@ def pathway_cases(rates: DataFrame, catchment: DataFrame, capped: DataFrame, p:
     Every pathway except the catchment total keeps a tracer's series only if
     its base-year value is above 0.
     """
-    base = catchment.select("tracer_code", "year", F.col("taken_cases").alias("base")).unionByName(
-        capped.select("tracer_code", "year", F.col("cases").alias("base"))
-    )
-    t = rates.select(
-        "tracer_code", "inpatient_share", "surgical_share", "cathlab_share", "day_surgery_share",
-        strip_ws("surgical_specialty").alias("spec"),
+    return rates.sparkSession.sql(
+        f"""
+        SELECT tracer_code, pathway, year, cases FROM (
+            SELECT *, max(CASE WHEN year = {p.base_year} THEN cases END)
+                      OVER (PARTITION BY tracer_code, pathway) AS at_base
+            FROM (
+                SELECT b.tracer_code, b.year, x.pathway, x.cases
+                FROM (
+                    SELECT tracer_code, year, taken_cases AS base FROM {{catchment}}
+                    UNION ALL
+                    SELECT tracer_code, year, cases AS base FROM {{capped}}
+                ) b
+                JOIN {{rates}} r ON b.tracer_code = r.tracer_code
+                LATERAL VIEW inline({_pathway_items(p)}) x AS pathway, cases
+            ) fanned
+            WHERE cases IS NOT NULL
+        ) flagged
+        WHERE pathway = {S.quote(AREA)} OR coalesce(at_base > 0, false)
+        """,
+        rates=rates, catchment=catchment, capped=capped,
     )
-    j = base.join(t, "tracer_code")
-    b = F.col("base")
-    hosp = b * F.col("inpatient_share")
-    surg = b * F.col("surgical_share")
-
-    def item(name, value):
-        return F.struct(F.lit(name).alias("pathway"), value.cast("double").alias("cases"))
-
-    items = [item(AREA, b), item(INPATIENT, hosp)]
-    items += [item(level, hosp * F.lit(share)) for level, share in p.care_levels]
-    items.append(item(SURGICAL, surg))
-    items += [item(s, F.when(F.col("spec") == s, surg)) for s in p.surgical_subpathways]
-    items += [item(CATHLAB, b * F.col("cathlab_share")), item(DAY_SURGERY, b * F.col("day_surgery_share"))]
-    long = j.select("tracer_code", "year", F.inline(F.array(*items))).where(F.col("cases").isNotNull())
-
-    w_at = F.max(F.when(F.col("year") == p.base_year, F.col("cases"))).over(
-        Window.partitionBy("tracer_code", "pathway")
-    )
-    kept = long.withColumn("_base", w_at).where((F.col("pathway") == AREA) | F.coalesce(F.col("_base") > 0, F.lit(False)))
-    return kept.select("tracer_code", "pathway", "year", "cases")
 
 
 def case_funnel(rates: DataFrame, census_cohort: DataFrame, expected: DataFrame, shares: DataFrame,
@@ -199,3 +220,41 @@ def cases_by_specialty(pathways: DataFrame, rates: DataFrame, p: PlanningParams)
         F.lit("Total").alias("specialty"), "year", "cases"
     )
     return per.select("specialty", "year", "cases").unionByName(total)
+
+
+def pathway_cases_by_stratum(rates: DataFrame, expected: DataFrame, capped: DataFrame, pathways: DataFrame,
+                             p: PlanningParams) -> DataFrame:
+    """Pathway cases kept per catchment stratum (supply-capped under their own label).
+
+    Only (tracer, pathway) series that survive in the consolidated
+    ``pathways`` are kept, so both views agree on which series exist.
+    """
+    r = rates.where(F.col("kind") == "rate").select("tracer_code", "catchment", "take_on_share")
+    items = r.select("tracer_code", "take_on_share",
+                     F.explode(F.transform(F.split("catchment", ","), strip_ws)).alias("stratum"))
+    per = (
+        items.join(expected.select("tracer_code", "stratum", "year", "insured_cases"), ["tracer_code", "stratum"])
+        .groupBy("tracer_code", "stratum", "year")
+        .agg(F.sum(F.coalesce(F.col("insured_cases"), F.lit(0.0)) * F.col("take_on_share")).alias("base"))
+    )
+    base = per.unionByName(capped.select("tracer_code", "stratum", "year", F.col("cases").alias("base")))
+    t = rates.select(
+        "tracer_code", "inpatient_share", "surgical_share", "cathlab_share", "day_surgery_share",
+        strip_ws("surgical_specialty").alias("spec"),
+    )
+    j = base.join(t, "tracer_code")
+    b = F.col("base")
+    hosp = b * F.col("inpatient_share")
+    surg = b * F.col("surgical_share")
+
+    def item(name, value):
+        return F.struct(F.lit(name).alias("pathway"), value.cast("double").alias("cases"))
+
+    arr = [item(AREA, b), item(INPATIENT, hosp)]
+    arr += [item(level, hosp * F.lit(share)) for level, share in p.care_levels]
+    arr.append(item(SURGICAL, surg))
+    arr += [item(s, F.when(F.col("spec") == s, surg)) for s in p.surgical_subpathways]
+    arr += [item(CATHLAB, b * F.col("cathlab_share")), item(DAY_SURGERY, b * F.col("day_surgery_share"))]
+    long = j.select("tracer_code", "stratum", "year", F.inline(F.array(*arr))).where(F.col("cases").isNotNull())
+    kept = pathways.select("tracer_code", "pathway").distinct()
+    return long.join(kept, ["tracer_code", "pathway"], "left_semi")

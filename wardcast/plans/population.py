@@ -10,9 +10,10 @@ both -> placed in every stratum (country, region, district, commune) they belong
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardcast.functions import sql as S
 from wardcast.functions.numbers import age_band_floor, year_from_period
 from wardcast.functions.text import strip_ws, title_case
 from wardcast.operators.joins import broadcast_bounded
@@ -60,27 +61,35 @@ def census_communes(census: DataFrame) -> DataFrame:
 
 
 def assign_strata(census: DataFrame, p: PlanningParams) -> DataFrame:
-    """Every planning stratum of each commune: country, region, district, commune."""
-    c = census_communes(census)
-    n = len(p.districts)
-    district = F.element_at(
-        F.array(*[F.lit(d) for d in p.districts]),
-        (F.pmod(F.col("commune_code") - F.lit(p.district_base_code), F.lit(n)) + 1).cast("int"),
-    )
-    in_capital = F.col("region") == F.lit(p.capital_region)
-
-    def entry(name, level):
-        return F.struct(name.alias("stratum"), F.lit(level).alias("level"))
+    """Every planning stratum of each commune: country, region, district, commune.
 
-    items = F.array(
-        entry(F.lit(p.country_stratum), "country"),
-        F.when(F.col("region").isNotNull(), entry(F.col("region"), "region")),
-        F.when(in_capital, entry(district, "district")),
-        F.when(in_capital & (district == F.lit(p.commune_strata_district)), entry(F.col("commune"), "commune")),
+    Every commune is in the country and in its region; communes of the capital
+    region are also in a district ((code - base) mod 7), and those of the
+    commune-level district are also a stratum of their own.
+    """
+    districts = ", ".join(S.quote(d) for d in p.districts)
+    capital = S.quote(p.capital_region)
+    return census.sparkSession.sql(
+        f"""
+        SELECT commune_code, s.stratum, s.level FROM (
+            SELECT *, element_at(array({districts}),
+                       CAST(pmod(commune_code - {p.district_base_code}, {len(p.districts)}) + 1 AS INT)) AS district
+            FROM (
+                SELECT commune_code, max(region_name) AS region,
+                       min({S.title_case(S.strip_ws('commune_name'))}) AS commune
+                FROM {{census}} WHERE commune_code <> 0 GROUP BY commune_code
+            ) communes
+        ) placed
+        LATERAL VIEW inline(filter(array(
+            named_struct('stratum', {S.quote(p.country_stratum)}, 'level', 'country'),
+            CASE WHEN region IS NOT NULL THEN named_struct('stratum', region, 'level', 'region') END,
+            CASE WHEN region = {capital} THEN named_struct('stratum', district, 'level', 'district') END,
+            CASE WHEN region = {capital} AND district = {S.quote(p.commune_strata_district)}
+                 THEN named_struct('stratum', commune, 'level', 'commune') END
+        ), x -> x IS NOT NULL)) s AS stratum, level
+        """,
+        census=census,
     )
-    return c.select(
-        "commune_code", F.inline(F.filter(items, lambda x: x.isNotNull()))
-    ).select("commune_code", "stratum", "level")
 
 
 def duplicate_strata(strata: DataFrame) -> DataFrame:
@@ -102,11 +111,8 @@ def check_distinct_strata(strata: DataFrame) -> None:
         raise DuplicateStratumError(f"stratum names are not distinct: {sorted(dups)}")
 
 
-def _cohort_totals(per_commune: DataFrame, strata: DataFrame, cohort_cols: list[str]) -> DataFrame:
-    """Sum per-commune cohort columns over strata, then one row per cohort."""
-    joined = per_commune.join(broadcast_bounded(strata.select("commune_code", "stratum")), "commune_code")
-    wide = joined.groupBy("stratum", "year").agg(*[F.sum(c).alias(c) for c in cohort_cols])
-    return wide.unpivot(["stratum", "year"], cohort_cols, "cohort", "persons")
+def _cohort_columns(p: PlanningParams) -> str:
+    return ", ".join(f"`{c.name}`" for c in p.cohorts)
 
 
 def census_by_cohort(census: DataFrame, strata: DataFrame, p: PlanningParams) -> DataFrame:
@@ -114,19 +120,30 @@ def census_by_cohort(census: DataFrame, strata: DataFrame, p: PlanningParams) ->
 
     Rows are first reduced to one row per commune and year holding all cohort
     sums (one conditional sum per cohort in a single aggregate), and only then
-    joined to the strata bridge.
+    joined to the strata bridge; the cohort columns are unpivoted at the end.
     """
-    long = unpivot_years(
-        census.where(F.col("commune_code") != 0).select("commune_code", "age", "sex", *[f"pop_{y}" for y in p.years]),
-        ["commune_code", "age", "sex"], "pop_", p.years, "persons",
-    )
-    names = p.cohort_names()
-    per_commune = long.groupBy("commune_code", "year").agg(
-        *[F.sum(F.when(F.expr(c.census), F.col("persons"))).alias(c.name) for c in p.cohorts]
-    )
-    totals = _cohort_totals(per_commune, strata, names)
-    return totals.select(
-        "cohort", "stratum", "year", F.coalesce(F.col("persons"), F.lit(0)).cast("bigint").alias("persons")
+    stack = ", ".join(f"{y}, pop_{y}" for y in p.years)
+    sums = ", ".join(f"sum(CASE WHEN {c.census} THEN persons END) AS `{c.name}`" for c in p.cohorts)
+    totals = ", ".join(f"sum(`{c.name}`) AS `{c.name}`" for c in p.cohorts)
+    return census.sparkSession.sql(
+        f"""
+        SELECT cohort, stratum, CAST(year AS INT) AS year, CAST(coalesce(persons, 0) AS BIGINT) AS persons
+        FROM (
+            SELECT s.stratum, per_commune.year, {totals}
+            FROM (
+                SELECT commune_code, year, {sums}
+                FROM (
+                    SELECT commune_code, age, sex, stack({len(p.years)}, {stack}) AS (year, persons)
+                    FROM {{census}} WHERE commune_code <> 0
+                ) long_rows
+                GROUP BY commune_code, year
+            ) per_commune
+            JOIN {{strata}} s ON per_commune.commune_code = s.commune_code
+            GROUP BY s.stratum, per_commune.year
+        ) per_stratum
+        UNPIVOT INCLUDE NULLS (persons FOR cohort IN ({_cohort_columns(p)}))
+        """,
+        census=census, strata=strata,
     )
 
 
@@ -148,35 +165,50 @@ def clean_insured(rolls: DataFrame) -> DataFrame:
     )
 
 
-def _insured_by_commune(rolls: DataFrame, census: DataFrame) -> DataFrame:
-    """Beneficiaries per census commune, year, band floor and sex (M/F/null).
+def insured_by_cohort(rolls: DataFrame, census: DataFrame, strata: DataFrame, p: PlanningParams) -> DataFrame:
+    """Insured persons by cohort, stratum and year; cells with no rows are absent.
 
-    The rolls are aggregated to commune, year, band and sex *before* the join to
-    census communes, so the join carries one row per combination, not per
-    roll line.
+    Roll lines are aggregated to (commune, year, band, sex) before they are
+    matched to census communes (trimmed, case-insensitive; unmatched lines
+    drop out) and placed in strata, so the joins carry one row per
+    combination rather than one per roll line.
     """
-    ins = clean_insured(rolls)
-    pre = ins.groupBy(
-        F.upper(F.col("commune")).alias("commune_key"),
-        "year",
-        F.col("age_floor").alias("band"),
-        F.when(F.col("sex") == "HOMBRE", "M").when(F.col("sex") == "MUJER", "F").alias("sex"),
-    ).agg(F.sum("beneficiaries").alias("persons"))
-    communes = broadcast_bounded(census_communes(census).select("commune_code", "commune", "commune_key"))
-    return pre.join(communes, "commune_key")
-
-
-def insured_by_cohort(rolls: DataFrame, census: DataFrame, strata: DataFrame, p: PlanningParams) -> DataFrame:
-    """Insured persons by cohort, stratum and year; cells with no rows are absent."""
-    matched = _insured_by_commune(rolls, census)
-    names = p.cohort_names()
-    per_commune = matched.groupBy("commune_code", "year").agg(
-        *[F.sum(F.when(F.coalesce(F.expr(c.insured), F.lit(False)), F.col("persons"))).alias(c.name)
-          for c in p.cohorts]
+    sums = ", ".join(
+        f"sum(CASE WHEN coalesce({c.insured}, false) THEN persons END) AS `{c.name}`" for c in p.cohorts
     )
-    totals = _cohort_totals(per_commune, strata, names)
-    return totals.where(F.col("persons").isNotNull()).select(
-        "cohort", "stratum", "year", F.col("persons").cast("bigint").alias("persons")
+    totals = ", ".join(f"sum(`{c.name}`) AS `{c.name}`" for c in p.cohorts)
+    return rolls.sparkSession.sql(
+        f"""
+        SELECT cohort, stratum, CAST(year AS INT) AS year, CAST(persons AS BIGINT) AS persons
+        FROM (
+            SELECT s.stratum, per_commune.year, {totals}
+            FROM (
+                SELECT c.commune_code, pre.year, {sums}
+                FROM (
+                    SELECT commune_key, year, band, sex, sum(beneficiaries) AS persons
+                    FROM (
+                        SELECT upper({S.strip_ws('commune')}) AS commune_key,
+                               {S.year_from_period('month_stamp')} AS year,
+                               {S.age_band_floor('age_band')} AS band,
+                               CASE upper({S.strip_ws('sex')}) WHEN 'HOMBRE' THEN 'M' WHEN 'MUJER' THEN 'F' END AS sex,
+                               beneficiaries
+                        FROM {{rolls}}
+                        WHERE region IS NOT NULL AND upper({S.strip_ws('region')}) <> 'DESCONOCIDA'
+                    ) lines
+                    GROUP BY commune_key, year, band, sex
+                ) pre
+                JOIN (
+                    SELECT commune_code, min(upper({S.strip_ws('commune_name')})) AS commune_key
+                    FROM {{census}} WHERE commune_code <> 0 GROUP BY commune_code
+                ) c ON pre.commune_key = c.commune_key
+                GROUP BY c.commune_code, pre.year
+            ) per_commune
+            JOIN {{strata}} s ON per_commune.commune_code = s.commune_code
+            GROUP BY s.stratum, per_commune.year
+        ) per_stratum
+        UNPIVOT EXCLUDE NULLS (persons FOR cohort IN ({_cohort_columns(p)}))
+        """,
+        rolls=rolls, census=census, strata=strata,
     )
 
 
@@ -186,31 +218,36 @@ def insured_share(census_cohort: DataFrame, insured_cohort: DataFrame, p: Planni
     The pooled share is a ratio of sums over the share years: a year with no
     insured rows adds 0 to the numerator while its census still counts.
     Cohorts marked ``borrows`` take all shares of the donor cohort in the same
-    stratum.
+    stratum (a window over the stratum, no second pass).
     """
     yrs = list(p.share_years)
-    c = census_cohort.where(F.col("year").isin(yrs))
-    i = insured_cohort.where(F.col("year").isin(yrs)).withColumnRenamed("persons", "insured")
-    j = c.join(i, ["cohort", "stratum", "year"], "left")
-    share = F.try_divide(F.col("insured").cast("double"), F.nullif(F.col("persons"), F.lit(0)).cast("double"))
-    agg = j.groupBy("cohort", "stratum").agg(
-        *[F.max(F.when(F.col("year") == y, share)).alias(f"share_{y}") for y in yrs],
-        F.try_divide(
-            F.sum(F.coalesce(F.col("insured"), F.lit(0))).cast("double"),
-            F.nullif(F.sum("persons"), F.lit(0)).cast("double"),
-        ).alias("pooled_share"),
-    )
-    borrowers = [c.name for c in p.cohorts if c.borrows]
-    share_cols = [f"share_{y}" for y in yrs] + ["pooled_share"]
-    donor = agg.where(F.col("cohort") == p.share_donor).select(
-        "stratum", *[F.col(s).alias(f"donor_{s}") for s in share_cols]
+    ratio = "try_divide(CAST(insured AS DOUBLE), CAST(nullif(persons, 0) AS DOUBLE))"
+    yearly = ", ".join(f"max(CASE WHEN year = {y} THEN {ratio} END) AS share_{y}" for y in yrs)
+    cols = [f"share_{y}" for y in yrs] + ["pooled_share"]
+    borrowers = S.in_list([c.name for c in p.cohorts if c.borrows]) or "''"
+    donor = S.quote(p.share_donor)
+    picked = ", ".join(
+        f"CASE WHEN cohort IN ({borrowers}) THEN max(CASE WHEN cohort = {donor} THEN {c} END) "
+        f"OVER (PARTITION BY stratum) ELSE {c} END AS {c}"
+        for c in cols
     )
-    is_borrower = F.col("cohort").isin(borrowers)
-    out = agg.join(donor, "stratum", "left").select(
-        "cohort", "stratum",
-        *[F.when(is_borrower, F.col(f"donor_{s}")).otherwise(F.col(s)).alias(s) for s in share_cols],
+    return census_cohort.sparkSession.sql(
+        f"""
+        SELECT cohort, stratum, {picked} FROM (
+            SELECT cohort, stratum, {yearly},
+                   try_divide(CAST(sum(coalesce(insured, 0)) AS DOUBLE),
+                              CAST(nullif(sum(persons), 0) AS DOUBLE)) AS pooled_share
+            FROM (
+                SELECT c.cohort, c.stratum, c.year, c.persons, i.persons AS insured
+                FROM {{cbc}} c LEFT JOIN {{ibc}} i
+                  ON c.cohort = i.cohort AND c.stratum = i.stratum AND c.year = i.year
+                WHERE c.year IN ({S.in_list(yrs)})
+            ) joined
+            GROUP BY cohort, stratum
+        ) shares
+        """,
+        cbc=census_cohort, ibc=insured_cohort,
     )
-    return out
 
 
 def project_insured(census_cohort: DataFrame, shares: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ do not recompute them.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,14 @@ from wardcast.session import checkpoint_root
 from wardcast.sources.tables import read_table
 
 
+# Stage outputs written to the checkpoint folder: reused by many later steps
+# and bounded by the planning assumptions, not by the patient history.
+STAGED = frozenset({
+    "project_insured", "insured_by_cohort", "expected_cases", "pathway_cases", "tracer_groups",
+    "specialty_patients", "override_metrics", "setting_patients", "projected_volumes",
+})
+
+
 class Scenario:
     def __init__(self, spark: SparkSession, root: str, params: PlanningParams | None = None,
                  materialize: bool = True, fmt: str = "parquet"):
@@ -27,7 +36,8 @@ class Scenario:
         self.root = root
         self.p = params or PlanningParams()
         self.fmt = fmt
-        self._materialize = materialize and checkpoint_root(spark) is not None
+        base = checkpoint_root(spark) if materialize else None
+        self._stage_root = f"{base.rstrip('/')}/wardcast-stages/{uuid.uuid4().hex}" if base else None
         self._tables: dict[str, DataFrame] = {}
 
     # -- sources -------------------------------------------------------------
@@ -36,67 +46,74 @@ class Scenario:
             self._tables[name] = read_table(self.spark, self.root, name, self.fmt)
         return self._tables[name]
 
-    def stage(self, df: DataFrame) -> DataFrame:
-        """Cut lineage of a bounded stage output with a reliable checkpoint."""
-        if self._materialize:
-            return df.checkpoint(eager=True)
-        return df
+    def stage(self, df: DataFrame, name: str | None = None) -> DataFrame:
+        """Write a bounded stage output to the shared checkpoint folder and read it back.
+
+        This cuts the lineage (later plans start from the written table, and a
+        lost executor recomputes nothing before it) and gives the optimizer the
+        real file size, so joins against it can be broadcast when it is small.
+        """
+        if not self._stage_root or name not in STAGED:
+            return df
+        path = f"{self._stage_root}/{name or uuid.uuid4().hex}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     # -- population ----------------------------------------------------------
     @cached_property
     def strata(self) -> DataFrame:
         from wardcast.plans import population as pop
 
-        return self.stage(pop.assign_strata(self.table("census"), self.p))
+        return self.stage(pop.assign_strata(self.table("census"), self.p), "strata")
 
     @cached_property
     def census_by_cohort(self) -> DataFrame:
         from wardcast.plans import population as pop
 
-        return self.stage(pop.census_by_cohort(self.table("census"), self.strata, self.p))
+        return self.stage(pop.census_by_cohort(self.table("census"), self.strata, self.p), "census_by_cohort")
 
     @cached_property
     def insured_by_cohort(self) -> DataFrame:
         from wardcast.plans import population as pop
 
-        return self.stage(pop.insured_by_cohort(self.table("insured_rolls"), self.table("census"), self.strata, self.p))
+        return self.stage(pop.insured_by_cohort(self.table("insured_rolls"), self.table("census"), self.strata, self.p), "insured_by_cohort")
 
     @cached_property
     def insured_share(self) -> DataFrame:
         from wardcast.plans import population as pop
 
-        return self.stage(pop.insured_share(self.census_by_cohort, self.insured_by_cohort, self.p))
+        return self.stage(pop.insured_share(self.census_by_cohort, self.insured_by_cohort, self.p), "insured_share")
 
     @cached_property
     def project_insured(self) -> DataFrame:
         from wardcast.plans import population as pop
 
-        return self.stage(pop.project_insured(self.census_by_cohort, self.insured_share))
+        return self.stage(pop.project_insured(self.census_by_cohort, self.insured_share), "project_insured")
 
     # -- cases ---------------------------------------------------------------
     @cached_property
     def rates(self) -> DataFrame:
         from wardcast.plans import cases
 
-        return self.stage(cases.annual_rates(self.table("tracers"), self.p))
+        return self.stage(cases.annual_rates(self.table("tracers"), self.p), "rates")
 
     @cached_property
     def code_set(self) -> DataFrame:
         from wardcast.plans import cases
 
-        return self.stage(cases.tracer_code_set(self.table("tracers")))
+        return self.stage(cases.tracer_code_set(self.table("tracers")), "code_set")
 
     @cached_property
     def expected_cases(self) -> DataFrame:
         from wardcast.plans import cases
 
-        return self.stage(cases.expected_cases(self.rates, self.project_insured))
+        return self.stage(cases.expected_cases(self.rates, self.project_insured), "expected_cases")
 
     @cached_property
     def catchment_cases(self) -> DataFrame:
         from wardcast.plans import cases
 
-        return self.stage(cases.catchment_cases(self.rates, self.expected_cases, self.p))
+        return self.stage(cases.catchment_cases(self.rates, self.expected_cases, self.p), "catchment_cases")
 
     @cached_property
     def supply_capped_cases(self) -> DataFrame:
@@ -110,7 +127,7 @@ class Scenario:
 
         return self.stage(
             cases.pathway_cases(self.rates, self.catchment_cases, self.supply_capped_cases, self.p)
-        )
+        , "pathway_cases")
 
     @cached_property
     def case_funnel(self) -> DataFrame:
@@ -125,7 +142,7 @@ class Scenario:
     def tracer_groups(self) -> DataFrame:
         from wardcast.plans import beds
 
-        return self.stage(beds.tracer_groups(self.code_set))
+        return self.stage(beds.tracer_groups(self.code_set), "tracer_groups")
 
     @cached_property
     def clean_stays(self) -> DataFrame:
@@ -143,7 +160,7 @@ class Scenario:
     def discharge_period_summary(self) -> DataFrame:
         from wardcast.plans import beds
 
-        return self.stage(beds.discharge_period_summary(self.tracer_discharges, self.p))
+        return self.stage(beds.discharge_period_summary(self.tracer_discharges, self.p), "discharge_period_summary")
 
     @cached_property
     def bed_demand(self) -> DataFrame:
@@ -162,4 +179,216 @@ class Scenario:
     def working_hours(self) -> DataFrame:
         from wardcast.plans import calendar
 
-        return self.stage(calendar.working_hours(self.working_days, self.p))
+        return calendar.working_hours(self.working_days, self.p)
+
+    # -- theatres ------------------------------------------------------------
+    @cached_property
+    def operations_per_patient(self) -> DataFrame:
+        from wardcast.plans import theatres
+
+        return theatres.operations_per_patient(self.table("surgeries"), self.tracer_groups)
+
+    @cached_property
+    def duration_percentile(self) -> DataFrame:
+        from wardcast.plans import theatres
+
+        return theatres.duration_percentile(self.table("surgeries"), self.tracer_groups)
+
+    @cached_property
+    def plan_theatres(self) -> DataFrame:
+        from wardcast.plans import theatres
+
+        return theatres.plan_theatres(
+            self.pathway_cases, self.operations_per_patient, self.duration_percentile, self.working_hours, self.p
+        )
+
+    # -- outpatient ----------------------------------------------------------
+    @cached_property
+    def portfolio_items(self) -> DataFrame:
+        from wardcast.plans import outpatient
+
+        return outpatient.portfolio_items(self.table("portfolio"))
+
+    @cached_property
+    def clean_medical_visits(self) -> DataFrame:
+        from wardcast.plans import outpatient
+
+        return outpatient.clean_medical_visits(self.table("visits"), self.table("portfolio"))
+
+    @cached_property
+    def clean_nonmedical_visits(self) -> DataFrame:
+        from wardcast.plans import outpatient
+
+        return outpatient.clean_nonmedical_visits(self.table("visits"))
+
+    @cached_property
+    def visit_distribution(self) -> DataFrame:
+        from wardcast.plans import outpatient
+
+        return outpatient.visit_distribution(self.clean_medical_visits)
+
+    @cached_property
+    def nonmedical_distribution(self) -> DataFrame:
+        from wardcast.plans import outpatient
+
+        return outpatient.visit_distribution(self.clean_nonmedical_visits)
+
+    @cached_property
+    def specialty_patients(self) -> DataFrame:
+        from wardcast.plans import outpatient
+
+        return self.stage(outpatient.specialty_patients(self.portfolio_items, self.pathway_cases), "specialty_patients")
+
+    @cached_property
+    def consultation_rooms(self) -> DataFrame:
+        from wardcast.plans import outpatient
+
+        return outpatient.consultation_rooms(
+            self.specialty_patients, self.visit_distribution, self.working_hours, self.p,
+            kind="medical", groups=self.p.medical_groups, default_hours=self.p.default_hours_per_visit,
+        )
+
+    @cached_property
+    def nonmedical_rooms(self) -> DataFrame:
+        from wardcast.plans import outpatient
+
+        return outpatient.consultation_rooms(
+            self.specialty_patients, self.nonmedical_distribution, self.working_hours, self.p,
+            kind="nonmedical", groups=self.p.nonmedical_groups, default_hours=self.p.nonmedical_hours_per_visit,
+        )
+
+    @cached_property
+    def stratum_pathway_cases(self) -> DataFrame:
+        from wardcast.plans import cases
+
+        return self.stage(cases.pathway_cases_by_stratum(
+            self.rates, self.expected_cases, self.supply_capped_cases, self.pathway_cases, self.p
+        ), "stratum_pathway_cases")
+
+    # -- emergency -----------------------------------------------------------
+    @cached_property
+    def triage_history(self) -> DataFrame:
+        from wardcast.plans import emergency
+
+        return emergency.triage_history(self.table("emergency_visits"), self.p)
+
+    @cached_property
+    def triage_shares(self) -> DataFrame:
+        from wardcast.plans import emergency
+
+        return emergency.triage_shares(self.triage_history)
+
+    @cached_property
+    def peak_year(self) -> DataFrame:
+        from wardcast.plans import emergency
+
+        return self.stage(emergency.peak_year(self.table("emergency_visits"), self.insured_by_cohort, self.p), "peak_year")
+
+    @cached_property
+    def emergency_demand(self) -> DataFrame:
+        from wardcast.plans import emergency
+
+        return self.stage(emergency.emergency_demand(self.project_insured, self.peak_year, self.p), "emergency_demand")
+
+    @cached_property
+    def triage_allocation(self) -> DataFrame:
+        from wardcast.plans import emergency
+
+        return emergency.triage_allocation(self.emergency_demand, self.triage_shares, self.peak_year)
+
+    # -- support services ----------------------------------------------------
+    @cached_property
+    def clean_exams(self) -> DataFrame:
+        from wardcast.plans import support
+
+        return support.clean_exams(self.table("exams"))
+
+    @cached_property
+    def setting_rows(self) -> DataFrame:
+        from wardcast.plans import support
+
+        return support.setting_rows(self.clean_stays, self.clean_medical_visits, self.table("emergency_visits"))
+
+    @cached_property
+    def setting_base_patients(self) -> DataFrame:
+        from wardcast.plans import support
+
+        return support.setting_base_patients(self.setting_rows)
+
+    @cached_property
+    def exam_uptake(self) -> DataFrame:
+        from wardcast.plans import support
+
+        return support.exam_uptake(
+            self.clean_exams, support.setting_base_pairs(self.setting_rows), self.setting_base_patients
+        )
+
+    @cached_property
+    def exams_per_patient(self) -> DataFrame:
+        from wardcast.plans import support
+
+        return support.exams_per_patient(self.clean_exams)
+
+    @cached_property
+    def intensity_ratio(self) -> DataFrame:
+        from wardcast.plans import support
+
+        return self.stage(support.intensity_ratio(self.clean_exams, self.clean_stays), "intensity_ratio")
+
+    @cached_property
+    def select_metrics(self) -> DataFrame:
+        from wardcast.plans import support
+
+        return support.select_metrics(self.exam_uptake, self.exams_per_patient, self.p.exam_statistic)
+
+    @cached_property
+    def override_metrics(self) -> DataFrame:
+        from wardcast.plans import support
+
+        return self.stage(support.override_metrics(self.select_metrics, self.table("metric_overrides")), "override_metrics")
+
+    @cached_property
+    def current_production(self) -> DataFrame:
+        from wardcast.plans import support
+
+        return support.current_production(self.clean_exams)
+
+    @cached_property
+    def setting_patients(self) -> DataFrame:
+        from wardcast.plans import support
+
+        return self.stage(support.projected_setting_patients(
+            self.pathway_cases, self.specialty_patients, self.emergency_demand, self.p
+        ), "setting_patients")
+
+    @cached_property
+    def project_exams(self) -> DataFrame:
+        from wardcast.plans import support
+
+        return support.project_exams(self.override_metrics, self.setting_patients)
+
+    @cached_property
+    def lab_demand(self) -> DataFrame:
+        from wardcast.plans import support
+
+        return support.lab_demand(self.bed_demand, self.intensity_ratio, self.consultation_rooms,
+                                  self.emergency_demand, self.p)
+
+    @cached_property
+    def pharmacy_demand(self) -> DataFrame:
+        from wardcast.plans import support
+
+        return support.pharmacy_demand(self.bed_demand, self.intensity_ratio, self.consultation_rooms,
+                                       self.triage_allocation, self.p)
+
+    @cached_property
+    def projected_volumes(self) -> DataFrame:
+        from wardcast.plans import support
+
+        return self.stage(support.projected_volumes(self.lab_demand, self.pharmacy_demand, self.project_exams), "projected_volumes")
+
+    @cached_property
+    def growth_factor(self) -> DataFrame:
+        from wardcast.plans import support
+
+        return support.growth_factor(self.projected_volumes, self.current_production, self.p)
