@@ -496,3 +496,14 @@ def top_exam_items(spark, root, params=None) -> DataFrame:
 def late_record_report(spark, root, params=None) -> DataFrame:
     s = _s(spark, root, params)
     return sizing.late_record_report(s.table("visits"), s.table("emergency_visits"))
+
+
+# -- ingestion and feeds ----------------------------------------------------------
+def ingest_insured_rolls(spark, root, params=None, out_dir=None) -> DataFrame:
+    """Load the insurer roll export into a validated table; bad rows go to quarantine."""
+    from wardcast.sources.tables import table_path
+    from wardcast.streaming.rolls_ingest import ingest_rolls
+
+    out = _out(spark, out_dir, "ingest_insured_rolls")
+    return ingest_rolls(spark, [table_path(root, "insured_rolls")], f"{out}/rolls", f"{out}/quarantine",
+                        f"{out}/staging")

@@ -62,3 +62,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
             "pass out_dir explicitly"
         )
     return f"{base.rstrip('/')}/wardcast-runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system the session uses."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
