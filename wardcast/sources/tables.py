@@ -47,6 +47,11 @@ SCHEMAS: dict[str, str] = {
 }
 
 
+def column_names(name: str) -> list[str]:
+    """Column names of a source table, without needing a Spark session."""
+    return [part.strip().split(" ")[0] for part in SCHEMAS[name].split(",")]
+
+
 def schema_of(name: str) -> T.StructType:
     """The declared schema of a source table."""
     return _struct(SCHEMAS[name])

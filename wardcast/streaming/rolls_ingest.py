@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.text import strip_ws
 from wardcast.session import path_exists
-from wardcast.sources.tables import read_csv_set, schema_of
+from wardcast.sources.tables import column_names, read_csv_set, schema_of
 
-ROLL_COLUMNS = [f.name for f in schema_of("insured_rolls").fields]
+ROLL_COLUMNS = column_names("insured_rolls")
 
 
 def failure_reason() -> F.Column:

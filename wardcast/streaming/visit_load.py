@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wardcast.session import path_exists
-from wardcast.sources.tables import schema_of
+from wardcast.sources.tables import column_names, schema_of
 
-VISIT_COLUMNS = [f.name for f in schema_of("visits").fields]
+VISIT_COLUMNS = column_names("visits")
 
 
 def _bucket(n: int):
@@ -39,7 +40,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, target_dir
     good = _latest(batch.where(~bad)).withColumn("bucket", _bucket(buckets))
     if path_exists(spark, target_dir):
         touched = good.select("bucket").distinct()
-        current = spark.read.schema(schema_of("visits").add("bucket", "int")).parquet(target_dir)
+        current = spark.read.schema(schema_of("visits").add("bucket", T.IntegerType())).parquet(target_dir)
         current = current.join(F.broadcast(touched), "bucket", "left_semi")
         merged = _latest(current.unionByName(good))
     else:
@@ -75,4 +76,4 @@ def run_visit_load(spark: SparkSession, feed_dir: str, target_dir: str, quaranti
 
 
 def read_target(spark: SparkSession, target_dir: str) -> DataFrame:
-    return spark.read.schema(schema_of("visits").add("bucket", "int")).parquet(target_dir).select(*VISIT_COLUMNS)
+    return spark.read.schema(schema_of("visits").add("bucket", T.IntegerType())).parquet(target_dir).select(*VISIT_COLUMNS)
