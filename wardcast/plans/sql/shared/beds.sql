@@ -1,27 +1,8 @@
 -- Bed history stage: diagnosis regrouping by contained-code rules, discharge
 -- metrics per tracer group and year, and the pooled 2019-2023 summary.
 -- uses: codes, cases
-dx_codes AS (
-  SELECT DISTINCT upper(trim(dx)) AS code FROM discharges WHERE dx IS NOT NULL
-),
-code_rules AS (
-  SELECT upper(code) AS src, min(tracer_code) AS dst FROM code_set WHERE NOT is_own GROUP BY upper(code)
-),
-rule_walk AS (
-  SELECT code, code AS cur, 0 AS steps, [code] AS seen FROM dx_codes
-  UNION ALL
-  SELECT w.code, r.dst, w.steps + 1, list_append(w.seen, r.dst)
-  FROM rule_walk w JOIN code_rules r ON r.src = w.cur
-  WHERE NOT list_contains(w.seen, r.dst)
-),
-regrouped AS (
-  SELECT code, arg_max(cur, steps) AS group_code, CAST(max(steps) AS INTEGER) AS steps_taken
-  FROM rule_walk GROUP BY code
-),
 regroup_diagnoses AS (
-  SELECT g.code, g.group_code, g.steps_taken,
-         g.group_code IN (SELECT upper(code) FROM code_set WHERE is_own) AS is_tracer
-  FROM regrouped g
+  SELECT * FROM regrouped WHERE code IN (SELECT upper(trim(dx)) FROM discharges WHERE dx IS NOT NULL)
 ),
 group_discharges AS (
   SELECT g.group_code, d.* FROM discharges d JOIN regroup_diagnoses g ON g.code = upper(trim(d.dx))
