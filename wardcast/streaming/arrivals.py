@@ -31,15 +31,21 @@ def arrivals_query(events: DataFrame, p: PlanningParams) -> DataFrame:
 
 
 def run_arrivals_stream(spark: SparkSession, feed_dir: str, result_dir: str, checkpoint_dir: str,
-                        params: PlanningParams | None = None, files_per_batch: int = 1,
+                        params: PlanningParams | None = None, files_per_batch: int | None = None,
                         timeout_s: float | None = None) -> DataFrame:
-    """Process everything now in the feed folder and return the current result table."""
+    """Process everything now in the feed folder and return the current result table.
+
+    The watermark is only sound when each micro-batch holds records no older
+    (in ``recorded_at``) than those of earlier batches.  Files of one drop can
+    be listed in any order, so by default a run takes all new files as one
+    batch; cap ``files_per_batch`` only for a feed whose files are each in
+    recorded order.
+    """
     p = params or PlanningParams()
-    events = (
-        spark.readStream.schema(schema_of("emergency_visits"))
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(feed_dir)
-    )
+    reader = spark.readStream.schema(schema_of("emergency_visits"))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    events = reader.parquet(feed_dir)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(result_dir)
