@@ -5,29 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest estimated size of a side hinted for broadcast.  Larger sides are left
-# to the planner, which uses a sort-merge join (or converts to a broadcast at
-# run time when adaptive execution measures a small side).
-BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
+# Most rows a side may have to be hinted for broadcast.  The sides this is used
+# for are dimension tables derived from the planning assumptions (tracers,
+# strata, code rules, portfolio, calendar), tens to a few thousand rows; a side
+# over the bound is left to the planner, which picks a sort-merge join or, with
+# adaptive execution, switches to a broadcast when it measures a small side.
+BROADCAST_ROW_LIMIT = 200_000
 
 
-def estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate of ``df`` (no job is run)."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
+def broadcast_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint ``df`` for broadcast only when it has at most ``max_rows`` rows.
 
-
-def broadcast_bounded(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
-    """Hint ``df`` for broadcast only when its estimated size is within ``max_bytes``.
-
-    Used for dimension tables derived from the planning assumptions (tracers,
-    strata, code rules, portfolio), whose size does not grow with the patient
-    history.  Without a usable estimate, or above the limit, the join is left
-    to the planner.
+    The check reads at most ``max_rows + 1`` rows of ``df``, so it stays cheap
+    even when the side turns out to be large.
     """
-    size = estimated_bytes(df)
-    if size is not None and size <= max_bytes:
+    if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

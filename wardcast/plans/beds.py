@@ -213,10 +213,12 @@ def bed_demand(pathways: DataFrame, summary: DataFrame, p: PlanningParams) -> Da
 
 def bed_mix(demand: DataFrame, p: PlanningParams) -> DataFrame:
     """Target-year beds split by care level; each part and the total rounded alone."""
-    spark = demand.sparkSession
-    levels = spark.createDataFrame(list(p.care_levels) + [("total", 1.0)], "care_level string, factor double")
+    levels = F.array(*[
+        F.struct(F.lit(name).alias("care_level"), F.lit(float(factor)).alias("factor"))
+        for name, factor in list(p.care_levels) + [("total", 1.0)]
+    ])
     total = demand.where(F.col("year") == p.target_year).agg(F.sum("beds").alias("total_beds"))
-    j = total.crossJoin(F.broadcast(levels))
+    j = total.select("total_beds", F.inline(levels))
     beds = F.col("total_beds") * F.col("factor")
     return j.select("care_level", beds.alias("beds"), F.bround(beds, 0).cast("bigint").alias("rounded"))
 

@@ -73,13 +73,13 @@ def emergency_demand(projected: DataFrame, peak: DataFrame, p: PlanningParams) -
     spark = projected.sparkSession
     factors = spark.createDataFrame(
         list(p.emergency_cohorts), "cohort string, uses_rate boolean, fixed_share double, visits_each double"
-    )
+    ).withColumn("year", F.explode(F.array(*[F.lit(y) for y in p.planning_years])))
     pop = projected.where(
         (F.col("stratum") == p.emergency_stratum) & F.col("year").isin(list(p.planning_years))
     ).select("cohort", "year", F.col("insured_persons").alias("population"))
-    rate = peak.agg(F.max("rate").alias("peak_rate"))
-    j = pop.join(F.broadcast(factors), "cohort").crossJoin(rate)
-    share = F.when(F.col("uses_rate"), F.col("peak_rate")).otherwise(F.col("fixed_share"))
+    peak_rate = peak.agg(F.max("rate")).scalar()
+    j = factors.join(pop, ["cohort", "year"], "left")
+    share = F.when(F.col("uses_rate"), peak_rate).otherwise(F.col("fixed_share"))
     patients = F.col("population") * F.col("user_share")
     return j.withColumn("user_share", share).select(
         "cohort", "year", "population", "user_share", "visits_each",
@@ -92,16 +92,25 @@ def peak_shares(shares: DataFrame, peak: DataFrame) -> DataFrame:
     return shares.join(peak.select("year"), "year").select("category", "share")
 
 
+def peak_share_list(shares: DataFrame, peak: DataFrame):
+    """The peak year's (category, share) pairs as one array value.
+
+    At most one entry per triage category, so the array is a handful of
+    entries whatever the history size; each projected row is fanned out over
+    it with ``inline`` instead of joining two tables without a key.
+    """
+    return peak_shares(shares, peak).agg(F.collect_list(F.struct("category", "share"))).scalar()
+
+
 def triage_allocation(demand: DataFrame, shares: DataFrame, peak: DataFrame) -> DataFrame:
     """Total projected visits per year split by the peak year's category shares."""
     total = demand.groupBy("year").agg(F.sum("visits").alias("total_visits"))
-    return total.crossJoin(peak_shares(shares, peak)).select(
+    return total.select("year", "total_visits", F.inline(peak_share_list(shares, peak))).select(
         "year", "category", "total_visits", (F.col("total_visits") * F.col("share")).alias("visits")
     )
 
 
 def plan_emergency(demand: DataFrame, shares: DataFrame, peak: DataFrame) -> DataFrame:
     """Projected visits per cohort, triage category and planning year."""
-    return demand.select("cohort", "year", F.col("visits").alias("_v")).crossJoin(peak_shares(shares, peak)).select(
-        "cohort", "category", "year", (F.col("_v") * F.col("share")).alias("visits")
-    )
+    fanned = demand.select("cohort", "year", F.col("visits").alias("_v"), F.inline(peak_share_list(shares, peak)))
+    return fanned.select("cohort", "category", "year", (F.col("_v") * F.col("share")).alias("visits"))

@@ -69,8 +69,10 @@ def visit_distribution(clean_visits: DataFrame) -> DataFrame:
     )
     stats = per.groupBy("specialty").agg(*describe("visits", "n_patients", integral=True))
     totals = v.groupBy("specialty").agg(F.count(F.lit(1)).alias("total_visits"))
-    span = v.agg(F.min("year").alias("first_year"), F.max("year").alias("last_year"))
-    out = totals.join(stats, "specialty", "left").crossJoin(span)
+    span = v.agg(F.struct(F.min("year").alias("first_year"), F.max("year").alias("last_year"))).scalar()
+    out = (totals.join(stats, "specialty", "left")
+           .withColumn("first_year", span.getField("first_year"))
+           .withColumn("last_year", span.getField("last_year")))
     return out.select(
         "specialty", F.coalesce("n_patients", F.lit(0)).cast("bigint").alias("n_patients"), "mean", "std", "min",
         "p25", "p50", "p75", "max", "total_visits", "first_year", "last_year",

@@ -107,7 +107,6 @@ def patient_overlap(clean: DataFrame, base_pairs: DataFrame, base_sizes: DataFra
 
 def intensity_ratio(clean: DataFrame, stays: DataFrame, feeds: tuple[str, ...] = PAIRED_FEEDS) -> DataFrame:
     """Inpatient exam rows per bed-day of each inpatient-year, described per feed and year."""
-    spark = clean.sparkSession
     bd = (
         stays.where(F.col("patient_id").isNotNull())
         .groupBy("year", "patient_id")
@@ -120,8 +119,7 @@ def intensity_ratio(clean: DataFrame, stays: DataFrame, feeds: tuple[str, ...] =
         .groupBy("feed", "year", "patient_id")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    feed_df = spark.createDataFrame([(f,) for f in feeds], "feed string")
-    grid = bd.crossJoin(F.broadcast(feed_df))
+    grid = bd.withColumn("feed", F.explode(F.array(*[F.lit(f) for f in feeds])))
     r = grid.join(ex, ["feed", "year", "patient_id"], "left").withColumn(
         "ratio", F.coalesce(F.col("rows"), F.lit(0)).cast("double") / F.col("bed_days").cast("double")
     )
@@ -232,10 +230,11 @@ def lab_demand(bed_demand: DataFrame, intensity: DataFrame, rooms: DataFrame, er
     """Projected lab exams from bed-days, medical visits and emergency visits."""
     spark = bed_demand.sparkSession
     bd = bed_demand.groupBy("year").agg(F.sum("bed_days").alias("bed_days"))
-    pbd = intensity.where(F.col("feed") == "lab").agg(F.max("p75").alias("per_bed_day"))
+    pbd = intensity.where(F.col("feed") == "lab").agg(F.max("p75")).scalar()
     mv = rooms.groupBy("year").agg(F.sum("visits").alias("medical_visits"))
     ev = er_demand.groupBy("year").agg(F.sum("visits").alias("er_visits"))
-    j = _year_frame(spark, p).join(bd, "year", "left").join(mv, "year", "left").join(ev, "year", "left").crossJoin(pbd)
+    j = (_year_frame(spark, p).join(bd, "year", "left").join(mv, "year", "left").join(ev, "year", "left")
+         .withColumn("per_bed_day", pbd))
     exams = (F.col("bed_days") * F.col("per_bed_day") + F.lit(p.lab_visit_factor) * F.col("medical_visits")
              + F.lit(p.lab_er_factor) * F.col("er_visits"))
     return j.select("year", "bed_days", "per_bed_day", "medical_visits", "er_visits", exams.alias("exams"))
@@ -246,13 +245,14 @@ def pharmacy_demand(bed_demand: DataFrame, intensity: DataFrame, rooms: DataFram
     """Projected prescriptions from bed-days, medical visits and emergency visits by acuity."""
     spark = bed_demand.sparkSession
     bd = bed_demand.groupBy("year").agg(F.sum("bed_days").alias("bed_days"))
-    pbd = intensity.where(F.col("feed") == "pharmacy").agg(F.max("p75").alias("per_bed_day"))
+    pbd = intensity.where(F.col("feed") == "pharmacy").agg(F.max("p75")).scalar()
     mv = rooms.groupBy("year").agg(F.sum("visits").alias("medical_visits"))
     bands = allocation.groupBy("year").agg(
         F.sum(F.when(F.col("category").isin(list(p.high_acuity)), F.col("visits"))).alias("c1_c3"),
         F.sum(F.when(F.col("category").isin(list(p.low_acuity)), F.col("visits"))).alias("c4_c5"),
     )
-    j = _year_frame(spark, p).join(bd, "year", "left").join(mv, "year", "left").join(bands, "year", "left").crossJoin(pbd)
+    j = (_year_frame(spark, p).join(bd, "year", "left").join(mv, "year", "left").join(bands, "year", "left")
+         .withColumn("per_bed_day", pbd))
     j = j.withColumn("c1_c3", F.coalesce("c1_c3", F.lit(0.0))).withColumn("c4_c5", F.coalesce("c4_c5", F.lit(0.0)))
     rx = (F.col("bed_days") * F.col("per_bed_day") + F.lit(p.pharmacy_visit_factor) * F.col("medical_visits")
           + F.lit(p.pharmacy_high_acuity_factor) * F.col("c1_c3") + F.lit(p.pharmacy_low_acuity_factor) * F.col("c4_c5"))
