@@ -6,9 +6,6 @@ CSV export with its columns in another order, cannot silently change values.
 
 from __future__ import annotations
 
-import glob
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +14,7 @@ _POP_YEARS = range(2017, 2041)
 
 
 def _struct(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec) if hasattr(T.StructType, "fromDDL") else T._parse_datatype_string(spec)
+    return T.StructType.fromDDL(spec)
 
 
 SCHEMAS: dict[str, str] = {
@@ -58,11 +55,8 @@ def schema_of(name: str) -> T.StructType:
 
 
 def table_path(root: str, name: str) -> str:
-    base = root.rstrip("/")
-    candidate = f"{base}/{name}.parquet"
-    if "://" in base or os.path.exists(candidate):
-        return candidate
-    return f"{base}/{name}"
+    """Location of a source table: ``<root>/<name>.parquet`` (a file or a folder of parts)."""
+    return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -79,10 +73,26 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     raise ValueError(f"unsupported format {fmt!r}")
 
 
-def _header(path: str, encoding: str) -> tuple[str, ...]:
-    with open(path, encoding=encoding, newline="") as fh:
-        line = fh.readline().rstrip("\r\n")
-    return tuple(h.strip().strip('"') for h in line.split(","))
+def list_files(spark: SparkSession, paths: list[str], suffix: str = ".csv") -> list[str]:
+    """Data files under ``paths`` (folders, files or glob patterns), on any file system.
+
+    The listing is done by a Spark file source reading only file metadata, so
+    it works the same for local folders and cluster storage.
+    """
+    found: list[str] = []
+    for p in paths:
+        listed = (
+            spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}")
+            .load(p).select("path").orderBy("path")
+        )
+        found.extend(r["path"] for r in listed.collect())
+    return found
+
+
+def csv_header(spark: SparkSession, path: str, encoding: str = "UTF-8", sep: str = ",") -> tuple[str, ...]:
+    """Column names in the header line of one CSV file."""
+    cols = spark.read.option("header", "true").option("encoding", encoding).option("sep", sep).csv(path).columns
+    return tuple(c.strip() for c in cols)
 
 
 def read_csv_set(spark: SparkSession, paths: list[str], schema: T.StructType,
@@ -95,17 +105,10 @@ def read_csv_set(spark: SparkSession, paths: list[str], schema: T.StructType,
     the declared columns by name and casts them, and the layouts are appended
     with ``unionByName``.  Columns missing from a layout are null.
     """
-    files: list[str] = []
-    for p in paths:
-        if os.path.isdir(p):
-            files.extend(sorted(glob.glob(os.path.join(p, "*.csv"))))
-        elif any(ch in p for ch in "*?["):
-            files.extend(sorted(glob.glob(p)))
-        else:
-            files.append(p)
+    files = list_files(spark, paths)
     layouts: dict[tuple[str, ...], list[str]] = {}
     for f in files:
-        layouts.setdefault(_header(f, encoding), []).append(f)
+        layouts.setdefault(csv_header(spark, f, encoding, sep), []).append(f)
     frames = []
     for header, group in layouts.items():
         raw = (

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.functions.text import strip_ws
-from wardcast.session import path_exists
+from wardcast.session import read_parquet_if_exists
 from wardcast.sources.tables import column_names, read_csv_set, schema_of
 
 ROLL_COLUMNS = column_names("insured_rolls")
@@ -47,12 +47,12 @@ def ingest_rolls(spark: SparkSession, paths: list[str], target_dir: str, quarant
     ).dropDuplicates(["roll_line_id"])
     bad = rows.where(F.col("reason").isNotNull()).select(*ROLL_COLUMNS, "reason")
     target_schema = good.schema
-    if path_exists(spark, target_dir):
-        known = spark.read.schema(target_schema).parquet(target_dir).select("roll_line_id")
-        good = good.join(known, "roll_line_id", "left_anti")
-    if path_exists(spark, quarantine_dir):
-        seen = spark.read.schema(bad.schema).parquet(quarantine_dir).select("roll_line_id", "reason")
-        bad = bad.join(seen, ["roll_line_id", "reason"], "left_anti")
+    known = read_parquet_if_exists(spark, target_dir, target_schema)
+    if known is not None:
+        good = good.join(known.select("roll_line_id"), "roll_line_id", "left_anti")
+    seen = read_parquet_if_exists(spark, quarantine_dir, bad.schema)
+    if seen is not None:
+        bad = bad.join(seen.select("roll_line_id", "reason"), ["roll_line_id", "reason"], "left_anti")
     # Stage the new rows before appending: the anti-joins read the tables
     # being appended to, so the lineage is cut first.
     load = uuid.uuid4().hex

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardcast.session import path_exists
+from wardcast.session import read_parquet_if_exists
 from wardcast.sources.tables import column_names, schema_of
 
 VISIT_COLUMNS = column_names("visits")
@@ -38,9 +38,10 @@ def merge_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, target_dir
                                  .otherwise("null visit_date"))
      .write.mode("overwrite").parquet(f"{quarantine_dir.rstrip('/')}/epoch={epoch_id}"))
     good = _latest(batch.where(~bad)).withColumn("bucket", _bucket(buckets))
-    if path_exists(spark, target_dir):
+    current = read_parquet_if_exists(spark, target_dir, schema_of("visits").add("bucket", T.IntegerType()))
+    if current is not None:
+        # At most ``buckets`` distinct values, so the list of touched buckets is tiny.
         touched = good.select("bucket").distinct()
-        current = spark.read.schema(schema_of("visits").add("bucket", T.IntegerType())).parquet(target_dir)
         current = current.join(F.broadcast(touched), "bucket", "left_semi")
         merged = _latest(current.unionByName(good))
     else:
