@@ -198,6 +198,12 @@ def plan_beds(spark, root, params=None, out_dir=None) -> DataFrame:
     return spark.read.parquet(written["bed_demand"])
 
 
+def bed_audit(spark, root, params=None) -> DataFrame:
+    """Target-year audit per tracer: the case funnel beside the bed factors and beds."""
+    s = _s(spark, root, params)
+    return beds.bed_audit(s.bed_demand, s.case_funnel, s.p)
+
+
 # -- calendar and theatres -----------------------------------------------------
 def working_days(spark, root, params=None) -> DataFrame:
     return _s(spark, root, params).working_days
@@ -267,6 +273,11 @@ def visit_distribution(spark, root, params=None) -> DataFrame:
     return _s(spark, root, params).visit_distribution
 
 
+def nonmedical_visit_distribution(spark, root, params=None) -> DataFrame:
+    """Attended non-medical visits per patient described per profession over the whole history."""
+    return _s(spark, root, params).nonmedical_distribution
+
+
 def specialty_patients(spark, root, params=None) -> DataFrame:
     return _s(spark, root, params).specialty_patients
 
