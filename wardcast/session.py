@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -32,17 +33,26 @@ def build_session(master: str | None = None, app_name: str = "wardcast",
 
 
 def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints, if any."""
-    directory = spark.sparkContext.getCheckpointDir()
+    """The shared folder the cluster names for checkpoints, if any.
+
+    Read from the session (``spark.checkpoint.dir``).  A single-machine
+    session (``local`` master) that names none gets a fresh folder of its own,
+    since its one machine is all the storage there is; a cluster session
+    without the setting returns None.
+    """
+    sc = spark.sparkContext
+    directory = sc.getCheckpointDir()
     if directory:
         return directory
     try:
         directory = spark.conf.get("spark.checkpoint.dir", None)
     except Exception:
         directory = None
+    if not directory and sc.master.startswith("local"):
+        directory = tempfile.mkdtemp(prefix="wardcast-run-")
     if directory:
-        spark.sparkContext.setCheckpointDir(directory)
-        return spark.sparkContext.getCheckpointDir()
+        sc.setCheckpointDir(directory)
+        return sc.getCheckpointDir()
     return None
 
 
