@@ -54,13 +54,17 @@ def merge_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, target_dir
 
 
 def run_visit_load(spark: SparkSession, feed_dir: str, target_dir: str, quarantine_dir: str, checkpoint_dir: str,
-                   buckets: int = 16, files_per_batch: int = 1, timeout_s: float | None = None) -> DataFrame:
-    """Process everything now in the feed and return the current target table."""
-    feed = (
-        spark.readStream.schema(schema_of("visits"))
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(feed_dir)
-    )
+                   buckets: int = 16, files_per_batch: int | None = None,
+                   timeout_s: float | None = None) -> DataFrame:
+    """Process everything now in the feed and return the current target table.
+
+    ``files_per_batch`` caps the files one micro-batch takes (no cap by
+    default); the merge keeps the latest row per visit whatever the batching.
+    """
+    reader = spark.readStream.schema(schema_of("visits"))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    feed = reader.parquet(feed_dir)
     query = (
         feed.writeStream.foreachBatch(
             lambda b, e: merge_batch(spark, b, e, target_dir, quarantine_dir,
