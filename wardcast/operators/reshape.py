@@ -1,4 +1,4 @@
-"""Reshaping: wide year columns to long rows, lists to rows, pivots."""
+"""Reshaping: wide year columns to long rows, list items, year pivots."""
 
 from __future__ import annotations
 
@@ -26,23 +26,16 @@ def split_items(c, sep: str = ",") -> Column:
     return F.filter(F.transform(F.split(col, sep), lambda x: strip_ws(x)), lambda x: x != "")
 
 
-def explode_list(df: DataFrame, column: str, alias: str, sep: str = ",",
-                 keep_empty: bool = False, position: str | None = None) -> DataFrame:
-    """One row per trimmed list item; ``keep_empty`` keeps rows with null lists."""
-    items = split_items(column, sep)
-    fn = F.posexplode_outer if keep_empty else F.posexplode
-    pos = position or "_item_pos"
-    out = df.select("*", fn(items).alias(pos, alias))
-    return out if position else out.drop(pos)
-
-
 def pivot_years(df: DataFrame, keys: list[str], value: str, years: list[int],
                 prefix: str) -> DataFrame:
-    """Pivot ``value`` by year with explicit year values (no discovery job)."""
+    """Pivot ``value`` by year with explicit year values (no discovery job).
+
+    Meant for tables with one row per key and year; a missing year is null.
+    """
     return (
         df.groupBy(*keys)
         .pivot("year", years)
-        .agg(F.first(value))
+        .agg(F.max(value))
         .select(*keys, *[F.col(str(y)).alias(f"{prefix}{y}") for y in years])
     )
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wardcast.functions.numbers import distinct_with_null
 from wardcast.functions.text import strip_ws
 from wardcast.operators.joins import broadcast_bounded
+from wardcast.operators.reshape import pivot_years
 from wardcast.params import PlanningParams
 from wardcast.plans.cases import INPATIENT
 
@@ -225,11 +226,8 @@ def bed_mix(demand: DataFrame, p: PlanningParams) -> DataFrame:
 
 def beds_year_matrix(demand: DataFrame, p: PlanningParams) -> DataFrame:
     """One row per tracer, one rounded beds column per planning year."""
-    years = list(p.planning_years)
-    wide = demand.groupBy("tracer_code").agg(
-        *[F.max(F.when(F.col("year") == y, F.bround("beds", 2))).alias(f"beds_{y}") for y in years]
-    )
-    return wide
+    rounded = demand.select("tracer_code", "year", F.bround("beds", 2).alias("beds"))
+    return pivot_years(rounded, ["tracer_code"], "beds", list(p.planning_years), "beds_")
 
 
 def bed_audit(demand: DataFrame, funnel: DataFrame, p: PlanningParams) -> DataFrame:
