@@ -455,6 +455,7 @@ def patient_year_totals(spark, root, params=None) -> DataFrame:
 def plan_exam_unit(spark, root, params=None, feed: str = "transfusion", out_dir=None) -> DataFrame:
     """One support unit's projected exams with setting totals; saves its metrics."""
     s = _s(spark, root, params)
+    out = _out(spark, out_dir, f"plan_exam_unit_{feed}")
     by_feed = F.col("feed") == feed
     result = support.plan_exam_unit(s.project_exams, s.setting_patients, feed)
     written = write_bundle(
@@ -466,7 +467,7 @@ def plan_exam_unit(spark, root, params=None, feed: str = "transfusion", out_dir=
             "growth_factor": s.growth_factor.where(by_feed),
             "projected_exams": result,
         },
-        _out(spark, out_dir, f"plan_exam_unit_{feed}"),
+        out,
     )
     return spark.read.parquet(written["projected_exams"])
 
@@ -474,18 +475,18 @@ def plan_exam_unit(spark, root, params=None, feed: str = "transfusion", out_dir=
 def plan_support(spark, root, params=None, out_dir=None) -> DataFrame:
     """All five support services: yearly projected volume per feed with growth factors."""
     s = _s(spark, root, params)
+    out = _out(spark, out_dir, "plan_support")
+    # Saved in dependency order: every later output reads the stages it shares.
+    for name in ("bed_demand", "consultation_rooms", "setting_patients", "lab_demand", "pharmacy_demand",
+                 "project_exams", "current_production", "growth_factor"):
+        s.save(name, f"{out.rstrip('/')}/{name}")
     volumes = s.projected_volumes.join(s.growth_factor.select("feed", "mean_production", "factor"), "feed", "left")
     written = write_bundle(
         {
-            "lab_demand": s.lab_demand,
-            "pharmacy_demand": s.pharmacy_demand,
-            "project_exams": s.project_exams,
-            "current_production": s.current_production,
-            "growth_factor": s.growth_factor,
             "driver_summary": support.driver_summary(s.bed_demand, s.consultation_rooms, s.setting_patients, s.p),
             "volumes": volumes,
         },
-        _out(spark, out_dir, "plan_support"),
+        out,
     )
     return spark.read.parquet(written["volumes"])
 

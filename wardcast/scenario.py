@@ -59,6 +59,19 @@ class Scenario:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def save(self, name: str, path: str) -> DataFrame:
+        """Write stage ``name`` to ``path`` and use the written table from then on.
+
+        Jobs that save several outputs built on the same stages call this in
+        dependency order, so each stage is computed once and later outputs
+        read it back instead of recomputing its lineage.
+        """
+        df = getattr(self, name)
+        df.write.mode("overwrite").parquet(path)
+        saved = self.spark.read.schema(df.schema).parquet(path)
+        self.__dict__[name] = saved
+        return saved
+
     # -- population ----------------------------------------------------------
     @cached_property
     def strata(self) -> DataFrame:
