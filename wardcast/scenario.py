@@ -11,13 +11,12 @@ do not recompute them.
 
 from __future__ import annotations
 
-import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.params import PlanningParams
-from wardcast.session import checkpoint_root
+from wardcast.session import keep_table
 from wardcast.sources.tables import read_table
 
 
@@ -36,8 +35,7 @@ class Scenario:
         self.root = root
         self.p = params or PlanningParams()
         self.fmt = fmt
-        base = checkpoint_root(spark) if materialize else None
-        self._stage_root = f"{base.rstrip('/')}/wardcast-stages/{uuid.uuid4().hex}" if base else None
+        self.materialize = materialize
         self._tables: dict[str, DataFrame] = {}
 
     # -- sources -------------------------------------------------------------
@@ -53,11 +51,7 @@ class Scenario:
         lost executor recomputes nothing before it) and gives the optimizer the
         real file size, so joins against it can be broadcast when it is small.
         """
-        if not self._stage_root or name not in STAGED:
-            return df
-        path = f"{self._stage_root}/{name or uuid.uuid4().hex}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        return keep_table(df, name) if self.materialize and name in STAGED else df
 
     def save(self, name: str, path: str) -> DataFrame:
         """Write stage ``name`` to ``path`` and use the written table from then on.

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import tempfile
+import atexit
+import contextlib
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -32,48 +33,47 @@ def build_session(master: str | None = None, app_name: str = "wardcast",
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints, if any.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The folder for intermediate tables that the driver and all executors share.
 
-    Read from the session (``spark.checkpoint.dir``).  A single-machine
-    session (``local`` master) that names none gets a fresh folder of its own,
-    since its one machine is all the storage there is; a cluster session
-    without the setting returns None.
+    This is ``spark.checkpoint.dir``.  A session that doesn't set it uses a folder
+    in its warehouse, which Spark also expects on shared storage.
     """
     sc = spark.sparkContext
-    directory = sc.getCheckpointDir()
-    if directory:
-        return directory
-    try:
-        directory = spark.conf.get("spark.checkpoint.dir", None)
-    except Exception:
-        directory = None
-    if not directory and sc.master.startswith("local"):
-        directory = tempfile.mkdtemp(prefix="wardcast-run-")
-    if directory:
-        sc.setCheckpointDir(directory)
-        return sc.getCheckpointDir()
-    return None
-
-
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or ``fallback`` when none is set."""
-    directory = checkpoint_root(spark)
-    if directory:
-        return directory
-    spark.sparkContext.setCheckpointDir(fallback)
-    return spark.sparkContext.getCheckpointDir()
+    if not sc.getCheckpointDir():
+        own = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or own)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one job run, under the shared checkpoint folder."""
-    base = checkpoint_root(spark)
-    if not base:
-        raise RuntimeError(
-            "no output folder given and spark.checkpoint.dir is not set; "
-            "pass out_dir explicitly"
-        )
-    return f"{base.rstrip('/')}/wardcast-runs/{job}-{uuid.uuid4().hex[:12]}"
+    """A fresh folder name for the results of one job run, under the shared folder."""
+    return f"{checkpoint_root(spark)}/wardcast-runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    with contextlib.suppress(Exception):  # the session's JVM may have ended
+        jvm = spark._jvm
+        target = jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(jvm.org.apache.hadoop.conf.Configuration()).delete(target, True)
+
+
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder under the shared folder, removed when this Python process ends."""
+    path = f"{checkpoint_root(spark)}/wardcast-scratch/{name}-{uuid.uuid4().hex}"
+    atexit.register(_remove, spark, path)
+    return path
+
+
+def keep_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back.
+
+    Later steps start from the written table, so they don't compute it again and
+    losing an executor costs none of it.
+    """
+    path = scratch_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def read_parquet_if_exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
