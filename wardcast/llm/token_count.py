@@ -29,13 +29,14 @@ SPACE = "▁"
 SPACE_RUN = re.compile("(  +)([^ ]*)")
 CHUNK_CHARS = 1 << 16
 # Entries that a worker keeps before it starts over; results don't depend on it.
-MAX_CACHED = 200_000
+MAX_WORDS = 200_000
+MAX_STATES = 500_000
 
 
 class Bounded(dict):
     """A cache filled by ``make`` that is emptied when it reaches its bound."""
 
-    def __init__(self, make, bound: int = MAX_CACHED):
+    def __init__(self, make, bound: int):
         super().__init__()
         self.make, self.bound = make, bound
 
@@ -94,9 +95,9 @@ class CountingTransducer:
         self.chars = {p for p in self.scores if len(p) == 1}
         self.prefixes = {p[:i] for p in self.scores for i in range(1, len(p))}
         self.neighbours = {p[i : i + 2] for p in self.scores for i in range(len(p) - 1)}
-        self.growth = Bounded(lambda piece: self.merge(piece)[1:])
-        self.pairs = Bounded(lambda pair: self.stay_apart(*pair))
-        self.words = Bounded(self.count_word)
+        self.growth = Bounded(lambda piece: self.merge(piece)[1:], MAX_STATES)
+        self.pairs = Bounded(lambda pair: self.stay_apart(*pair), MAX_STATES)
+        self.words = Bounded(self.count_word, MAX_WORDS)
         self.restart()
 
     def restart(self) -> None:
@@ -179,7 +180,7 @@ class CountingTransducer:
         return state, count
 
     def count_word(self, word: str) -> int:
-        if len(self.states) > MAX_CACHED:
+        if len(self.states) > MAX_STATES:
             self.restart()
         return self.run(self.start, SPACE + word)[1]
 
