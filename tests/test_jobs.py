@@ -4,24 +4,31 @@ import pytest
 from pyspark.sql import functions as F
 
 from wardcast import queries
+from wardcast.params import PlanningParams
 from wardcast.plans.outpatient import OrphanDiagnosesError, require_no_orphans
 from wardcast.plans.population import DuplicateStratumError, check_distinct_strata
 
 
-def _same(a, b):
-    assert a.columns == b.columns
-    assert a.count() == b.count()
-    assert a.exceptAll(b).count() == 0
+DRAFT = PlanningParams(strict_orphans=False)
 
 
-def test_medical_room_job_returns_consultation_rooms(spark, data_dir):
-    root = f"{data_dir}/sf0.001"
-    _same(queries.plan_medical_rooms(spark, root), queries.consultation_rooms(spark, root))
+def test_medical_rooms_follow_from_the_saved_demand(spark, data_dir, tmp_path):
+    rooms = queries.plan_medical_rooms(spark, f"{data_dir}/sf0.001", DRAFT, str(tmp_path))
+    saved = spark.read.parquet(f"{tmp_path}/patients").where("kind = 'medical' and patient_group in (1, 2)")
+    expected = saved.groupBy("specialty", "year").agg(F.sum("patients").alias("expected"))
+    joined = rooms.join(expected, ["specialty", "year"], "left")
+    assert rooms.count() > 0 and joined.where("expected is null or abs(patients - expected) > 1e-9").count() == 0
+
+
+def test_a_job_stops_on_orphans_after_saving_them(spark, data_dir, tmp_path):
+    with pytest.raises(OrphanDiagnosesError, match="portfolio diagnoses have no cases"):
+        queries.plan_nonmedical_rooms(spark, f"{data_dir}/sf0.001", out_dir=str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/orphans").count() > 0
 
 
 def test_nonmedical_rooms_cover_attended_professions(spark, data_dir):
     root = f"{data_dir}/sf0.001"
-    rooms = queries.plan_nonmedical_rooms(spark, root)
+    rooms = queries.plan_nonmedical_rooms(spark, root, DRAFT)
     assert rooms.columns == ["specialty", "year", "patients", "visits_per_patient", "visits", "hours", "rooms"]
     assert {r["year"] for r in rooms.select("year").distinct().collect()} <= {2025, 2030, 2040}
     # Non-medical visits take 0.75 hours by default.
@@ -38,10 +45,10 @@ def test_support_job_growth_matches_growth_factor(spark, data_dir):
         assert r["projected"] == pytest.approx(r["projected_2040"])
 
 
-def test_modality_split_adds_up_to_specialty_patients_in_2040(spark, data_dir):
+def test_modality_split_has_target_year(spark, data_dir):
     root = f"{data_dir}/sf0.001"
-    by_mode = queries.specialty_demand(spark, root)
-    assert set(r["modality"] for r in by_mode.select("modality").distinct().collect()) <= {"presencial", "telemedicina"}
+    by_mode = queries.specialty_demand(spark, root, DRAFT)
+    assert set(r["modality"] for r in by_mode.select("modality").distinct().collect()) <= {"in_person", "telemedicine"}
     assert by_mode.where(F.col("year") == 2040).count() > 0
 
 
@@ -50,8 +57,8 @@ def test_orphans_stop_the_job(spark):
     orphans = spark.createDataFrame([("medical", "Cardiología", 1, "hospitalizados", "Z99")],
                                     "kind string, specialty string, patient_group int, pathway string, dx string")
     with pytest.raises(OrphanDiagnosesError):
-        require_no_orphans(orphans)
-    require_no_orphans(orphans.limit(0))
+        require_no_orphans(orphans, "saved")
+    require_no_orphans(orphans.limit(0), "saved")
 
 
 def test_duplicate_stratum_names_are_an_error(spark):

@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 from wardcast.functions.text import strip_ws
 
 
+# A decimal number; the cast alone would also take type suffixes and the names of special values.
+DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9][0-9]?)?$"
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def coerce_number(c) -> Column:
-    """Read text as a double; non-numbers, NaN and infinities give null."""
-    v = strip_ws(_col(c)).try_cast("double")
-    return F.when(F.isnan(v) | (F.abs(v) == F.lit(float("inf"))), F.lit(None)).otherwise(v)
+    """Read decimal text as a double; anything else, such as ``50d`` or ``NaN``, gives null."""
+    text = strip_ws(_col(c))
+    return F.when(text.rlike(DECIMAL), text.try_cast("double"))
 
 
 def year_from_period(c) -> Column:
@@ -38,13 +42,13 @@ def age_band_floor(c, over_label: str = "Más de 99 años", over_value: int = 99
 
 
 def duration_hours(c) -> Column:
-    """Hours from the ``HH:MM:SS`` token of a ``'0 days HH:MM:SS'`` duration text.
+    """Hours from the second token, ``HH:MM:SS``, of a ``'0 days HH:MM:SS'`` duration text.
 
     Hours may exceed 23 and seconds may carry a fraction; the day count in
     front is not added.  A null text, or one without such a token, gives null.
     """
-    pattern = r"(?:^|\s)(\d+):([0-5]\d):([0-5]\d(?:\.\d+)?)(?:\s|$)"
-    text = _col(c)
+    pattern = r"^(\d+):([0-5]\d):([0-5]\d(?:\.\d+)?)$"
+    text = F.get(F.split(_col(c), " "), F.lit(1))
     h = F.regexp_extract(text, pattern, 1)
     m = F.regexp_extract(text, pattern, 2)
     s = F.regexp_extract(text, pattern, 3)

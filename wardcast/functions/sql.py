@@ -6,6 +6,8 @@ stage is planned in one call instead of hundreds of column-building calls.
 
 from __future__ import annotations
 
+from wardcast.functions.numbers import DECIMAL
+
 
 def quote(value: str) -> str:
     """A SQL string literal."""
@@ -45,5 +47,4 @@ def diagnosis_code(x: str) -> str:
 
 
 def coerce_number(x: str) -> str:
-    v = f"try_cast({strip_ws(x)} AS DOUBLE)"
-    return f"CASE WHEN isnan({v}) OR abs({v}) = double('infinity') THEN NULL ELSE {v} END"
+    return f"CASE WHEN {strip_ws(x)} RLIKE {quote(DECIMAL)} THEN try_cast({strip_ws(x)} AS DOUBLE) END"

@@ -35,8 +35,8 @@ def title_case(c) -> Column:
 
 
 def fold_accents(c) -> Column:
-    """Upper-case and drop accents, so names compare regardless of spelling."""
-    return F.translate(F.upper(_col(c)), _ACCENTED, _PLAIN)
+    """Upper-case and drop accents, combining marks included, so names compare regardless of spelling."""
+    return F.translate(F.regexp_replace(F.upper(_col(c)), r"\p{M}", ""), _ACCENTED, _PLAIN)
 
 
 def diagnosis_code(c) -> Column:

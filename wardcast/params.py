@@ -111,7 +111,7 @@ class PlanningParams:
     in_person_strata: tuple[str, ...] = (
         ("Región Central",) + DEFAULT_DISTRICTS + ("Acotado por oferta",)
     )
-    strict_orphans: bool = False
+    strict_orphans: bool = True
 
     # Emergency.
     emergency_stratum: str = "Distrito Norte"
@@ -146,7 +146,6 @@ class PlanningParams:
 
     # Streaming.
     arrival_lateness: str = "60 days"
-    visit_buckets: int = 16
 
     extra: dict = field(default_factory=dict, compare=False)
 

@@ -7,14 +7,12 @@ inpatient cases x discharges per patient x mean stay / 365.25 x 1.25 -> beds
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.numbers import distinct_with_null
 from wardcast.functions.text import strip_ws
-from wardcast.operators.joins import broadcast_bounded
 from wardcast.operators.reshape import pivot_years
 from wardcast.params import PlanningParams
 from wardcast.plans.cases import INPATIENT
@@ -46,23 +44,21 @@ def resolve_rules(rules: DataFrame) -> DataFrame:
     step that would return to a visited code is not taken, so cycles stop at
     the last new code.  Returns ``(code, group_code, steps_taken)``.
     """
-    spark = rules.sparkSession
-    view = f"wardcast_rules_{uuid.uuid4().hex[:10]}"
-    rules.createOrReplaceTempView(view)
-    walked = spark.sql(
-        f"""
-        WITH RECURSIVE walk(code, cur, steps, seen) AS (
-            SELECT src, src, 0, array(src) FROM {view}
+    # No chain is longer than the number of rules.
+    return rules.sparkSession.sql(
+        """
+        WITH RECURSIVE walk(code, cur, steps, seen) MAX RECURSION LEVEL {longest} AS (
+            SELECT src, src, 0, array(src) FROM {rules}
             UNION ALL
             SELECT w.code, r.dst, w.steps + 1, array_append(w.seen, upper(r.dst))
-            FROM walk w JOIN {view} r ON upper(w.cur) = r.src
+            FROM walk w JOIN {rules} r ON upper(w.cur) = r.src
             WHERE NOT array_contains(w.seen, upper(r.dst))
         )
         SELECT code, max_by(cur, steps) AS group_code, max(steps) AS steps_taken
         FROM walk GROUP BY code
-        """
+        """,
+        rules=rules, longest=rules.count() + 2,
     )
-    return walked
 
 
 def tracer_groups(code_set: DataFrame) -> DataFrame:
@@ -87,8 +83,8 @@ def tracer_groups(code_set: DataFrame) -> DataFrame:
 
 def regroup_codes(codes: DataFrame, groups: DataFrame, own_codes: DataFrame) -> DataFrame:
     """Attach ``group_code``, ``steps_taken`` and ``is_tracer`` to a table of codes."""
-    g = broadcast_bounded(groups.select("code", F.col("group_code").alias("_g"), F.col("steps_taken").alias("_s")))
-    own = broadcast_bounded(own_codes.select(F.upper("code").alias("_own")).distinct())
+    g = groups.select("code", F.col("group_code").alias("_g"), F.col("steps_taken").alias("_s"))
+    own = own_codes.select(F.upper("code").alias("_own")).distinct()
     j = codes.join(g, "code", "left")
     j = j.select(
         *[c for c in codes.columns],
@@ -109,7 +105,7 @@ def regroup_diagnoses(discharges: DataFrame, groups: DataFrame, code_set: DataFr
 
 def tracer_discharges(discharges: DataFrame, groups: DataFrame) -> DataFrame:
     """Discharges whose regrouped code is a tracer, tagged with ``group_code``."""
-    g = broadcast_bounded(groups.where(F.col("is_tracer")).select(F.col("code").alias("_code"), "group_code"))
+    g = groups.where(F.col("is_tracer")).select(F.col("code").alias("_code"), "group_code")
     d = discharges.where(F.col("dx").isNotNull())
     return d.join(g, F.upper(strip_ws(d["dx"])) == g["_code"]).drop("_code")
 
@@ -177,7 +173,7 @@ def discharge_period_summary(tagged: DataFrame, p: PlanningParams) -> DataFrame:
 
 def tracer_coverage(discharges: DataFrame, code_set: DataFrame) -> DataFrame:
     """Per year, percent of discharges (and of surgical ones) that tracers cover."""
-    codes = broadcast_bounded(code_set.select(F.upper("code").alias("_key")).distinct())
+    codes = code_set.select(F.upper("code").alias("_key")).distinct()
     d = discharges.select("discharge_year", "had_surgery", "dx", F.upper(strip_ws("dx")).alias("key"))
     j = d.join(codes, d["key"] == codes["_key"], "left")
     has_dx = F.col("dx").isNotNull()

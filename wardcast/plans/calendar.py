@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.operators.joins import broadcast_bounded
 from wardcast.params import PlanningParams
 
 
@@ -22,7 +21,7 @@ def working_days(holidays: DataFrame, p: PlanningParams) -> DataFrame:
         F.explode(F.sequence(F.make_date("year", F.lit(1), F.lit(1)), F.make_date("year", F.lit(12), F.lit(31)))).alias("d"),
     )
     off = holidays.select(F.col("holiday_date").alias("d")).where(F.col("d").isNotNull()).distinct()
-    work = days.join(broadcast_bounded(off), "d", "left_anti")
+    work = days.join(off, "d", "left_anti")
     wd = F.weekday("d")
     agg = work.groupBy("year").agg(
         F.count_if(wd < 5).cast("int").alias("weekdays"), F.count_if(wd == 5).cast("int").alias("saturdays")

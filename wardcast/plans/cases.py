@@ -222,12 +222,11 @@ def cases_by_specialty(pathways: DataFrame, rates: DataFrame, p: PlanningParams)
     return per.select("specialty", "year", "cases").unionByName(total)
 
 
-def pathway_cases_by_stratum(rates: DataFrame, expected: DataFrame, capped: DataFrame, pathways: DataFrame,
-                             p: PlanningParams) -> DataFrame:
-    """Pathway cases kept per catchment stratum (supply-capped under their own label).
+def pathway_cases_by_stratum(rates: DataFrame, expected: DataFrame, capped: DataFrame, p: PlanningParams) -> DataFrame:
+    """Pathway cases per catchment stratum, before the sum over the catchment.
 
-    Only (tracer, pathway) series that survive in the consolidated
-    ``pathways`` are kept, so both views agree on which series exist.
+    Supply-capped tracers have one stratum, their label.  Except for the whole
+    catchment's pathway, a series without cases in the base year is left out.
     """
     r = rates.where(F.col("kind") == "rate").select("tracer_code", "catchment", "take_on_share")
     items = r.select("tracer_code", "take_on_share",
@@ -256,5 +255,5 @@ def pathway_cases_by_stratum(rates: DataFrame, expected: DataFrame, capped: Data
     arr += [item(s, F.when(F.col("spec") == s, surg)) for s in p.surgical_subpathways]
     arr += [item(CATHLAB, b * F.col("cathlab_share")), item(DAY_SURGERY, b * F.col("day_surgery_share"))]
     long = j.select("tracer_code", "stratum", "year", F.inline(F.array(*arr))).where(F.col("cases").isNotNull())
-    kept = pathways.select("tracer_code", "pathway").distinct()
-    return long.join(kept, ["tracer_code", "pathway"], "left_semi")
+    flowing = keep_positive_at_year(long.where(F.col("pathway") != AREA), ["tracer_code", "pathway", "stratum"], "cases", p.base_year)
+    return long.where(F.col("pathway") == AREA).unionByName(flowing.select(*long.columns)).select("tracer_code", "pathway", "stratum", "year", "cases")

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardcast.functions.text import fold_accents, strip_ws
-from wardcast.operators.joins import broadcast_bounded
 from wardcast.operators.reshape import split_items
 from wardcast.operators.stats import describe
 from wardcast.params import PlanningParams
@@ -45,7 +44,7 @@ def clean_medical_visits(visits: DataFrame, portfolio: DataFrame) -> DataFrame:
     v = visits.where(F.col("kind") == "medical").select(
         "visit_id", "patient_id", "visit_date", F.col("visit_year").alias("year"), clinic_key("unit_desc").alias("_name")
     )
-    lookup = broadcast_bounded(_specialty_lookup(portfolio, "medical"))
+    lookup = _specialty_lookup(portfolio, "medical")
     j = v.join(lookup, v["_name"] == lookup["_key"], "left")
     return j.select("visit_id", "patient_id", "visit_date", "year", "specialty")
 
@@ -138,12 +137,10 @@ def check_orphans(items: DataFrame, pathways: DataFrame, p: PlanningParams) -> D
     )
 
 
-def require_no_orphans(orphans: DataFrame) -> None:
-    """Stop the calling job when any portfolio diagnosis has no cases."""
-    found = orphans.limit(50).collect()
-    if found:
-        listed = ", ".join(f"{r['specialty']}/{r['pathway']}/{r['dx']}" for r in found)
-        raise OrphanDiagnosesError(f"portfolio diagnoses without cases: {listed}")
+def require_no_orphans(orphans: DataFrame, saved_at: str) -> None:
+    """Stop the calling job when any portfolio diagnosis has no cases; ``saved_at`` has the list."""
+    if found := orphans.count():
+        raise OrphanDiagnosesError(f"{found} portfolio diagnoses have no cases; they are listed in {saved_at}")
 
 
 def find_duplicate_portfolio_entries(items: DataFrame) -> DataFrame:
@@ -209,15 +206,59 @@ def rooms_ranking(rooms: DataFrame, p: PlanningParams) -> DataFrame:
 
 def classify_modality(stratum: F.Column, in_person: tuple[str, ...]) -> F.Column:
     """In person for the listed strata, telemedicine elsewhere."""
-    return F.when(stratum.isin(list(in_person)), "presencial").otherwise("telemedicina")
+    return F.when(stratum.isin(list(in_person)), "in_person").otherwise("telemedicine")
+
+
+def modality_demand(items: DataFrame, stratum_pathways: DataFrame, p: PlanningParams) -> DataFrame:
+    """Patients per specialty, patient group and year, in person or by telemedicine.
+
+    Overlap is removed within each stratum: of all items that list one diagnosis
+    for a specialty, the one with the most cases loses those of the one with the
+    fewest.  Its order is that of the target year.
+    """
+    series = Window.partitionBy("pathway", "dx", "stratum")
+    cases = stratum_pathways.select("pathway", F.col("tracer_code").alias("dx"), "stratum", "year", "cases").withColumn(
+        "target_cases", F.max(F.when(F.col("year") == p.target_year, F.col("cases"))).over(series))
+    order = [F.col("target_cases").desc_nulls_last(), "pathway", "patient_group", "attend_share"]
+    ranked = Window.partitionBy("kind", "specialty", "dx", "stratum", "year").orderBy(*order)
+    whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = items.join(cases, ["pathway", "dx"]).select("*", F.row_number().over(ranked).alias("place"), F.count("*").over(whole).alias("n"), F.last("cases").over(whole).alias("fewest"))
+    corrected = F.col("cases") - F.when((F.col("place") == 1) & (F.col("n") > 1), F.col("fewest")).otherwise(0.0)
+    return (
+        rows.withColumn("cases", corrected).withColumn("modality", classify_modality(F.col("stratum"), p.in_person_strata))
+        .groupBy("kind", "specialty", "patient_group", "modality", "year")
+        .agg(F.sum("cases").alias("cases"), F.sum(F.col("cases") * F.col("attend_share")).alias("patients"))
+    )
+
+
+def rooms_by_modality(demand: DataFrame, medical_visits: DataFrame, nonmedical_visits: DataFrame, visit_hours: DataFrame,
+                      room_hours: DataFrame, p: PlanningParams) -> DataFrame:
+    """Rooms per specialty, patient group and modality in the planning years, with every factor.
+
+    ``medical_visits`` and ``nonmedical_visits`` describe visits per patient; a
+    specialty without any takes the default.  One without a visit length has null
+    hours and rooms.
+    """
+    groups = F.when(F.col("kind") == "medical", F.col("patient_group").isin(*p.medical_groups)).otherwise(F.col("patient_group").isin(*p.nonmedical_groups))
+    history = medical_visits.select(F.lit("medical").alias("kind"), "specialty", "p75").unionByName(nonmedical_visits.select(F.lit("nonmedical").alias("kind"), "specialty", "p75"))
+    lengths = visit_hours.groupBy(strip_ws("specialty").alias("specialty")).agg(F.max("hours_per_visit").alias("hours_per_visit"))
+    rows = demand.where(groups & F.col("year").isin(*p.planning_years)).join(history, ["kind", "specialty"], "left").join(lengths, "specialty", "left").join(room_hours.select("year", "room_hours"), "year", "left")
+    rows = rows.withColumn("visits_per_patient", F.coalesce("p75", F.lit(p.default_visits_per_patient)))
+    rows = rows.withColumn("visits", F.col("patients") * F.col("visits_per_patient")).withColumn("hours", F.col("visits") * F.col("hours_per_visit"))
+    return rows.select("kind", "specialty", "patient_group", "modality", "year", "cases", "patients", "visits_per_patient", "visits", "hours_per_visit", "hours", F.try_divide("hours", "room_hours").alias("rooms"))
+
+
+def rooms_by_specialty(rooms: DataFrame, kind: str) -> DataFrame:
+    """Sum :func:`rooms_by_modality` over patient groups and modalities."""
+    return rooms.where(F.col("kind") == kind).groupBy("specialty", "year").agg(
+        F.sum("patients").alias("patients"), F.max("visits_per_patient").alias("visits_per_patient"), *(F.sum(c).alias(c) for c in ("visits", "hours", "rooms")))
 
 
 def specialty_demand(items: DataFrame, pathways: DataFrame, stratum_pathways: DataFrame,
                      p: PlanningParams) -> dict[str, DataFrame]:
     """Full outpatient demand: items, matches, orphans, duplicates, overlap, patients.
 
-    ``by_modality`` repeats the overlap removal per stratum on stratum-level
-    pathway cases and sums patients by specialty, group, modality and year.
+    ``by_modality`` is :func:`modality_demand`.
     """
     pc = pathways.select("pathway", F.col("tracer_code").alias("dx"), "year", "cases")
     matched = items.join(pc, ["pathway", "dx"])
@@ -232,15 +273,7 @@ def specialty_demand(items: DataFrame, pathways: DataFrame, stratum_pathways: Da
         .groupBy("kind", "specialty", "patient_group", "year")
         .agg(F.sum(F.col("cases") * F.col("attend_share")).alias("patients"))
     )
-    spc = stratum_pathways.select("pathway", F.col("tracer_code").alias("dx"), "stratum", "year", "cases")
-    srows = items.select("specialty", "patient_group", "pathway", "dx").distinct().join(spc, ["pathway", "dx"])
-    scorr = subtract_overlap(srows, ["specialty", "patient_group", "dx", "stratum"], p.target_year)
-    by_modality = (
-        scorr.join(shares, ["specialty", "patient_group", "pathway", "dx"])
-        .withColumn("modality", classify_modality(F.col("stratum"), p.in_person_strata))
-        .groupBy("kind", "specialty", "patient_group", "modality", "year")
-        .agg(F.sum(F.col("cases") * F.col("attend_share")).alias("patients"))
-    )
+    by_modality = modality_demand(items, stratum_pathways, p)
     return {
         "items": items,
         "matched_cases": matched,

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from wardcast.functions import sql as S
 from wardcast.functions.numbers import age_band_floor, year_from_period
 from wardcast.functions.text import strip_ws, title_case
-from wardcast.operators.joins import broadcast_bounded
 from wardcast.operators.reshape import unpivot_years
 from wardcast.params import PlanningParams
 
@@ -106,9 +105,9 @@ def duplicate_strata(strata: DataFrame) -> DataFrame:
 
 def check_distinct_strata(strata: DataFrame) -> None:
     """Raise :class:`DuplicateStratumError` when a stratum name is ambiguous."""
-    dups = [r["stratum"] for r in duplicate_strata(strata).limit(20).collect()]
+    dups = sorted(r["stratum"] for r in duplicate_strata(strata).toLocalIterator())
     if dups:
-        raise DuplicateStratumError(f"stratum names are not distinct: {sorted(dups)}")
+        raise DuplicateStratumError(f"{len(dups)} stratum names are not distinct: {dups}")
 
 
 def _cohort_columns(p: PlanningParams) -> str:
@@ -282,7 +281,7 @@ def prepare_population_sources(census: DataFrame, rolls: DataFrame, p: PlanningP
     ).agg(F.sum("persons").alias("persons"))
 
     ci = clean_insured(rolls)
-    communes = broadcast_bounded(census_communes(census).select(F.col("commune").alias("census_commune"), "commune_key"))
+    communes = census_communes(census).select(F.col("commune").alias("census_commune"), "commune_key")
     matched = ci.join(communes, F.upper(ci["commune"]) == communes["commune_key"])
     insured_part = matched.groupBy(
         F.lit("insured").alias("source"), F.col("census_commune").alias("commune"),

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from wardcast.functions.dates import iso_date
 from wardcast.functions.numbers import duration_hours
 from wardcast.functions.text import strip_ws, text_matches
-from wardcast.operators.joins import broadcast_bounded
 from wardcast.operators.stats import describe
 from wardcast.params import PlanningParams
 from wardcast.plans.cases import CATHLAB, DAY_SURGERY, SURGICAL
@@ -37,7 +36,7 @@ def _tracer_operations(surgeries: DataFrame, groups: DataFrame) -> DataFrame:
         duration_hours("total_time").alias("hours"),
         (strip_ws("surgery_type") == F.lit("AMBULATORIA")).alias("is_day_case"),
     ).where(~F.col("is_day_case"))
-    g = broadcast_bounded(groups.where(F.col("is_tracer")).select(F.col("code").alias("_code"), "group_code"))
+    g = groups.where(F.col("is_tracer")).select(F.col("code").alias("_code"), "group_code")
     return s.join(g, F.upper(strip_ws(s["dx"])) == g["_code"]).drop("_code")
 
 

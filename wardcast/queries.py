@@ -3,12 +3,15 @@
 ``root`` is a folder holding the source tables (``census``, ``insured_rolls``,
 ``tracers``, ``portfolio``, ``metric_overrides``, ``holidays``, ``discharges``,
 ``surgeries``, ``visits``, ``exams``, ``emergency_visits``).  Each function
-returns a lazy DataFrame; jobs that also save intermediate tables take an
+returns a DataFrame; shared stages may be written and read back while it is built.  Jobs that also save intermediate tables take an
 ``out_dir`` (default: a fresh folder under the session's checkpoint folder).
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,8 @@ from wardcast.scenario import Scenario
 from wardcast.session import run_folder
 from wardcast.sources.sinks import write_bundle
 
+log = logging.getLogger(__name__)
+
 
 def _s(spark: SparkSession, root: str, params: PlanningParams | None = None) -> Scenario:
     return Scenario(spark, root, params)
@@ -310,41 +315,83 @@ def rooms_ranking(spark, root, params=None) -> DataFrame:
     return outpatient.rooms_ranking(s.consultation_rooms, s.p)
 
 
-def _specialty_demand(s: Scenario) -> dict[str, DataFrame]:
-    res = outpatient.specialty_demand(s.portfolio_items, s.pathway_cases, s.stratum_pathway_cases, s.p)
+def pathway_cases_by_stratum(spark, root, params=None) -> DataFrame:
+    """Cases per tracer, care pathway, planning stratum and year."""
+    return _s(spark, root, params).stratum_pathway_cases
+
+
+def outpatient_modality_demand(spark, root, params=None) -> DataFrame:
+    """Projected outpatients per specialty, patient group and year, in person and by telemedicine."""
+    return _s(spark, root, params).outpatient_demand["by_modality"]
+
+
+def _rooms_with_length(s: Scenario) -> DataFrame:
+    """Rooms by modality; specialties that no visit length is known for are logged and left out."""
+    rooms = s.rooms_by_modality
+    missing = sorted(r.specialty for r in rooms.where("hours_per_visit is null").select("specialty").distinct().toLocalIterator())
+    if missing:
+        log.warning("no visit length, so no rooms, for %d specialties: %s", len(missing), ", ".join(missing))
+    return rooms.where("hours_per_visit is not null")
+
+
+def rooms_by_modality(spark, root, params=None) -> DataFrame:
+    """Consultation rooms per specialty or profession, patient group and modality, with every factor."""
+    return _rooms_with_length(_s(spark, root, params))
+
+
+def nonmedical_rooms(spark, root, params=None) -> DataFrame:
+    """Consultation rooms per non-medical profession and planning year."""
+    return outpatient.rooms_by_specialty(_rooms_with_length(_s(spark, root, params)), "nonmedical")
+
+
+def _save_demand(s: Scenario, out: str, results: dict[str, Callable[[], DataFrame]]) -> dict[str, str]:
+    """Save outpatient demand, then stop if the portfolio lists diagnoses without cases, else save ``results``."""
+    written = write_bundle(s.outpatient_demand, out)
     if s.p.strict_orphans:
-        outpatient.require_no_orphans(res["orphans"])
-    return res
+        outpatient.require_no_orphans(s.spark.read.parquet(written["orphans"]), written["orphans"])
+    s.outpatient_demand["patients"] = s.spark.read.parquet(written["patients"])
+    return written | write_bundle({name: make() for name, make in results.items()}, out)
 
 
 def specialty_demand(spark, root, params=None, out_dir=None) -> DataFrame:
     """Seven outpatient demand outputs, saved; returns patients by modality."""
-    s = _s(spark, root, params)
-    written = write_bundle(_specialty_demand(s), _out(spark, out_dir, "specialty_demand"))
+    written = _save_demand(_s(spark, root, params), _out(spark, out_dir, "specialty_demand"), {})
     return spark.read.parquet(written["by_modality"])
 
 
 def plan_medical_rooms(spark, root, params=None, out_dir=None) -> DataFrame:
     """Medical rooms by specialty and planning year; saves demand, history and rooms."""
     s = _s(spark, root, params)
-    res = _specialty_demand(s)
-    res.update({"visit_distribution": s.visit_distribution, "working_hours": s.working_hours,
-                "rooms": s.consultation_rooms})
-    written = write_bundle(res, _out(spark, out_dir, "plan_medical_rooms"))
+    written = _save_demand(s, _out(spark, out_dir, "plan_medical_rooms"), {
+        "visit_distribution": lambda: s.visit_distribution, "working_hours": lambda: s.working_hours, "rooms": lambda: s.planned_rooms("medical")})
     return spark.read.parquet(written["rooms"])
 
 
 def plan_nonmedical_rooms(spark, root, params=None, out_dir=None) -> DataFrame:
-    """Non-medical rooms by profession (patient groups 1-3) and planning year."""
+    """Non-medical rooms by profession (patient groups 1-3) and planning year; saves demand, history and rooms."""
     s = _s(spark, root, params)
-    written = write_bundle(
-        {"visit_distribution": s.nonmedical_distribution, "working_hours": s.working_hours,
-         "rooms": s.nonmedical_rooms},
-        _out(spark, out_dir, "plan_nonmedical_rooms"),
-    )
+    written = _save_demand(s, _out(spark, out_dir, "plan_nonmedical_rooms"), {
+        "visit_distribution": lambda: s.nonmedical_distribution, "working_hours": lambda: s.working_hours, "rooms": lambda: s.planned_rooms("nonmedical")})
     return spark.read.parquet(written["rooms"])
 
 
+# Portfolios under revision may list diagnoses that have no cases yet.  These
+# variants save the list of them and plan the rest.
+DRAFT_PORTFOLIO = PlanningParams(strict_orphans=False)
+
+
+def draft_specialty_demand(spark, root) -> DataFrame:
+    return specialty_demand(spark, root, DRAFT_PORTFOLIO)
+
+
+def draft_medical_rooms(spark, root) -> DataFrame:
+    return plan_medical_rooms(spark, root, DRAFT_PORTFOLIO)
+
+
+def draft_nonmedical_rooms(spark, root) -> DataFrame:
+    return plan_nonmedical_rooms(spark, root, DRAFT_PORTFOLIO)
+
+
 # -- emergency ------------------------------------------------------------------
 def triage_history(spark, root, params=None) -> DataFrame:
     return _s(spark, root, params).triage_history

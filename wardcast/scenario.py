@@ -24,7 +24,7 @@ from wardcast.sources.tables import read_table
 # and bounded by the planning assumptions, not by the patient history.
 STAGED = frozenset({
     "project_insured", "insured_by_cohort", "expected_cases", "pathway_cases", "tracer_groups",
-    "specialty_patients", "override_metrics", "setting_patients", "projected_volumes",
+    "specialty_patients", "stratum_pathway_cases", "rooms_by_modality", "override_metrics", "setting_patients", "projected_volumes",
 })
 
 
@@ -256,20 +256,36 @@ class Scenario:
         )
 
     @cached_property
-    def nonmedical_rooms(self) -> DataFrame:
+    def outpatient_demand(self) -> dict[str, DataFrame]:
         from wardcast.plans import outpatient
 
+        return outpatient.specialty_demand(self.portfolio_items, self.pathway_cases, self.stratum_pathway_cases, self.p)
+
+    def planned_rooms(self, kind: str) -> DataFrame:
+        """Rooms from the patients that remain after overlap is removed."""
+        from wardcast.plans import outpatient
+
+        medical = kind == "medical"
         return outpatient.consultation_rooms(
-            self.specialty_patients, self.nonmedical_distribution, self.working_hours, self.p,
-            kind="nonmedical", groups=self.p.nonmedical_groups, default_hours=self.p.nonmedical_hours_per_visit,
+            self.outpatient_demand["patients"], self.visit_distribution if medical else self.nonmedical_distribution, self.working_hours, self.p,
+            kind=kind, groups=self.p.medical_groups if medical else self.p.nonmedical_groups,
+            default_hours=self.p.default_hours_per_visit if medical else self.p.nonmedical_hours_per_visit,
         )
 
+    @cached_property
+    def rooms_by_modality(self) -> DataFrame:
+        from wardcast.plans import outpatient
+
+        return self.stage(outpatient.rooms_by_modality(
+            self.outpatient_demand["by_modality"], self.visit_distribution, self.nonmedical_distribution, self.table("hours_per_visit"), self.working_hours, self.p
+        ), "rooms_by_modality")
+
     @cached_property
     def stratum_pathway_cases(self) -> DataFrame:
         from wardcast.plans import cases
 
         return self.stage(cases.pathway_cases_by_stratum(
-            self.rates, self.expected_cases, self.supply_capped_cases, self.pathway_cases, self.p
+            self.rates, self.expected_cases, self.supply_capped_cases, self.p
         ), "stratum_pathway_cases")
 
     # -- emergency -----------------------------------------------------------

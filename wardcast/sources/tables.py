@@ -6,6 +6,10 @@ CSV export with its columns in another order, cannot silently change values.
 
 from __future__ import annotations
 
+import csv
+import functools
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +35,7 @@ SCHEMAS: dict[str, str] = {
     "metric_overrides": "item STRING, uptake_inpatient DOUBLE, uptake_outpatient DOUBLE, "
     "per_user_inpatient DOUBLE, per_user_outpatient DOUBLE, note STRING",
     "holidays": "holiday_date DATE, holiday_name STRING",
+    "hours_per_visit": "specialty STRING, hours_per_visit DOUBLE",
     "discharges": "discharge_id BIGINT, discharge_year INT, dx STRING, patient_id STRING, admit_date DATE, "
     "discharge_date DATE, los_days INT, had_surgery INT, activity_type INT, care_level STRING",
     "surgeries": "surgery_id BIGINT, surgery_year INT, dx STRING, dx2_text STRING, patient_id STRING, "
@@ -54,9 +59,9 @@ def schema_of(name: str) -> T.StructType:
     return _struct(SCHEMAS[name])
 
 
-def table_path(root: str, name: str) -> str:
-    """Location of a source table: ``<root>/<name>.parquet`` (a file or a folder of parts)."""
-    return f"{root.rstrip('/')}/{name}.parquet"
+def table_path(root: str, name: str, fmt: str = "parquet") -> str:
+    """Location of a source table: ``<root>/<name>.<fmt>`` (a file or a folder of parts)."""
+    return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -65,7 +70,7 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     Parquet columns are matched by name, so only the declared columns are read
     and the scan prunes everything else.
     """
-    path = table_path(root, name)
+    path = table_path(root, name, fmt)
     if fmt == "parquet":
         return spark.read.schema(schema_of(name)).parquet(path)
     if fmt == "csv":
@@ -73,62 +78,34 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     raise ValueError(f"unsupported format {fmt!r}")
 
 
-def list_files(spark: SparkSession, paths: list[str], suffix: str = ".csv") -> list[str]:
-    """Data files under ``paths`` (folders, files or glob patterns), on any file system.
-
-    The listing is done by a Spark file source reading only file metadata, so
-    it works the same for local folders and cluster storage.
-    """
-    found: list[str] = []
-    for p in paths:
-        listed = (
-            spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}")
-            .load(p).select("path").orderBy("path")
-        )
-        found.extend(r["path"] for r in listed.collect())
-    return found
-
-
-def csv_header(spark: SparkSession, path: str, encoding: str = "UTF-8", sep: str = ",") -> tuple[str, ...]:
-    """Column names in the header line of one CSV file."""
-    cols = spark.read.option("header", "true").option("encoding", encoding).option("sep", sep).csv(path).columns
-    return tuple(c.strip() for c in cols)
+def csv_layouts(spark: SparkSession, paths: list[str], sep: str = ",") -> dict[tuple[str, ...], list[str]]:
+    """All files under ``paths`` by the column names in their first line, found in one scan."""
+    meta = F.col("_metadata")
+    lines = spark.read.text(paths).select(meta["file_path"].alias("file"), meta["file_block_start"].alias("start"), F.monotonically_increasing_id().alias("line"), "value")
+    headers = lines.where("start = 0").groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    by_header = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for header, files in by_header.toLocalIterator():
+        names = tuple(x.strip().removeprefix("\ufeff") for x in next(csv.reader([header], delimiter=sep)))
+        layouts.setdefault(names, []).extend(map(unquote, files))
+    return layouts
 
 
 def read_csv_set(spark: SparkSession, paths: list[str], schema: T.StructType,
                  encoding: str = "UTF-8", sep: str = ",") -> DataFrame:
     """Read CSV exports whose column order may differ, matching columns by name.
 
-    A single Spark scan applies a schema by position, which would swap values
-    between files with reordered headers.  Files are therefore grouped by
-    header layout; each layout is one scan that reads text columns, selects
-    the declared columns by name and casts them, and the layouts are appended
-    with ``unionByName``.  Columns missing from a layout are null.
+    Every file that ``paths`` name is read, whatever its suffix; finding none is an
+    error.  Files with the same header are one scan; names count without padding.
+    Columns that a layout lacks are null, and so are values of another type.
     """
-    files = list_files(spark, paths)
-    layouts: dict[tuple[str, ...], list[str]] = {}
-    for f in files:
-        layouts.setdefault(csv_header(spark, f, encoding, sep), []).append(f)
     frames = []
-    for header, group in layouts.items():
-        raw = (
-            spark.read.option("header", "true")
-            .option("encoding", encoding)
-            .option("sep", sep)
-            .option("enforceSchema", "false")
-            .option("inferSchema", "false")
-            .csv(group)
-        )
-        cols = []
-        for field in schema.fields:
-            if field.name in header:
-                cols.append(F.col(f"`{field.name}`").try_cast(field.dataType).alias(field.name))
-            else:
-                cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-        frames.append(raw.select(*cols))
+    for header, files in csv_layouts(spark, paths, sep).items():
+        # Names that repeat or aren't asked for only hold a place.
+        places = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(header))])
+        raw = spark.read.schema(places).option("header", "true").option("encoding", encoding).option("sep", sep).csv(files)
+        frames.append(raw.select(*(
+            (F.col(f"c{header.index(f.name)}") if f.name in header else F.lit(None)).try_cast(f.dataType).alias(f.name) for f in schema.fields)))
     if not frames:
-        return spark.createDataFrame([], schema)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+        raise FileNotFoundError(f"no CSV file with a header under {paths}")
+    return functools.reduce(DataFrame.unionByName, frames)
