@@ -23,10 +23,10 @@ def test_only_decimal_text_is_a_number(spark):
     assert [r[0] for r in got] == [50.0, 1.5, -2000.0] + [None] * 7
 
 
-def test_duration_is_the_second_token(spark):
-    texts = ["0 days 01:30:00", "01:27:01", "0 days", "0 01:00:00 x", None]
-    got = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").orderBy("i").select(duration_hours(F.get(F.split("t", " days "), F.lit(0))), duration_hours(F.regexp_replace("t", " days", ""))).collect()
-    assert [r[1] for r in got] == [1.5, None, None, 1.0, None]
+def test_duration_follows_the_days(spark):
+    texts = ["0 days 01:30:00", "1 days 25:00:36", "01:27:01", "0 days", "0 days x 01:00:00", None]
+    got = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").orderBy("i").select(duration_hours("t")).collect()
+    assert [r[0] for r in got] == [1.5, 25.01, None, None, None, None]
 
 
 def test_combining_accents_fold_like_ready_made_ones(spark):

@@ -42,13 +42,13 @@ def age_band_floor(c, over_label: str = "Más de 99 años", over_value: int = 99
 
 
 def duration_hours(c) -> Column:
-    """Hours from the second token, ``HH:MM:SS``, of a ``'0 days HH:MM:SS'`` duration text.
+    """Hours from the token after the days, ``HH:MM:SS``, of a ``'0 days HH:MM:SS'`` duration text.
 
     Hours may exceed 23 and seconds may carry a fraction; the day count in
     front is not added.  A null text, or one without such a token, gives null.
     """
     pattern = r"^(\d+):([0-5]\d):([0-5]\d(?:\.\d+)?)$"
-    text = F.get(F.split(_col(c), " "), F.lit(1))
+    text = F.get(F.split(_col(c), " "), F.lit(2))
     h = F.regexp_extract(text, pattern, 1)
     m = F.regexp_extract(text, pattern, 2)
     s = F.regexp_extract(text, pattern, 3)
