@@ -41,7 +41,7 @@ class Words(NamedTuple):
 def words_of(texts: list[str | None]) -> Words:
     raw = [(t or "").lower().encode() for t in texts]
     data = np.frombuffer(b" " + b"".join(r + b" " for r in raw), np.uint8)
-    letters = np.where(LETTER[data], data, SPACE).astype(np.int64)
+    letters = np.where(LETTER[data], data, SPACE).astype(np.uint32)
     edges = np.flatnonzero(np.diff((letters != SPACE).astype(np.int8)))
     begin, end = edges[::2] + 1, edges[1::2] + 1
     text = np.searchsorted(np.cumsum([len(r) + 1 for r in raw]), begin - 1, side="right")
@@ -53,13 +53,17 @@ def grams(letters: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """For each order, a bucket for the bytes that end at each place; 0 if they aren't inside one word and its edges."""
     inner = letters != SPACE
     for k, order in enumerate(ORDERS):
-        code, whole = letters[: len(letters) - order + 1].copy(), np.ones(len(letters) - order + 1, bool)
+        n = len(letters) - order + 1
+        code, whole = letters[:n].copy(), np.ones(n, bool)
         for i in range(1, order):
-            code = code * 257 + letters[i : len(letters) - order + 1 + i]
+            code *= np.uint32(257)
+            code += letters[i : n + i]
             if i < order - 1:
-                whole &= inner[i : len(letters) - order + 1 + i]
-        bucket = (code * 0x9E3779B1 >> 15) % (BUCKETS - 1) + 1
-        yield k, np.concatenate([np.zeros(order - 1, np.int64), np.where(whole, bucket, 0)])
+                whole &= inner[i : n + i]
+        code *= np.uint32(0x9E3779B1)
+        code >>= np.uint32(32 - BUCKETS.bit_length() + 1)
+        code *= whole
+        yield k, np.concatenate([np.zeros(order - 1, np.uint32), code])
 
 
 class LanguageModel(NamedTuple):
@@ -69,9 +73,11 @@ class LanguageModel(NamedTuple):
 
     def scores(self, words: Words) -> np.ndarray:
         """Log-likelihood of each word in each language, for languages that use its script."""
-        total = sum(self.tables[k][buckets] for k, buckets in grams(words.letters))
-        sums = np.cumsum(np.vstack([np.zeros((1, total.shape[1])), total]), axis=0, dtype=np.float64)
-        scores = (sums[words.end + 1] - sums[words.begin]) / len(ORDERS)
+        total = np.zeros((len(words.letters) + 1, len(self.languages)), np.float32)
+        for k, buckets in grams(words.letters):
+            total[:-1] += self.tables[k].take(buckets, axis=0)
+        # Sums from each word's first byte to the edge after it; those between words are dropped.
+        scores = np.add.reduceat(total, np.column_stack([words.begin, words.end + 1]).ravel())[::2] / len(ORDERS)
         return np.where(self.allowed[words.script], scores, scores.min(initial=0) - 1e3).astype(np.float32)
 
 
