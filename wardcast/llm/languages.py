@@ -91,7 +91,7 @@ def count_grams(samples: DataFrame) -> DataFrame:
                 words = words_of([text.as_py()])
                 own = sums.setdefault(lang, np.zeros((len(ORDERS) + 1, BUCKETS), np.int64))
                 for k, buckets in grams(words.letters):
-                    np.add.at(own[k], buckets, 1)
+                    own[k] += np.bincount(buckets, minlength=BUCKETS)
                 own[-1, :N_SCRIPTS] += np.bincount(words.script, minlength=N_SCRIPTS)
         for lang, own in sums.items():
             order, bucket = np.nonzero(own)
