@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from wardcast.session import keep_table
 
 SPACES = r"[\x20\x09-\x0D]+"
+# No text has more words than this: strings end at 2^31 bytes.
+MAX_POSITION = (1 << 30) - 1
 # Frequent function words of English, Spanish, French and German.
 COMMON_WORDS = ("the", "of", "and", "to", "in", "is", "de", "la", "que", "el", "en", "los", "le", "et", "les", "des", "un", "der", "die", "und", "den", "mit", "ist")
 # Character classes of the histogram; what is left is one more class.
@@ -29,28 +31,34 @@ def _let(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def repeated_window_words(words: Column, width: int = 3) -> Column:
-    """How many words lie in a window of ``width`` words that occurs twice or more.
+def window_order(words: Column, width: int = 3) -> Column:
+    """Positions of all windows of ``width`` words, each under the first bits of its window's hash, in sorted order."""
+    at = F.sequence(F.lit(0), F.greatest(F.lit(0), F.size(words) - width))
+    return F.sort_array(F.transform(at, lambda i: _window_hash(words, i, width).bitwiseAND(F.lit(~MAX_POSITION)).bitwiseOR(i.cast("bigint"))))
 
-    Windows are told apart by a 64-bit hash.
-    """
-    def covered(windows: Column) -> Column:
-        ordered = F.sort_array(windows)
 
-        def repeated(all_: Column) -> Column:
-            twin = lambda w, i: (F.get(all_, i - 1)["key"] == w["key"]) | (F.get(all_, i + 1)["key"] == w["key"])
-            return F.sort_array(F.transform(F.filter(all_, lambda w, i: F.coalesce(twin(w, i), F.get(all_, i + 1)["key"] == w["key"], F.lit(False))), lambda w: w["at"]))
+def _window_hash(words: Column, at: Column, width: int) -> Column:
+    return F.xxhash64(*(F.get(words, at + k) for k in range(width)))
+
 
-        start = F.struct(F.lit(-width).alias("last"), F.lit(0).alias("n"))
-        step = lambda sofar, at: F.struct(at.alias("last"), (sofar["n"] + F.least(F.lit(width), at - sofar["last"])).alias("n"))
-        return F.aggregate(_let(ordered, repeated), start, step, lambda sofar: sofar["n"])
+def repeated_window_words(words: Column, order: Column, width: int = 3) -> Column:
+    """How many words lie in a window of ``width`` words that occurs twice or more.
+
+    ``order`` is :func:`window_order`: neighbours in it that agree in the first
+    bits are compared by their whole 64-bit hash.
+    """
+    alike = lambda x, y: F.coalesce(F.shiftright(x.bitwiseXOR(y), MAX_POSITION.bit_length()) == 0, F.lit(False))
+    candidates = F.filter(order, lambda x, i: alike(x, F.get(order, i + 1)) | alike(x, F.get(order, i - 1)))
+    at = F.transform(candidates, lambda x: x.bitwiseAND(F.lit(MAX_POSITION)).cast("int"))
+    hashed = F.sort_array(F.transform(at, lambda i: F.struct(_window_hash(words, i, width).alias("key"), i.alias("at"))))
 
-    def windows(w: Column) -> Column:
-        at = F.sequence(F.lit(0), F.size(w) - width)
-        key = lambda i: F.xxhash64(*(F.get(w, i + k) for k in range(width)))
-        return F.transform(at, lambda i: F.struct(key(i).alias("key"), i.alias("at")))
+    def repeated(all_: Column) -> Column:
+        twin = lambda w, i: F.equal_null(F.get(all_, i + 1)["key"], w["key"]) | F.equal_null(F.get(all_, i - 1)["key"], w["key"])
+        return F.sort_array(F.transform(F.filter(all_, twin), lambda w: w["at"]))
 
-    return F.when(F.size(words) > width, _let(_let(words, windows), covered)).otherwise(0).cast("bigint")
+    start = F.struct(F.lit(-width).alias("last"), F.lit(0).alias("n"))
+    step = lambda sofar, at: F.struct(at.alias("last"), (sofar["n"] + F.least(F.lit(width), at - sofar["last"])).alias("n"))
+    return F.aggregate(_let(hashed, repeated), start, step, lambda sofar: sofar["n"]).cast("bigint")
 
 
 def text_counts(docs: DataFrame, common_words: Sequence[str] = COMMON_WORDS) -> DataFrame:
@@ -58,17 +66,20 @@ def text_counts(docs: DataFrame, common_words: Sequence[str] = COMMON_WORDS) ->
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: F.rlike(x, F.lit(r"[^\x20\x09-\x0D]")))
     words = docs.select("doc_id", "lang", text.alias("text"), F.array_remove(F.split(text, SPACES), "").alias("words"), lines.alias("lines"))
+    # Most characters are small letters: all else is counted in what remains without them.
+    small, *others = CHARACTER_CLASSES
+    words = words.withColumn("order", window_order(F.col("words"))).withColumn("rest", F.regexp_replace("text", small, ""))
     known = F.filter("words", lambda w: w.isin(*common_words))
     per_word = _let(known, lambda k: F.transform(F.array(*map(F.lit, common_words)), lambda c: F.size(F.filter(k, lambda w: w == c)).cast("bigint")))
     seen = F.coalesce(per_word, F.array())
-    classes = [_removed(F.col("text"), p) for p in CHARACTER_CLASSES]
+    classes = [(F.length("text") - F.length("rest")).cast("bigint"), *(_removed(F.col("rest"), p) for p in others)]
     return words.select(
         "doc_id", "lang",
         F.size("words").cast("bigint").alias("n_words"),
-        (F.length("text") - _removed(F.col("text"), SPACES)).cast("bigint").alias("word_chars"),
-        _removed(F.col("text"), r"[#*$%&|<>]+").alias("n_symbols"),
+        (F.length("text") - _removed(F.col("rest"), SPACES)).cast("bigint").alias("word_chars"),
+        _removed(F.col("rest"), r"[#*$%&|<>]+").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
-        repeated_window_words(F.col("words")).alias("n_repeat_words"),
+        repeated_window_words(F.col("words"), F.col("order")).alias("n_repeat_words"),
         F.array(*classes, F.length("text").cast("bigint")).alias("characters"),
         F.concat(seen, F.array(F.size("words").cast("bigint"))).alias("common"),
     )
