@@ -7,6 +7,9 @@ from wardcast import queries
 from wardcast.params import PlanningParams
 from wardcast.plans.outpatient import OrphanDiagnosesError, require_no_orphans
 from wardcast.plans.population import DuplicateStratumError, check_distinct_strata
+from wardcast.scenario import Scenario
+from wardcast.sources.tables import schema_of
+from wardcast.streaming.visit_load import append_batch, read_target
 
 
 DRAFT = PlanningParams(strict_orphans=False)
@@ -26,6 +29,34 @@ def test_a_job_stops_on_orphans_after_saving_them(spark, data_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/orphans").count() > 0
 
 
+def test_beds_from_saved_cases_equal_a_full_run(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.001"
+    queries.plan_cases(spark, root, out_dir=str(tmp_path))
+    started, full = queries.plan_beds(spark, root, cases_dir=str(tmp_path)), queries.plan_beds(spark, root)
+    assert full.count() > 0 and started.exceptAll(full).count() == full.exceptAll(started).count() == 0
+
+
+def test_exam_metrics_read_the_exams_once(spark, data_dir):
+    s = Scenario(spark, f"{data_dir}/sf0.001", materialize=False)
+    assert s.select_metrics.toPandas().shape[0] > 0
+    plan = s.select_metrics._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("exam_year#") > 0 and sum("Relation" in line and "exam_id" in line for line in plan.splitlines()) == 1
+
+
+def test_a_visit_batch_that_stops_midway_can_be_replayed(spark, tmp_path):
+    # Made-up visits: one has two versions, one lacks its patient.
+    rows = [(1, "a", "2020-01-01", "2020-01-02"), (1, "b", "2020-01-01", "2020-01-03"), (2, None, "2020-01-01", "2020-01-02")]
+    made = spark.createDataFrame(rows, "visit_id long, patient_id string, visit_date string, recorded_at string")
+    known = {f.name: F.col(f.name) for f in made.schema}
+    batch = made.select(*(known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema_of("visits")))
+    target, quarantine = f"{tmp_path}/target", f"{tmp_path}/quarantine"
+    # The first attempt ends after part of its target rows.
+    append_batch(batch.where("patient_id = 'a'"), target, quarantine)
+    for _ in range(2):
+        append_batch(batch, target, quarantine)
+        assert [(r.visit_id, r.patient_id) for r in read_target(spark, target).collect()] == [(1, "b")]
+
+
 def test_nonmedical_rooms_cover_attended_professions(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     rooms = queries.plan_nonmedical_rooms(spark, root, DRAFT)

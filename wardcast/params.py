@@ -100,6 +100,10 @@ class PlanningParams:
     room_hours_weekday: float = 12.0
     operations_reference_year: int = 2024
     theatre_coverage: float = 0.75
+    # Operations per patient that experts state, and tracers that take another's metrics.
+    expert_operations: tuple[tuple[str, float], ...] = (("A13", 4.0),)
+    metric_donors: tuple[tuple[str, str], ...] = (("M122", "N28"),)
+    backtest_years: tuple[int, ...] = tuple(range(2017, 2025))
 
     # Outpatient rooms.
     default_visits_per_patient: float = 1.0

@@ -62,19 +62,18 @@ def clean_nonmedical_visits(visits: DataFrame) -> DataFrame:
 
 def visit_distribution(clean_visits: DataFrame) -> DataFrame:
     """Describe visits per patient per specialty, pooled over all years."""
-    v = clean_visits.where(F.col("specialty").isNotNull())
-    per = v.where(F.col("patient_id").isNotNull()).groupBy("specialty", "patient_id").agg(
-        F.count(F.lit(1)).alias("visits")
+    per = clean_visits.where(F.col("specialty").isNotNull()).groupBy("specialty", "patient_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("year").alias("first"), F.max("year").alias("last")
     )
-    stats = per.groupBy("specialty").agg(*describe("visits", "n_patients", integral=True))
-    totals = v.groupBy("specialty").agg(F.count(F.lit(1)).alias("total_visits"))
-    span = v.agg(F.struct(F.min("year").alias("first_year"), F.max("year").alias("last_year"))).scalar()
-    out = (totals.join(stats, "specialty", "left")
-           .withColumn("first_year", span.getField("first_year"))
-           .withColumn("last_year", span.getField("last_year")))
-    return out.select(
-        "specialty", F.coalesce("n_patients", F.lit(0)).cast("bigint").alias("n_patients"), "mean", "std", "min",
-        "p25", "p50", "p75", "max", "total_visits", "first_year", "last_year",
+    # Visits without a patient count in the totals only.
+    stats = per.withColumn("visits", F.when(F.col("patient_id").isNotNull(), F.col("n"))).groupBy("specialty").agg(
+        *describe("visits", "n_patients", integral=True), F.sum("n").alias("total_visits"),
+        F.min("first").alias("first"), F.max("last").alias("last"),
+    )
+    specialties = Window.partitionBy(F.lit(0))  # one row each by now
+    return stats.select(
+        "specialty", "n_patients", "mean", "std", "min", "p25", "p50", "p75", "max", "total_visits",
+        F.min("first").over(specialties).alias("first_year"), F.max("last").over(specialties).alias("last_year"),
     )
 
 

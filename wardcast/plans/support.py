@@ -150,12 +150,23 @@ def exams_per_patient(clean: DataFrame) -> DataFrame:
     return stats.select("feed", "item", "setting", "year", F.col("n_users").cast("bigint"), "mean", "std", "p75", "max")
 
 
-def select_metrics(uptake: DataFrame, per_patient: DataFrame, statistic: str = "p75") -> DataFrame:
+def exam_history(clean: DataFrame, base_pairs: DataFrame, base_sizes: DataFrame) -> DataFrame:
+    """Uptake beside exams per user, by feed, item, setting and year, from one pass over the exams.
+
+    ``uptake`` is null where the setting had no patients that year.
+    """
+    keys = ["feed", "item", "setting", "year"]
+    known = base_pairs.withColumn("known", F.lit(1))
+    users = exams_per_user(clean).join(known, ["setting", "year", "patient_id"], "left")
+    stats = users.groupBy(*keys).agg(F.count("known").alias("users"), *describe("exams", "n_users", quantiles=(0.75,), with_min=False))
+    uptake = F.try_divide(F.col("users").cast("double"), F.col("patients").cast("double")).alias("uptake")
+    return stats.join(base_sizes, ["setting", "year"], "left").select(*keys, "users", uptake, "n_users", "mean", "std", "p75", "max")
+
+
+def select_metrics(history: DataFrame, statistic: str = "p75") -> DataFrame:
     """Highest yearly uptake and, separately, highest yearly statistic per item and setting."""
-    keys = ["feed", "item", "setting"]
-    u = uptake.groupBy(*keys).agg(F.max("uptake").alias("uptake"))
-    e = per_patient.groupBy(*keys).agg(F.max(statistic).cast("double").alias("per_user"))
-    return u.join(e, keys, "full").select(*keys, "uptake", "per_user")
+    return history.groupBy("feed", "item", "setting").agg(
+        F.max("uptake").alias("uptake"), F.max(statistic).cast("double").alias("per_user"))
 
 
 def override_metrics(selected: DataFrame, overrides: DataFrame) -> DataFrame:

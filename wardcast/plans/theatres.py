@@ -89,6 +89,23 @@ def plan_theatres(pathways: DataFrame, per_patient: DataFrame, durations: DataFr
     return rows.unionByName(total)
 
 
+def theatre_audit(demand: DataFrame, funnel: DataFrame, rates: DataFrame, hours: DataFrame, p: PlanningParams) -> DataFrame:
+    """Target-year audit: each tracer's case funnel beside every factor behind its theatres.
+
+    Two rows follow: the sum of the theatres, and that sum with room for demand outside the tracers.
+    """
+    factors = demand.where((F.col("year") == p.target_year) & (F.col("tracer_code") != "Total")).withColumnRenamed("p75_hours", "hours_per_operation")
+    shares = rates.select("tracer_code", strip_ws("surgical_specialty").alias("surgical_specialty"), "surgical_share")
+    available = hours.select("year", F.col("theatre_hours").cast("double").alias("working_hours"))
+    rows = factors.join(funnel, "tracer_code", "left").join(shares, "tracer_code", "left").join(available, "year", "left").select(
+        *funnel.columns, "surgical_specialty", "surgical_share", "cases", "ops_per_patient", "operations", "hours_per_operation", "hours",
+        "working_hours", "theatres")
+    total = F.sum("theatres")
+    sums = rows.agg(F.array(F.struct(F.lit("Subtotal").alias("tracer_code"), total.alias("theatres")),
+                            F.struct(F.lit("Total").alias("tracer_code"), (total / p.theatre_coverage).alias("theatres"))).alias("sums"))
+    return rows.unionByName(sums.select(F.inline("sums")), allowMissingColumns=True)
+
+
 def procedure_rooms(pathways: DataFrame, rates: DataFrame, hours: DataFrame, p: PlanningParams,
                     pathway: str, share_col: str, hours_col: str) -> DataFrame:
     """Rooms for a pathway with assumed hours per case (cath lab, day surgery)."""
@@ -107,6 +124,35 @@ def procedure_rooms(pathways: DataFrame, rates: DataFrame, hours: DataFrame, p:
     return rows.unionByName(total)
 
 
+def procedure_room_audit(cath_labs: DataFrame, day_surgery: DataFrame, funnel: DataFrame, rates: DataFrame, hours: DataFrame,
+                         p: PlanningParams) -> DataFrame:
+    """Target-year audit of cath labs and day-surgery theatres: each tracer's case funnel beside every factor."""
+    available = hours.select("year", F.col("theatre_hours").cast("double").alias("working_hours"))
+
+    def audit(rooms: DataFrame, service: str, prefix: str) -> DataFrame:
+        factors = rates.select("tracer_code", F.col(f"{prefix}_share").alias("share"), F.col(f"{prefix}_hours").alias("hours_per_case"))
+        rows = rooms.where((F.col("year") == p.target_year) & (F.col("tracer_code") != "Total"))
+        return rows.join(funnel, "tracer_code", "left").join(factors, "tracer_code", "left").join(available, "year", "left").select(
+            F.lit(service).alias("service"), *funnel.columns, "share", "cases", "hours_per_case", "hours", "working_hours", "rooms")
+
+    return audit(cath_labs, "cath_lab", "cathlab").unionByName(audit(day_surgery, "day_surgery", "day_surgery"))
+
+
+def link_operations_to_stays(surgeries: DataFrame, discharges: DataFrame) -> DataFrame:
+    """Each operation with the hospital stay that it fell in: same patient, from admission to discharge.
+
+    Of several stays the latest admission counts, then the smallest id.  Operations
+    without a stay remain, with nulls.
+    """
+    operations = surgeries.select("surgery_id", "patient_id", iso_date("op_date").alias("op_date"), duration_hours("total_time").alias("hours")).distinct()
+    stays = discharges.select("patient_id", "discharge_id", "admit_date", "discharge_date", F.upper(strip_ws("dx")).alias("stay_dx")).distinct()
+    inside = (F.col("o.patient_id") == F.col("s.patient_id")) & F.col("op_date").between(F.col("admit_date"), F.col("discharge_date"))
+    fitting = operations.alias("o").join(stays.alias("s"), inside, "left")
+    best = F.max_by(F.struct("discharge_id", "admit_date", "discharge_date", "stay_dx"), F.struct("admit_date", -F.col("discharge_id")))
+    linked = fitting.groupBy("surgery_id").agg(F.max("op_date").alias("op_date"), F.max("hours").alias("hours"), F.count("discharge_id").alias("stays"), best.alias("stay"))
+    return linked.select("surgery_id", "op_date", "hours", "stays", "stay.*")
+
+
 def plan_cath_labs(pathways: DataFrame, rates: DataFrame, hours: DataFrame, p: PlanningParams) -> DataFrame:
     """Cath-lab rooms per tracer and planning year, with a total row."""
     return procedure_rooms(pathways, rates, hours, p, CATHLAB, "cathlab_share", "cathlab_hours")

@@ -10,28 +10,34 @@ returns a DataFrame; shared stages may be written and read back while it is buil
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.params import PlanningParams
-from wardcast.plans import beds, calendar, cases, emergency, outpatient, population, sizing, support, theatres
-from wardcast.scenario import Scenario
+from wardcast.plans import beds, calendar, cases, emergency, outpatient, population, sizing, support, theatres, tracer_history
+from wardcast.scenario import CASE_STAGES, Scenario
 from wardcast.session import run_folder
-from wardcast.sources.sinks import write_bundle
+from wardcast.sources.sinks import read_bundle, write_bundle
 
 log = logging.getLogger(__name__)
 
 
-def _s(spark: SparkSession, root: str, params: PlanningParams | None = None) -> Scenario:
-    return Scenario(spark, root, params)
+def _s(spark: SparkSession, root: str, params: PlanningParams | None = None, cases_dir: str | None = None) -> Scenario:
+    s = Scenario(spark, root, params)
+    return s.start_from(read_bundle(spark, cases_dir, CASE_STAGES)) if cases_dir else s
 
 
 def _out(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return out_dir or run_folder(spark, job)
 
 
+def _save_stages(s: Scenario, names: Sequence[str], out: str, partition_by: Mapping[str, list[str]] | None = None) -> DataFrame:
+    """Save stages in dependency order, so that each is computed once; returns the last one as saved."""
+    return [s.save(name, f"{out.rstrip('/')}/{name}", (partition_by or {}).get(name)) for name in names][-1]
+
+
 # -- population ---------------------------------------------------------------
 def clean_census(spark, root, params=None) -> DataFrame:
     s = _s(spark, root, params)
@@ -78,16 +84,7 @@ def plan_population(spark, root, params=None, out_dir=None) -> DataFrame:
     """Whole population stage; fails on duplicate stratum names."""
     s = _s(spark, root, params)
     population.check_distinct_strata(s.strata)
-    written = write_bundle(
-        {
-            "census_by_cohort": s.census_by_cohort,
-            "insured_by_cohort": s.insured_by_cohort,
-            "insured_share": s.insured_share,
-            "project_insured": s.project_insured,
-        },
-        _out(spark, out_dir, "plan_population"),
-    )
-    return spark.read.parquet(written["project_insured"])
+    return _save_stages(s, ("census_by_cohort", "insured_by_cohort", "insured_share", "project_insured"), _out(spark, out_dir, "plan_population"))
 
 
 # -- cases --------------------------------------------------------------------
@@ -132,18 +129,7 @@ def cases_by_specialty(spark, root, params=None) -> DataFrame:
 def plan_cases(spark, root, params=None, out_dir=None) -> DataFrame:
     """Whole case stage; pathway cases saved partitioned by pathway."""
     s = _s(spark, root, params)
-    written = write_bundle(
-        {
-            "expected_cases": s.expected_cases,
-            "catchment_cases": s.catchment_cases,
-            "supply_capped_cases": s.supply_capped_cases,
-            "case_funnel": s.case_funnel,
-            "pathway_cases": s.pathway_cases,
-        },
-        _out(spark, out_dir, "plan_cases"),
-        partition_by={"pathway_cases": ["pathway"]},
-    )
-    return spark.read.parquet(written["pathway_cases"]).select("tracer_code", "pathway", "year", "cases")
+    return _save_stages(s, CASE_STAGES, _out(spark, out_dir, "plan_cases"), {"pathway_cases": ["pathway"]})
 
 
 # -- beds ---------------------------------------------------------------------
@@ -187,20 +173,15 @@ def deduplicate_discharges(spark, root, params=None) -> DataFrame:
     return beds.deduplicate_discharges(_s(spark, root, params).table("discharges"))
 
 
-def plan_beds(spark, root, params=None, out_dir=None) -> DataFrame:
-    """Whole bed job: saves the period summary, demand, care-level mix and audit."""
-    s = _s(spark, root, params)
-    demand = s.stage(s.bed_demand)
-    written = write_bundle(
-        {
-            "discharge_period_summary": s.discharge_period_summary,
-            "bed_demand": demand,
-            "bed_mix": beds.bed_mix(demand, s.p),
-            "bed_audit": beds.bed_audit(demand, s.case_funnel, s.p),
-        },
-        _out(spark, out_dir, "plan_beds"),
-    )
-    return spark.read.parquet(written["bed_demand"])
+def plan_beds(spark, root, params=None, out_dir=None, cases_dir=None) -> DataFrame:
+    """Whole bed job: saves the period summary, demand, care-level mix and audit.
+
+    ``cases_dir``, here and in other jobs, is the ``out_dir`` of an earlier :func:`plan_cases` to start from.
+    """
+    s, out = _s(spark, root, params, cases_dir), _out(spark, out_dir, "plan_beds")
+    demand = _save_stages(s, ("discharge_period_summary", "bed_demand"), out)
+    write_bundle({"bed_mix": beds.bed_mix(demand, s.p), "bed_audit": beds.bed_audit(demand, s.case_funnel, s.p)}, out)
+    return demand
 
 
 def bed_audit(spark, root, params=None) -> DataFrame:
@@ -230,18 +211,43 @@ def duration_percentile(spark, root, params=None) -> DataFrame:
     return _s(spark, root, params).duration_percentile
 
 
-def plan_theatres(spark, root, params=None, out_dir=None) -> DataFrame:
-    """Inpatient theatres; saves operations per patient, durations and the demand."""
+def plan_theatres(spark, root, params=None, out_dir=None, cases_dir=None) -> DataFrame:
+    """Inpatient theatres; saves operations per patient, durations, the demand and its audit."""
+    s, out = _s(spark, root, params, cases_dir), _out(spark, out_dir, "plan_theatres")
+    demand = _save_stages(s, ("operations_per_patient", "duration_percentile", "plan_theatres"), out)
+    write_bundle({"theatre_audit": theatres.theatre_audit(demand, s.case_funnel, s.rates, s.working_hours, s.p)}, out)
+    return demand
+
+
+def theatre_audit(spark, root, params=None) -> DataFrame:
+    """Target-year audit per tracer: the case funnel beside every factor behind its theatres."""
     s = _s(spark, root, params)
-    written = write_bundle(
-        {
-            "operations_per_patient": s.operations_per_patient,
-            "duration_percentile": s.duration_percentile,
-            "theatre_demand": s.plan_theatres,
-        },
-        _out(spark, out_dir, "plan_theatres"),
-    )
-    return spark.read.parquet(written["theatre_demand"])
+    return theatres.theatre_audit(s.plan_theatres, s.case_funnel, s.rates, s.working_hours, s.p)
+
+
+def procedure_room_audit(spark, root, params=None) -> DataFrame:
+    """Target-year audit of cath labs and day-surgery theatres."""
+    s = _s(spark, root, params)
+    rooms = [plan(s.pathway_cases, s.rates, s.working_hours, s.p) for plan in (theatres.plan_cath_labs, theatres.plan_day_surgery)]
+    return theatres.procedure_room_audit(*rooms, s.case_funnel, s.rates, s.working_hours, s.p)
+
+
+def link_operations_to_stays(spark, root, params=None) -> DataFrame:
+    """Theatre log joined to the discharge registry, so that theatre time carries the stay's diagnosis."""
+    s = _s(spark, root, params)
+    return theatres.link_operations_to_stays(s.table("surgeries"), s.table("discharges"))
+
+
+def tracer_metrics(spark, root, params=None) -> DataFrame:
+    """Bed and theatre metrics per tracer, expert and borrowed values filled in."""
+    s = _s(spark, root, params)
+    return tracer_history.tracer_metrics(s.rates, s.discharge_period_summary, s.operations_per_patient, s.duration_percentile, s.p)
+
+
+def backtest_cases(spark, root, params=None) -> DataFrame:
+    """Projected inpatient cases beside real ones, to judge rates and shares before planning with them."""
+    s = _s(spark, root, params)
+    return tracer_history.backtest_cases(s.pathway_cases, beds.discharge_metrics(s.tracer_discharges), s.p)
 
 
 def plan_cath_labs(spark, root, params=None) -> DataFrame:
@@ -359,17 +365,17 @@ def specialty_demand(spark, root, params=None, out_dir=None) -> DataFrame:
     return spark.read.parquet(written["by_modality"])
 
 
-def plan_medical_rooms(spark, root, params=None, out_dir=None) -> DataFrame:
+def plan_medical_rooms(spark, root, params=None, out_dir=None, cases_dir=None) -> DataFrame:
     """Medical rooms by specialty and planning year; saves demand, history and rooms."""
-    s = _s(spark, root, params)
+    s = _s(spark, root, params, cases_dir)
     written = _save_demand(s, _out(spark, out_dir, "plan_medical_rooms"), {
         "visit_distribution": lambda: s.visit_distribution, "working_hours": lambda: s.working_hours, "rooms": lambda: s.planned_rooms("medical")})
     return spark.read.parquet(written["rooms"])
 
 
-def plan_nonmedical_rooms(spark, root, params=None, out_dir=None) -> DataFrame:
+def plan_nonmedical_rooms(spark, root, params=None, out_dir=None, cases_dir=None) -> DataFrame:
     """Non-medical rooms by profession (patient groups 1-3) and planning year; saves demand, history and rooms."""
-    s = _s(spark, root, params)
+    s = _s(spark, root, params, cases_dir)
     written = _save_demand(s, _out(spark, out_dir, "plan_nonmedical_rooms"), {
         "visit_distribution": lambda: s.nonmedical_distribution, "working_hours": lambda: s.working_hours, "rooms": lambda: s.planned_rooms("nonmedical")})
     return spark.read.parquet(written["rooms"])
@@ -421,17 +427,9 @@ def triage_allocation(spark, root, params=None) -> DataFrame:
 def plan_emergency(spark, root, params=None, out_dir=None) -> DataFrame:
     """Visits per cohort, category and year; saves history, peak, demand and allocation."""
     s = _s(spark, root, params)
-    result = emergency.plan_emergency(s.emergency_demand, s.triage_shares, s.peak_year)
-    written = write_bundle(
-        {
-            "triage_history": s.triage_history,
-            "peak_year": s.peak_year,
-            "emergency_demand": s.emergency_demand,
-            "triage_allocation": s.triage_allocation,
-            "emergency_visits_by_category": result,
-        },
-        _out(spark, out_dir, "plan_emergency"),
-    )
+    out = _out(spark, out_dir, "plan_emergency")
+    _save_stages(s, ("triage_history", "peak_year", "emergency_demand", "triage_allocation"), out)
+    written = write_bundle({"emergency_visits_by_category": emergency.plan_emergency(s.emergency_demand, s.triage_shares, s.peak_year)}, out)
     return spark.read.parquet(written["emergency_visits_by_category"])
 
 
@@ -502,19 +500,19 @@ def patient_year_totals(spark, root, params=None) -> DataFrame:
 def plan_exam_unit(spark, root, params=None, feed: str = "transfusion", out_dir=None) -> DataFrame:
     """One support unit's projected exams with setting totals; saves its metrics."""
     s = _s(spark, root, params)
-    out = _out(spark, out_dir, f"plan_exam_unit_{feed}")
-    by_feed = F.col("feed") == feed
-    result = support.plan_exam_unit(s.project_exams, s.setting_patients, feed)
+    s.keep_feed(feed)
+    keys = ("feed", "item", "setting", "year")
+    projected = s.project_exams.groupBy("feed", "year").agg(F.sum("exams").alias("projected"))
     written = write_bundle(
         {
-            "exam_uptake": s.exam_uptake.where(by_feed),
-            "exams_per_patient": s.exams_per_patient.where(by_feed),
-            "override_metrics": s.override_metrics.where(by_feed),
-            "current_production": s.current_production.where(by_feed),
-            "growth_factor": s.growth_factor.where(by_feed),
-            "projected_exams": result,
+            "exam_uptake": s.exam_history.where("uptake is not null").select(*keys, "users", "uptake"),
+            "exams_per_patient": s.exam_history.select(*keys, "n_users", "mean", "std", "p75", "max"),
+            "override_metrics": s.override_metrics,
+            "current_production": s.current_production,
+            "growth_factor": support.growth_factor(projected, s.current_production, s.p),
+            "projected_exams": support.plan_exam_unit(s.project_exams, s.setting_patients, feed),
         },
-        out,
+        _out(spark, out_dir, f"plan_exam_unit_{feed}"),
     )
     return spark.read.parquet(written["projected_exams"])
 

@@ -11,12 +11,15 @@ do not recompute them.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardcast.params import PlanningParams
 from wardcast.session import keep_table
+from wardcast.sources.sinks import write_table
 from wardcast.sources.tables import read_table
 
 
@@ -24,8 +27,10 @@ from wardcast.sources.tables import read_table
 # and bounded by the planning assumptions, not by the patient history.
 STAGED = frozenset({
     "project_insured", "insured_by_cohort", "expected_cases", "pathway_cases", "tracer_groups",
-    "specialty_patients", "stratum_pathway_cases", "rooms_by_modality", "override_metrics", "setting_patients", "projected_volumes",
+    "specialty_patients", "stratum_pathway_cases", "rooms_by_modality", "exam_history", "override_metrics", "setting_patients", "projected_volumes",
 })
+# What the case job saves; later jobs can start from it.
+CASE_STAGES = ("expected_cases", "catchment_cases", "supply_capped_cases", "case_funnel", "pathway_cases")
 
 
 class Scenario:
@@ -38,6 +43,11 @@ class Scenario:
         self.materialize = materialize
         self._tables: dict[str, DataFrame] = {}
 
+    def start_from(self, stages: Mapping[str, DataFrame]) -> Scenario:
+        """Use these stage results, by name, instead of computing them."""
+        self.__dict__.update(stages)
+        return self
+
     # -- sources -------------------------------------------------------------
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
@@ -53,7 +63,7 @@ class Scenario:
         """
         return keep_table(df, name) if self.materialize and name in STAGED else df
 
-    def save(self, name: str, path: str) -> DataFrame:
+    def save(self, name: str, path: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write stage ``name`` to ``path`` and use the written table from then on.
 
         Jobs that save several outputs built on the same stages call this in
@@ -61,8 +71,8 @@ class Scenario:
         read it back instead of recomputing its lineage.
         """
         df = getattr(self, name)
-        df.write.mode("overwrite").parquet(path)
-        saved = self.spark.read.schema(df.schema).parquet(path)
+        write_table(df, path, partition_by=partition_by)
+        saved = self.spark.read.schema(df.schema).parquet(path).select(df.columns)
         self.__dict__[name] = saved
         return saved
 
@@ -338,6 +348,14 @@ class Scenario:
 
         return support.setting_base_patients(self.setting_rows)
 
+    @cached_property
+    def exam_history(self) -> DataFrame:
+        from wardcast.plans import support
+
+        return self.stage(support.exam_history(
+            self.clean_exams, support.setting_base_pairs(self.setting_rows), self.setting_base_patients
+        ), "exam_history")
+
     @cached_property
     def exam_uptake(self) -> DataFrame:
         from wardcast.plans import support
@@ -362,7 +380,7 @@ class Scenario:
     def select_metrics(self) -> DataFrame:
         from wardcast.plans import support
 
-        return support.select_metrics(self.exam_uptake, self.exams_per_patient, self.p.exam_statistic)
+        return support.select_metrics(self.exam_history, self.p.exam_statistic)
 
     @cached_property
     def override_metrics(self) -> DataFrame:
@@ -404,6 +422,10 @@ class Scenario:
         return support.pharmacy_demand(self.bed_demand, self.intensity_ratio, self.consultation_rooms,
                                        self.triage_allocation, self.p)
 
+    def keep_feed(self, feed: str) -> None:
+        """Leave all exams of other support services out of this run."""
+        self.clean_exams = self.clean_exams.where(F.col("feed") == feed)
+
     @cached_property
     def projected_volumes(self) -> DataFrame:
         from wardcast.plans import support

@@ -1,75 +1,50 @@
 """Merge the outpatient visit feed into a current visits table, one row per visit.
 
 Each micro-batch is split into quarantined rows (no patient or no visit
-date) and good rows.  Good rows are reduced to the latest ``recorded_at`` per
-visit id and merged into the target, which is partitioned by a hash bucket of
-the visit id: only the buckets a batch touches are read, merged and rewritten
-(dynamic partition overwrite).  The merge keeps the latest version of each id,
-so replaying a batch or restarting after a stop leaves the same target.
+date) and good rows, and both are appended.  The target keeps every version of a
+visit that arrived, and reading it gives the latest by ``recorded_at``.  So a
+batch writes no more than it brought, nothing that is there is ever rewritten,
+and replaying a batch after a stop, even one between or during its writes, leaves
+the same visits.  A replayed batch may repeat its rows in quarantine.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from wardcast.session import read_parquet_if_exists
 from wardcast.sources.tables import column_names, schema_of
 
 VISIT_COLUMNS = column_names("visits")
 
 
-def _bucket(n: int):
-    return F.pmod(F.xxhash64("visit_id"), F.lit(n)).cast("int")
-
-
 def _latest(df: DataFrame) -> DataFrame:
     w = Window.partitionBy("visit_id").orderBy(F.col("recorded_at").desc_nulls_last())
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, target_dir: str, quarantine_dir: str,
-                staging_dir: str, buckets: int) -> None:
-    """Upsert one batch of visits; quarantine rows without patient or date."""
-    bad = F.col("patient_id").isNull() | F.col("visit_date").isNull()
-    batch = batch.select(*VISIT_COLUMNS)
-    (batch.where(bad).withColumn("reason", F.when(F.col("patient_id").isNull(), "null patient_id")
-                                 .otherwise("null visit_date"))
-     .write.mode("overwrite").parquet(f"{quarantine_dir.rstrip('/')}/epoch={epoch_id}"))
-    good = _latest(batch.where(~bad)).withColumn("bucket", _bucket(buckets))
-    current = read_parquet_if_exists(spark, target_dir, schema_of("visits").add("bucket", T.IntegerType()))
-    if current is not None:
-        # At most ``buckets`` distinct values, so the list of touched buckets is tiny.
-        touched = good.select("bucket").distinct()
-        current = current.join(F.broadcast(touched), "bucket", "left_semi")
-        merged = _latest(current.unionByName(good))
-    else:
-        merged = good
-    staged = f"{staging_dir.rstrip('/')}/epoch={epoch_id}"
-    merged.write.mode("overwrite").parquet(staged)
-    merged = spark.read.schema(merged.schema).parquet(staged)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(target_dir))
+def append_batch(batch: DataFrame, target_dir: str, quarantine_dir: str) -> None:
+    """Add one batch of visits to the target; rows without patient or date go to quarantine."""
+    reason = F.when(F.col("patient_id").isNull(), "null patient_id").when(F.col("visit_date").isNull(), "null visit_date")
+    checked = batch.select(*VISIT_COLUMNS, reason.alias("reason"))
+    checked.where("reason is not null").write.mode("append").parquet(quarantine_dir)
+    checked.where("reason is null").drop("reason").write.mode("append").parquet(target_dir)
 
 
 def run_visit_load(spark: SparkSession, feed_dir: str, target_dir: str, quarantine_dir: str, checkpoint_dir: str,
-                   buckets: int = 16, files_per_batch: int | None = None,
+                   files_per_batch: int | None = None,
                    timeout_s: float | None = None) -> DataFrame:
     """Process everything now in the feed and return the current target table.
 
     ``files_per_batch`` caps the files one micro-batch takes (no cap by
-    default); the merge keeps the latest row per visit whatever the batching.
+    default); the result is the same whatever the batching.
     """
     reader = spark.readStream.schema(schema_of("visits"))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     feed = reader.parquet(feed_dir)
     query = (
-        feed.writeStream.foreachBatch(
-            lambda b, e: merge_batch(spark, b, e, target_dir, quarantine_dir,
-                                     f"{checkpoint_dir.rstrip('/')}/merge", buckets)
-        )
+        feed.writeStream.foreachBatch(lambda batch, _: append_batch(batch, target_dir, quarantine_dir))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -81,4 +56,5 @@ def run_visit_load(spark: SparkSession, feed_dir: str, target_dir: str, quaranti
 
 
 def read_target(spark: SparkSession, target_dir: str) -> DataFrame:
-    return spark.read.schema(schema_of("visits").add("bucket", T.IntegerType())).parquet(target_dir).select(*VISIT_COLUMNS)
+    """The latest version of each visit."""
+    return _latest(spark.read.schema(schema_of("visits")).parquet(target_dir))
