@@ -81,13 +81,13 @@ def _matrix(column: pa.Array) -> np.ndarray:
 def fit(labelled: DataFrame, n_features: int = 256, width: float = 3.0, penalty: float = 1e-2, bins: int = 512, seed: int = 7) -> QualityModel:
     """Learn from ``statistics`` and ``label`` (0 or 1) of every given row.
 
-    Each task sums its part of the normal equations, and the driver adds up
-    ``SUM_TASKS`` such matrices, whatever the number of rows.  Calibration pools
+    Each task sums its part of the normal equations, ``SUM_TASKS`` more tasks add
+    these up, and the driver adds their matrices, whatever the number of rows.  Calibration pools
     label shares over ``bins`` ranges of the ridge score.  Null labels are left
     out; without any label every text scores 1.
     """
     k, rng = len(STATISTICS), np.random.default_rng(seed)
-    known = labelled.where("label is not null").select("statistics", F.col("label").cast("double").alias("label")).repartition(SUM_TASKS)
+    known = labelled.where("label is not null").select("statistics", F.col("label").cast("double").alias("label"))
     row = known.agg(F.count("*"), *(f(F.get("statistics", F.lit(i))) for f in (F.avg, F.stddev_pop) for i in range(k))).first()
     empty = QualityModel(*(np.zeros(0) for _ in range(7)))
     if not row[0]:
@@ -101,7 +101,15 @@ def fit(labelled: DataFrame, n_features: int = 256, width: float = 3.0, penalty:
             total += x.T @ np.hstack([x, batch.column("label").to_numpy(zero_copy_only=False)[:, None]])
         yield pa.RecordBatch.from_pydict({"sums": [total.tobytes()]})
 
-    total = sum(np.frombuffer(r.sums).reshape(n_features + 1, -1) for r in known.mapInArrow(sums, "sums binary").toLocalIterator())
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((n_features + 1) * (n_features + 2))
+        for batch in batches:
+            for part in batch.column("sums"):
+                total += np.frombuffer(part.as_py())
+        yield pa.RecordBatch.from_pydict({"sums": [total.tobytes()]})
+
+    added = known.mapInArrow(sums, "sums binary").repartition(SUM_TASKS).mapInArrow(add, "sums binary")
+    total = sum(np.frombuffer(r.sums).reshape(n_features + 1, -1) for r in added.toLocalIterator())
     ridge = penalty * row[0] / n_features * np.eye(n_features + 1)
     ridge[-1, -1] = 0
     model = model._replace(weights=np.linalg.solve(total[:, :-1] + ridge, total[:, -1]))
