@@ -7,7 +7,7 @@ import math
 import duckdb
 
 TABLES = [
-    "census", "insured_rolls", "tracers", "portfolio", "metric_overrides", "holidays", "hours_per_visit",
+    "census", "census_previous_edition", "insured_rolls", "tracers", "portfolio", "metric_overrides", "holidays", "hours_per_visit",
     "discharges", "surgeries", "visits", "exams", "emergency_visits",
 ]
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wardcast import queries
 from wardcast.params import PlanningParams
+from wardcast.plans import capacity
 from wardcast.plans.outpatient import OrphanDiagnosesError, require_no_orphans
 from wardcast.plans.population import DuplicateStratumError, check_distinct_strata
 from wardcast.scenario import Scenario
@@ -97,3 +98,29 @@ def test_duplicate_stratum_names_are_an_error(spark):
                                    "commune_code int, stratum string, level string")
     with pytest.raises(DuplicateStratumError):
         check_distinct_strata(strata)
+
+
+def test_capacity_plan_sums_its_resources_and_restarts_from_saved_cases(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.001"
+    plan = {(r.resource, r.year): r.amount for r in queries.capacity_plan(spark, root, out_dir=f"{tmp_path}/first").collect()}
+    again = {(r.resource, r.year): r.amount for r in queries.capacity_plan(spark, root, out_dir=f"{tmp_path}/again", cases_dir=f"{tmp_path}/first/cases").collect()}
+    assert len(plan) == 21 and again == pytest.approx(plan)
+    labs = {("cath_labs", r.year): r.rooms for r in queries.plan_cath_labs(spark, root).where("tracer_code = 'Total'").collect()}
+    visits = {("emergency_visits", r.year): r.n for r in queries.emergency_demand(spark, root).groupBy("year").agg(F.sum("visits").alias("n")).collect()}
+    for expected in (labs, visits):
+        assert expected and {k: plan[k] for k in expected} == pytest.approx(expected)
+    assert spark.read.parquet(f"{tmp_path}/first/orphans").count() > 0
+
+
+def test_capacity_leaves_out_tracers_without_metrics(spark):
+    p = PlanningParams(planning_years=(2030,))
+    cases = spark.createDataFrame([("A", "hospitalizados", 2030, 365.25), ("B", "hospitalizados", 2030, 10.0), ("A", "quirurgicos", 2030, 30.0)],
+                                  "tracer_code string, pathway string, year int, cases double")
+    metrics = spark.createDataFrame([("A", 2.0, 4.0, 2.0, 5.0), ("B", 1.0, None, None, None)],
+                                    "tracer_code string, per_patient double, mean_stay double, ops_per_patient double, hours_per_operation double")
+    hours = spark.createDataFrame([(2030, 100.0)], "year int, theatre_hours double")
+    amounts = {"beds": capacity.beds_from_metrics(cases, metrics, p).select("year", F.col("beds").alias("amount")),
+               "theatres": capacity.theatres_from_metrics(cases, metrics, hours, p).select("year", F.col("theatres").alias("amount")),
+               "empty": spark.createDataFrame([], "year int, amount double")}
+    got = {r.resource: r.amount for r in capacity.capacity_plan(amounts, p).collect()}
+    assert got == pytest.approx({"beds": 10.0, "theatres": 4.0, "empty": 0.0})

@@ -10,6 +10,8 @@ both -> placed in every stratum (country, region, district, commune) they belong
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -120,6 +122,7 @@ def census_by_cohort(census: DataFrame, strata: DataFrame, p: PlanningParams) ->
     Rows are first reduced to one row per commune and year holding all cohort
     sums (one conditional sum per cohort in a single aggregate), and only then
     joined to the strata bridge; the cohort columns are unpivoted at the end.
+    Communes without a stratum, such as the national total row, don't count.
     """
     stack = ", ".join(f"{y}, pop_{y}" for y in p.years)
     sums = ", ".join(f"sum(CASE WHEN {c.census} THEN persons END) AS `{c.name}`" for c in p.cohorts)
@@ -133,7 +136,7 @@ def census_by_cohort(census: DataFrame, strata: DataFrame, p: PlanningParams) ->
                 SELECT commune_code, year, {sums}
                 FROM (
                     SELECT commune_code, age, sex, stack({len(p.years)}, {stack}) AS (year, persons)
-                    FROM {{census}} WHERE commune_code <> 0
+                    FROM {{census}}
                 ) long_rows
                 GROUP BY commune_code, year
             ) per_commune
@@ -260,6 +263,46 @@ def project_insured(census_cohort: DataFrame, shares: DataFrame) -> DataFrame:
     )
 
 
+def _places(census: DataFrame) -> DataFrame:
+    """An edition of the census whose communes are known by region and name alone."""
+    key = F.upper(strip_ws("commune_name"))
+    return census.withColumn("commune_key", key).withColumn("commune_code", F.concat_ws("/", "region_name", key))
+
+
+def compare_census_editions(previous: DataFrame, census_cohort: DataFrame, insured_cohort: DataFrame, communes: DataFrame,
+                            strata: DataFrame, p: PlanningParams) -> DataFrame:
+    """Projected insured persons on the previous and the current census edition, and the relative change.
+
+    Covers the years of both editions.  The previous one has no commune codes: its
+    rows count in the country, in the region they name, and in the district and
+    commune strata of the current commune of the same name (``communes``).  One
+    share, insured persons over those of the previous edition, serves both.
+    """
+    years = [y for y in p.years if f"pop_{y}" in previous.columns]
+    places = _places(previous)
+    named = places.select("commune_code", "commune_key", "region_name").distinct()
+    wide = named.select("commune_code", F.explode(F.array(F.lit(p.country_stratum), "region_name")).alias("stratum"))
+    local = strata.where(F.col("level").isin("district", "commune")).join(communes.select(F.col("commune_code"), "commune_key"), "commune_code")
+    near = named.select("commune_code", "commune_key").join(local.select("commune_key", "stratum"), "commune_key").select("commune_code", "stratum")
+    bridge = wide.unionByName(near).where("stratum is not null").distinct()
+    key = ["cohort", "stratum", "year"]
+    counted = census_by_cohort(places, bridge, replace(p, first_year=years[0], last_year=years[-1])).withColumnRenamed("persons", "counted")
+    both = census_cohort.where(F.col("year").between(years[0], years[-1])).join(counted, key, "left").select(
+        *key, F.coalesce("counted", F.lit(0).cast("bigint")).alias("previous_persons"), F.col("persons").alias("current_persons"))
+    shares = insured_share(both.select(*key, F.col("previous_persons").alias("persons")), insured_cohort, p)
+    rows = both.join(shares.select("cohort", "stratum", F.col("pooled_share").alias("share")), ["cohort", "stratum"], "left")
+    insured = rows.withColumn("previous_insured", F.col("previous_persons") * F.col("share")).withColumn("current_insured", F.col("current_persons") * F.col("share"))
+    return insured.select(*key, "previous_persons", "current_persons", "share", "previous_insured", "current_insured",
+                          (F.try_divide("current_insured", "previous_insured") - 1).alias("change"))
+
+
+def communes_of_one_edition(previous: DataFrame, communes: DataFrame) -> DataFrame:
+    """Communes, by upper-case name, that only the ``previous`` or only the ``current`` census edition has."""
+    old = _places(previous).select("commune_key").distinct().withColumn("edition", F.lit("previous"))
+    new = communes.select("commune_key").distinct().withColumn("edition", F.lit("current"))
+    return old.join(new, "commune_key", "left_anti").unionByName(new.join(old, "commune_key", "left_anti"))
+
+
 def count_insured_attributes(rolls: DataFrame) -> DataFrame:
     """Row counts and beneficiary sums per attribute combination, as stored."""
     keys = ["month_stamp", "holder_type", "bracket", "sex", "age_band", "nationality", "region", "commune"]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.params import PlanningParams
-from wardcast.plans import beds, calendar, cases, emergency, outpatient, population, sizing, support, theatres, tracer_history
+from wardcast.plans import beds, calendar, capacity, cases, emergency, outpatient, population, sizing, support, theatres, tracer_history
 from wardcast.scenario import CASE_STAGES, Scenario
 from wardcast.session import run_folder
 from wardcast.sources.sinks import read_bundle, write_bundle
@@ -87,6 +87,14 @@ def plan_population(spark, root, params=None, out_dir=None) -> DataFrame:
     return _save_stages(s, ("census_by_cohort", "insured_by_cohort", "insured_share", "project_insured"), _out(spark, out_dir, "plan_population"))
 
 
+def compare_census_editions(spark, root, params=None, out_dir=None) -> DataFrame:
+    """Projected insured persons on both census editions; saves the communes that only one of them has."""
+    s = _s(spark, root, params)
+    previous, communes = s.table("census_previous_edition"), population.census_communes(s.table("census"))
+    write_bundle({"communes_of_one_edition": population.communes_of_one_edition(previous, communes)}, _out(spark, out_dir, "compare_census_editions"))
+    return population.compare_census_editions(previous, s.census_by_cohort, s.insured_by_cohort, communes, s.strata, s.p)
+
+
 # -- cases --------------------------------------------------------------------
 def annual_rates(spark, root, params=None) -> DataFrame:
     return _s(spark, root, params).rates.select("tracer_code", "kind", "value", "rate", "fixed_cases")
@@ -564,3 +572,38 @@ def ingest_insured_rolls(spark, root, params=None, out_dir=None) -> DataFrame:
     out = _out(spark, out_dir, "ingest_insured_rolls")
     return ingest_rolls(spark, [table_path(root, "insured_rolls")], f"{out}/rolls", f"{out}/quarantine",
                         f"{out}/staging")
+
+
+# -- whole hospital ---------------------------------------------------------------
+def capacity_plan(spark, root, params=None, out_dir=None, cases_dir=None) -> DataFrame:
+    """Beds, theatres, procedure rooms, consultation rooms and emergency visits in the planning years.
+
+    Saves the case tables once and starts every resource from them, then saves each
+    resource's detail.  Portfolio diagnoses without cases are saved as ``orphans``
+    and don't stop the plan.
+    """
+    s, out = _s(spark, root, params, cases_dir), _out(spark, out_dir, "capacity_plan")
+    if not cases_dir:
+        _save_stages(s, CASE_STAGES, f"{out}/cases", {"pathway_cases": ["pathway"]})
+    metrics = spark.read.parquet(write_bundle({"tracer_metrics": tracer_history.tracer_metrics(
+        s.rates, s.discharge_period_summary, s.operations_per_patient, s.duration_percentile, s.p)}, out)["tracer_metrics"])
+    written = write_bundle({
+        "beds": capacity.beds_from_metrics(s.pathway_cases, metrics, s.p),
+        "theatres": capacity.theatres_from_metrics(s.pathway_cases, metrics, s.working_hours, s.p),
+        "cath_labs": theatres.plan_cath_labs(s.pathway_cases, s.rates, s.working_hours, s.p),
+        "day_surgery_theatres": theatres.plan_day_surgery(s.pathway_cases, s.rates, s.working_hours, s.p),
+        "rooms": _rooms_with_length(s),
+        "emergency_visits": s.emergency_demand,
+        "orphans": s.outpatient_demand["orphans"],
+    }, out)
+    saved = {name: spark.read.parquet(path) for name, path in written.items()}
+    amount = lambda name, column, only="true": saved[name].where(only).select("year", F.col(column).alias("amount"))
+    return capacity.capacity_plan({
+        "beds": amount("beds", "beds"),
+        "theatres": amount("theatres", "theatres"),
+        "cath_labs": amount("cath_labs", "rooms", "tracer_code = 'Total'"),
+        "day_surgery_theatres": amount("day_surgery_theatres", "rooms", "tracer_code = 'Total'"),
+        "medical_rooms": amount("rooms", "rooms", "kind = 'medical'"),
+        "nonmedical_rooms": amount("rooms", "rooms", "kind = 'nonmedical'"),
+        "emergency_visits": amount("emergency_visits", "visits"),
+    }, s.p)

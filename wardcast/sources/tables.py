@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _POP_YEARS = range(2017, 2041)
+_PREVIOUS_POP_YEARS = range(2017, 2036)
 
 
 def _struct(spec: str) -> T.StructType:
@@ -24,6 +25,8 @@ def _struct(spec: str) -> T.StructType:
 SCHEMAS: dict[str, str] = {
     "census": "commune_code INT, region_name STRING, commune_name STRING, age INT, sex INT, "
     + ", ".join(f"pop_{y} BIGINT" for y in _POP_YEARS),
+    "census_previous_edition": "commune_name STRING, region_name STRING, age INT, sex INT, "
+    + ", ".join(f"pop_{y} BIGINT" for y in _PREVIOUS_POP_YEARS),
     "insured_rolls": "roll_line_id BIGINT, month_stamp INT, holder_type STRING, bracket STRING, sex STRING, "
     "age_band STRING, nationality STRING, region STRING, commune STRING, beneficiaries BIGINT",
     "tracers": "tracer STRING, contained_codes STRING, pathway_label STRING, statistic STRING, "
