@@ -181,3 +181,15 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
     got = {r.path: (r.license, r.source_path) for r in licenses.scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
     assert got == {"LICENSE": ("MIT", "LICENSE"), "a/b/COPYING": ("Apache-2.0", "a/b/COPYING"), "a/b/c/x.py": ("Apache-2.0", "a/b/COPYING"), "a/y.py": ("GPL-3.0", "a/y.py"),
                    "a/z.py": ("MIT", "LICENSE"), "a/bc/w.py": ("MIT", "LICENSE"), None: (None, None)}
+
+
+def test_standard_licence_texts_headers_and_tags_are_known(spark):
+    # Made-up owners and code around the real licence texts.
+    gpl = "/* Copyright 2001 Jo Doe\n *\n * This program is free software; you can redistribute it and/or\n * modify it under the terms of the GNU General Public License as\n * published by the Free Software Foundation; either version {} of the\n * License, or (at your option) any later version.\n */\nint main() {{}}\n"
+    full = {name: (licenses.TEXTS / f"{name}.txt").read_text() for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0")}
+    files = {f"{name}/LICENSE": (name, f"Copyright (c) 2001 Jo Doe\n\n{text}") for name, text in full.items()} | {
+        "x/a.c": ("GPL-2.0", gpl.format(2)), "x/b.c": ("GPL-3.0", gpl.format(3)), "x/c.py": ("MIT", "".join(f"# {x}\n" for x in full["MIT"].split("\n")) + "import os\n" * 50),
+        "x/d.c": ("GPL-2.0-only OR MIT", "// SPDX-License-Identifier: GPL-2.0-only OR MIT\ncode"), "x/e.md": ("MIT", "Some words\n\nMIT License\n"), "x/f": (None, "GNU GENERAL PUBLIC LICENSE"), "MIT/g.c": ("MIT", "code"),
+    }
+    got = {r.path: r.license for r in licenses.scan_licenses(spark.createDataFrame([(p, t) for p, (_, t) in files.items()], "path string, text string")).collect()}
+    assert got == {p: name for p, (name, _) in files.items()}
