@@ -45,8 +45,11 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Pack the texts into sequences of byte tokens, each text followed by an end token."""
-    return packing.pack(docs, F.coalesce(F.octet_length("text"), F.lit(0)) + 1)
+    """Pack the texts into sequences of byte tokens, each text followed by an end token.
+
+    Each piece comes with its bytes of the cleaned text; the end token has none.
+    """
+    return packing.pack(docs, F.coalesce(F.octet_length("text"), F.lit(0)) + 1, content=F.col("text"))
 
 
 STAGES = [

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from wardcast.llm import decontamination, languages, licenses, packing, quality_model, quality_rules, simhash, token_count, url_filter, warc
 from wardcast.llm.components import components
 
@@ -193,3 +194,16 @@ def test_standard_licence_texts_headers_and_tags_are_known(spark):
     }
     got = {r.path: r.license for r in licenses.scan_licenses(spark.createDataFrame([(p, t) for p, (_, t) in files.items()], "path string, text string")).collect()}
     assert got == {p: name for p, (name, _) in files.items()}
+
+
+def test_packed_pieces_hold_the_texts(spark, docs):
+    texts = [*TEXTS, *TEXTS[8:12]]
+    found = {}
+    for r in corpus_pipeline.pack_sequences(spark, docs, "").where("doc_id is not null").collect():
+        found.setdefault(r.doc_id, []).append((r.start, r.length, bytes(r.bytes)))
+    for i, text in enumerate(texts):
+        pieces = sorted(found[i])
+        assert b"".join(x for *_, x in pieces) == (text or "").encode()
+        assert [len(x) for *_, x in pieces] == [n for _, n, _ in pieces[:-1]] + [pieces[-1][1] - 1]
+    small = packing.pack(docs.coalesce(1), F.octet_length("text"), content=F.col("text"), group_bytes=1)
+    assert small.agg(F.sum(F.octet_length("bytes"))).first()[0] == sum(len((t or "").encode()) for t in [*texts, "no id"])

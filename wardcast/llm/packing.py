@@ -54,7 +54,8 @@ def best_fit(lengths: np.ndarray, costs: Mapping[int, float]) -> tuple[np.ndarra
     return bins, np.array([sizes[bisect_left(sizes, u)] for u in used], np.int64)
 
 
-def pack(docs: DataFrame, length: Column, costs: Mapping[int, float] = SEQUENCE_COSTS, group_rows: int = 1 << 18) -> DataFrame:
+def pack(docs: DataFrame, length: Column, costs: Mapping[int, float] = SEQUENCE_COSTS, group_rows: int = 1 << 18,
+         content: Column | None = None, group_bytes: int = 1 << 26) -> DataFrame:
     """Assign every document to sequences; returns one row for each piece of a document.
 
     ``length`` is a document's number of tokens.  A document longer than the
@@ -66,10 +67,16 @@ def pack(docs: DataFrame, length: Column, costs: Mapping[int, float] = SEQUENCE_
     ``length``, then ``sequence`` (an id), ``capacity`` (the sequence's length) and
     ``offset`` in it.  Documents of null or no length take up one piece of length 0, so that each input
     row is found again.  Other columns are ignored; repeated rows are packed each.
+
+    ``content`` is a document's tokens as bytes, one each; tokens at the end may
+    have none.  With it there is one more column, ``bytes``, with those of the
+    piece, and a group also ends at ``group_bytes`` of content.
     """
     longest = max(costs)
     doc_type = docs.schema["doc_id"].dataType
     schema = T.StructType([T.StructField("doc_id", doc_type), *(T.StructField(n, T.LongType()) for n in ("piece", "start", "length")), T.StructField("sequence", T.StringType()), *(T.StructField(n, T.LongType()) for n in ("capacity", "offset"))])
+    if content is not None:
+        schema.add("bytes", T.BinaryType())
 
     def packed(table: pa.Table, group: str) -> pa.RecordBatch:
         total = table.column("length").to_numpy()
@@ -84,20 +91,25 @@ def pack(docs: DataFrame, length: Column, costs: Mapping[int, float] = SEQUENCE_
         before = np.cumsum(size[order]) - size[order]
         first = np.searchsorted(bins, bins, side="left")
         columns = [table.column("doc_id").combine_chunks().take(pa.array(row[order])), piece[order], piece[order] * longest, size[order], [f"{group}-{b}" for b in bins], capacity[bins], before - before[first]]
+        if "content" in table.column_names:
+            whole = table.column("content").combine_chunks()
+            columns.append(pa.array([(whole[r].as_py() or b"")[p * longest : p * longest + n] for r, p, n in zip(row[order].tolist(), piece[order].tolist(), size[order].tolist())], pa.binary()))
         return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], schema.names)
 
     def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         task, held, rows, number = TaskContext.get().partitionId(), [], 0, 0
+        held_bytes = 0
         for batch in batches:
             held.append(batch)
             rows += len(batch)
-            if rows >= group_rows:
+            held_bytes += batch.column("content").nbytes if "content" in batch.schema.names else 0
+            if rows >= group_rows or held_bytes >= group_bytes:
                 yield packed(pa.Table.from_batches(held), f"{task}-{number}")
-                held, rows, number = [], 0, number + 1
+                held, rows, held_bytes, number = [], 0, 0, number + 1
         if rows:
             yield packed(pa.Table.from_batches(held), f"{task}-{number}")
 
-    sized = docs.select("doc_id", F.greatest(F.lit(0), F.coalesce(length, F.lit(0))).cast("bigint").alias("length"))
+    sized = docs.select("doc_id", F.greatest(F.lit(0), F.coalesce(length, F.lit(0))).cast("bigint").alias("length"), *([] if content is None else [content.cast("binary").alias("content")]))
     return sized.mapInArrow(groups, schema)
