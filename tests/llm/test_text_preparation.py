@@ -207,3 +207,16 @@ def test_packed_pieces_hold_the_texts(spark, docs):
         assert [len(x) for *_, x in pieces] == [n for _, n, _ in pieces[:-1]] + [pieces[-1][1] - 1]
     small = packing.pack(docs.coalesce(1), F.octet_length("text"), content=F.col("text"), group_bytes=1)
     assert small.agg(F.sum(F.octet_length("bytes"))).first()[0] == sum(len((t or "").encode()) for t in [*texts, "no id"])
+
+
+def test_passages_are_cut_alike_however_the_benchmark_is_split(spark):
+    words = [f"w{i}" for i in range(40)]
+    # The second text has a phrase only once the passage in its middle is gone.
+    texts = [" ".join(words[:20]), " ".join([*words[20:25], *words[:10], *words[25:30]]), None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(words[a:b])) for i, (a, b) in enumerate([(0, 10), (5, 15), (20, 30)])], "item_id long, text string").coalesce(1)
+    for block_bytes in (1 << 20, 1):
+        got = {r.doc_id: r.text and r.text.split() for r in decontamination.remove_leaks(docs, benchmark, 10, block_bytes).collect()}
+        assert got == {0: words[15:20], 1: words[20:30], 2: None}
+        spans = decontamination.find_leaks(docs, benchmark, 10, block_bytes).where("doc_id = 0").first().spans
+        assert [(s.start, s.stop) for s in spans] == [(0, 15)]

@@ -173,33 +173,50 @@ SPANS = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
 ARROW_HITS = pa.struct([("n_words", pa.int64()), ("spans", SPANS), ("items", pa.list_(pa.string())), ("cleaned", pa.string())])
 
 
-def search_documents(text: Column, phrases: Phrases, clean: bool = False) -> Column:
+def merged(spans: list[dict]) -> list[dict]:
+    """Spans in order, those that overlap or touch as one."""
+    out: list[dict] = []
+    for span in sorted(spans, key=lambda x: x["start"]):
+        if out and span["start"] <= out[-1]["stop"]:
+            out[-1]["stop"] = max(out[-1]["stop"], span["stop"])
+        else:
+            out.append(dict(span))
+    return out
+
+
+def search_documents(text: Column, blocks: list[Phrases], clean: bool = False) -> Column:
     """Words of each text, the merged spans of words inside phrases, and the items that these come from.
 
-    With ``clean``, also the text without these spans, where there are any.
+    Each block of phrases is searched for in the whole text, and spans of all
+    blocks are merged.  With ``clean``, also the text without these spans, where
+    there are any.
     """
 
-    def results(texts: list[str | None], shard: list[np.ndarray]) -> Iterator[dict]:
-        ends = np.cumsum([len(x) for x in shard], dtype=np.int64)
-        found = search_shard(np.concatenate(shard), ends, phrases) if shard and phrases.phrases else {}
-        for i, words in enumerate(shard):
-            spans, items = found.get(i, ([], ()))
-            yield {"n_words": len(words), "spans": spans, "items": sorted(items), "cleaned": without_spans(texts[i], spans) if clean and spans else None}
+    def results(texts: list[str | None], sizes: list[int], shard: list[list[np.ndarray]]) -> Iterator[dict]:
+        ends = np.cumsum(sizes, dtype=np.int64)
+        found = [search_shard(np.concatenate(words), ends, p) for words, p in zip(shard, blocks) if words and p.phrases]
+        for i, n_words in enumerate(sizes):
+            hits = [x[i] for x in found if i in x]
+            spans, items = merged([s for x, _ in hits for s in x]), set().union(*(x for _, x in hits))
+            yield {"n_words": n_words, "spans": spans, "items": sorted(items), "cleaned": without_spans(texts[i], spans) if clean and spans else None}
 
     @F.arrow_udf(HITS)
     def hits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        number = phrases.vocabulary.get
         for batch in batches:
-            out, texts, shard, size = [], [], [], 0
+            out, texts, sizes, shard = [], [], [], [[] for _ in blocks]
+            size = 0
             for text in batch:
                 texts.append(text.as_py())
                 words = words_of(texts[-1])
-                shard.append(np.fromiter((number(w, GAP) for w in words), np.int32, len(words)))
+                for numbered, phrases in zip(shard, blocks):
+                    number = phrases.vocabulary.get
+                    numbered.append(np.fromiter((number(w, GAP) for w in words), np.int32, len(words)))
+                sizes.append(len(words))
                 size += len(words)
                 if size >= SHARD_WORDS:
-                    out += results(texts, shard)
-                    texts, shard, size = [], [], 0
-            yield pa.array([*out, *results(texts, shard)], ARROW_HITS)
+                    out += results(texts, sizes, shard)
+                    texts, sizes, shard, size = [], [], [[] for _ in blocks], 0
+            yield pa.array([*out, *results(texts, sizes, shard)], ARROW_HITS)
 
     return hits(text)
 
@@ -228,19 +245,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 10, block_byt
 
     Each block of benchmark items is searched for in all documents, in the same scan.
     """
-    found = [search_documents(F.col("text"), p) for p in phrase_blocks(benchmark, width, block_bytes)] or [search_documents(F.col("text"), Phrases([], width))]
-    names = [f"_hits{i}" for i in range(len(found))]
-    searched = docs.select("doc_id", "text").select("doc_id", *(x.alias(n) for x, n in zip(found, names)))
-    spans = F.array_sort(F.flatten(F.array(*(F.col(n)["spans"] for n in names))))
-    merge = lambda sofar, x: F.struct(F.greatest(sofar["upto"], x["stop"]).alias("upto"), (sofar["n"] + F.greatest(F.lit(0), x["stop"] - F.greatest(sofar["upto"], x["start"]))).alias("n"))
-    covered = F.aggregate("spans", F.struct(F.lit(0).alias("upto"), F.lit(0).alias("n")), merge, lambda x: x["n"].cast("bigint"))
-    items = F.array_sort(F.array_distinct(F.flatten(F.array(*(F.col(n)["items"] for n in names)))))
-    return searched.select("doc_id", F.col(names[0])["n_words"].alias("n_words"), spans.alias("spans"), items.alias("items")).withColumn("n_hit", covered)
+    found = search_documents(F.col("text"), list(phrase_blocks(benchmark, width, block_bytes)))
+    searched = docs.select("doc_id", "text").select("doc_id", found.alias("_hits")).select("doc_id", "_hits.n_words", "_hits.spans", "_hits.items")
+    return searched.withColumn("n_hit", F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, x: n + x["stop"] - x["start"]))
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 10, block_bytes: int = 1 << 25) -> DataFrame:
     """``docs`` with the same columns and rows, its ``text`` without the passages that :func:`find_leaks` reports."""
-    columns = docs.columns
-    for phrases in phrase_blocks(benchmark, width, block_bytes):
-        docs = docs.withColumn("text", F.coalesce(search_documents(F.col("text"), phrases, clean=True)["cleaned"], "text")).select(columns)
-    return docs
+    cleaned = search_documents(F.col("text"), list(phrase_blocks(benchmark, width, block_bytes)), clean=True)["cleaned"]
+    return docs.withColumn("text", F.coalesce(cleaned, "text"))
