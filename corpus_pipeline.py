@@ -31,10 +31,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.  Documents without an id stay."""
-    groups = simhash.near_duplicate_groups(docs, shingle_words=3, radius=2)
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document, that with the smallest id, of each group of near duplicates."""
+    return simhash.first_of_each_group(docs, shingle_words=3, radius=2)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -220,3 +220,13 @@ def test_passages_are_cut_alike_however_the_benchmark_is_split(spark):
         assert got == {0: words[15:20], 1: words[20:30], 2: None}
         spans = decontamination.find_leaks(docs, benchmark, 10, block_bytes).where("doc_id = 0").first().spans
         assert [(s.start, s.stop) for s in spans] == [(0, 15)]
+
+
+def test_one_row_of_each_group_stays(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(60)) for x in "abcd")
+    # Repeated rows, rows without an id, and two texts under id 2, one of them a copy of text 1.
+    rows = [(1, a), (1, a), (2, a), (2, b), (None, c), (None, c), (3, d), (None, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("fingerprint", F.lit("clash"))
+    got = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert got.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in got.collect()) == Counter([(1, a), (2, b), (None, c), (3, d)])

@@ -123,6 +123,12 @@ def near_fingerprints(fingerprints: DataFrame, radius: int = 2, bands: int = 8)
     return members.select(F.explode(linked("members")).alias("link")).select("link.*").distinct()
 
 
+def _with_components(classes: DataFrame, radius: int) -> DataFrame:
+    """``classes``, one row for each ``fingerprint``, with the ``component`` that it is linked to."""
+    linked = components(near_fingerprints(classes.select("fingerprint"), radius))
+    return classes.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or through others.
 
@@ -134,8 +140,23 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
     """
     marked = keep_table(docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")), "fingerprints")
     classes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    linked = components(near_fingerprints(classes.select("fingerprint"), radius))
-    joined = classes.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    joined = _with_components(classes, radius)
     smallest = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = joined.join(smallest, "component").select("fingerprint", "component_id")
     return marked.join(named, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def first_of_each_group(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
+    """The row with the smallest ``doc_id`` of each group of near duplicates, with all its columns.
+
+    Groups are those of :func:`near_duplicate_groups`.  Rows count, not ids: of
+    repeated rows one stays, and a row never goes because another has its id.
+    Rows without an id come last in their group.
+    """
+    # The rows are written with their keys, since a second run could number them differently.
+    rows = keep_table(docs.select(F.struct("*").alias("row"), "doc_id", fingerprint("text", shingle_words).alias("fingerprint"), F.monotonically_increasing_id().alias("key")), "numbered")
+    classes = rows.groupBy("fingerprint").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")).alias("first"))
+    joined = _with_components(classes, radius)
+    first = joined.join(joined.groupBy("component").agg(F.min("first").alias("kept")), "component").select("fingerprint", F.col("kept.key").alias("kept"))
+    dropped = rows.select("fingerprint", "key").join(first, "fingerprint").where("key <> kept").select("key")
+    return rows.join(dropped, "key", "left_anti").select("row.*")
