@@ -230,3 +230,15 @@ def test_one_row_of_each_group_stays(spark):
     got = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
     assert got.columns == docs.columns
     assert Counter((r.doc_id, r.text) for r in got.collect()) == Counter([(1, a), (2, b), (None, c), (3, d)])
+
+
+def test_word_lists_fail_in_every_language(spark):
+    # Made-up sentences and keyword lists; the common words are Polish, Italian and English.
+    draw, rows = random.Random(5), []
+    nouns = ["".join(draw.choices("abcdeilmnoprstu", k=7)) for _ in range(3000)]
+    for lang, common in {"pl": "i w na z do nie", "it": "di che il per un non", "en": "the of and to in is"}.items():
+        for i in range(40):
+            rows.append((f"{lang}{i}", " ".join(draw.choice(common.split()) if draw.random() < 0.4 else draw.choice(nouns) for _ in range(300)), lang))
+        rows.append((f"list-{lang}", " ".join(draw.sample(nouns, 300)), lang))
+    got = {r.doc_id: r.kept for r in quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id string, text string, lang string")).collect()}
+    assert not any(got[f"list-{lang}"] for lang in ("pl", "it", "en")) and sum(got.values()) >= 110
