@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardcast.llm import decontamination, languages, packing, quality_model, quality_rules, simhash, token_count, url_filter, warc
+from wardcast.llm import bottom_sketch, decontamination, hard_negatives, languages, packing, quality_model, quality_rules, simhash, token_count, url_filter, warc, whitening
 from wardcast.session import keep_table, scratch_folder
 from wardcast.sources.tables import table_path
 
@@ -74,3 +74,23 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Pack all documents, as byte tokens with an end token each, into sequences of 4,096 to 32,768 tokens."""
     return packing.pack(_table(spark, root, "documents"), F.coalesce(F.octet_length("text"), F.lit(0)) + 1)
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Group of every document by sets of word pairs that are 80 % alike; the first of each group is kept."""
+    found = bottom_sketch.near_duplicate_groups(_table(spark, root, "documents"), shingle_words=2, similarity=80)
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The first 32 whitened components of every embedding, from entries rounded down to 64ths."""
+    vector = F.when(whitening.complete("embedding"), whitening.fixed_point("embedding", 64, 1_000_000))
+    return whitening.whiten(_table(spark, root, "embeddings").select("vec_id", vector.alias("vector")), "vec_id", "vector", components=32)
+
+
+def embedding_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives of every fiftieth embedding.  Every seventh has the label after its own, as if it were mislabelled."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vector = F.when(whitening.complete("embedding"), whitening.fixed_point("embedding", 256))
+    rows = _table(spark, root, "embeddings").select(F.col("vec_id").alias("id"), label.alias("label"), vector.alias("vector"))
+    return hard_negatives.mine(rows, rows.where("id % 50 = 0"), positives=5, negatives=3, window=(50, 95))

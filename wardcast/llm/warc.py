@@ -32,7 +32,7 @@ URL_SAFE = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 PIECE = 1 << 20
 
 
-def _open(path: str):
+def file_system(path: str):
     """The file system and the path on it; a path without a scheme is a local one."""
     scheme, _, rest = path.partition(":")
     return fs.FileSystem.from_uri(f"file:///{rest.lstrip('/')}" if scheme == "file" else path)
@@ -40,7 +40,7 @@ def _open(path: str):
 
 def _create(path: str):
     """A new file to write bytes to, in a folder that is made if need be."""
-    system, at = _open(path)
+    system, at = file_system(path)
     system.create_dir(at.rpartition("/")[0], recursive=True)
     return system.open_output_stream(at, compression=None)
 
@@ -107,7 +107,7 @@ def normalise(streams: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             for source in batch.column("path").to_pylist():
                 archive = f"{folder}/archive-{uuid.uuid4().hex}.warc.gz"
-                (system, at), offset = _open(source), 0
+                (system, at), offset = file_system(source), 0
                 with system.open_input_stream(at, compression=None) as raw, gzip.GzipFile(fileobj=raw) as inflated, _create(archive) as out, _create(f"{archive}.index") as index:
                     stream = io.BufferedReader(inflated, PIECE)
                     while found := read_record(stream):
@@ -127,7 +127,7 @@ def read_indexes(archives: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch.column("index").to_pylist():
-                system, at = _open(path)
+                system, at = file_system(path)
                 with system.open_input_stream(at, compression=None) as lines:
                     entries = [json.loads(line) for line in lines.read().splitlines()]
                 yield pa.RecordBatch.from_pylist(entries, pa.schema([("archive", pa.string()), ("offset", pa.int64()), ("length", pa.int64())]))
@@ -151,7 +151,7 @@ def read_members(index: DataFrame) -> DataFrame:
                 if archive != opened:
                     if file:
                         file.close()
-                    system, at = _open(archive)
+                    system, at = file_system(archive)
                     opened, file = archive, system.open_input_file(at)
                 file.seek(offset)
                 fields, block, _ = read_record(io.BytesIO(gzip.decompress(file.read(length))))
