@@ -92,8 +92,14 @@ def pack(docs: DataFrame, length: Column, costs: Mapping[int, float] = SEQUENCE_
         first = np.searchsorted(bins, bins, side="left")
         columns = [table.column("doc_id").combine_chunks().take(pa.array(row[order])), piece[order], piece[order] * longest, size[order], [f"{group}-{b}" for b in bins], capacity[bins], before - before[first]]
         if "content" in table.column_names:
-            whole = table.column("content").combine_chunks()
-            columns.append(pa.array([(whole[r].as_py() or b"")[p * longest : p * longest + n] for r, p, n in zip(row[order].tolist(), piece[order].tolist(), size[order].tolist())], pa.binary()))
+            # Pieces are cut from the buffer that holds all texts, so a long document is never copied as a whole.
+            content = table.column("content").cast(pa.large_binary()).combine_chunks()
+            content = content if isinstance(content, pa.Array) else content.chunk(0)
+            places = np.frombuffer(content.buffers()[1], np.int64)[content.offset :]
+            begin = places[row[order]] + piece[order] * longest
+            end = np.minimum(begin + size[order], places[row[order] + 1])
+            raw = memoryview(content.buffers()[2] or b"")
+            columns.append(pa.array([raw[x:y].tobytes() for x, y in zip(begin.tolist(), end.tolist())], pa.binary()))
         return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], schema.names)
 
     def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
