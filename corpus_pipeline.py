@@ -7,7 +7,7 @@ documents' own columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.llm import decontamination, languages, packing, quality_model, simhash
@@ -15,19 +15,28 @@ from wardcast.session import keep_table
 from wardcast.sources.tables import table_path
 
 
+def _keep_where(docs: DataFrame, found: Column, condition: str) -> DataFrame:
+    """The rows of ``docs`` for which ``condition`` holds, where ``found`` is what was computed for each."""
+    return docs.select(F.struct("*").alias("row"), found.alias("found")).where(condition).select("row.*")
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that the quality classifier scores below 0.5.  It learns from all labels in ``root``."""
     labels = spark.read.parquet(table_path(root, "labels")).where("quality is not null").select("doc_id", F.col("quality").alias("label"))
-    known = docs.select("doc_id", "text").join(labels, "doc_id").select("label", quality_model.text_statistics("text").alias("statistics"))
-    model = quality_model.fit(keep_table(known, "statistics"))
-    score = quality_model.quality_score(quality_model.text_statistics("text"), model)
-    return docs.withColumn("_score", score).where("_score >= 0.5").select(docs.columns)
+    statistics = docs.select("doc_id", quality_model.text_statistics("text").alias("statistics"))  # these are joined, not the texts
+    model = quality_model.fit(keep_table(statistics.join(labels, "doc_id").select("label", "statistics"), "statistics"))
+    return _keep_where(docs, quality_model.quality_score(quality_model.text_statistics("text"), model), "found >= 0.5")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without a language, and those of which no language has at least half of the letters."""
-    label = languages.label_languages("text", languages.train(docs))
-    return docs.withColumn("_label", label).where("_label.lang <> 'und' and _label.score >= 0.5").select(docs.columns)
+    """Drop documents without a language, and those of which no language has at least half of the letters.
+
+    Languages are learned from the documents that name theirs.  If none does, there
+    is nothing to tell languages apart by, and all documents stay.
+    """
+    if docs.where("lang is not null and text is not null").isEmpty():
+        return docs
+    return _keep_where(docs, languages.label_languages("text", languages.train(docs)), "found.lang <> 'und' and found.score >= 0.5")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -39,6 +48,8 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -
     """Cut passages of ten or more words that benchmark texts have too, and count the characters again."""
     benchmark = spark.read.parquet(table_path(root, "benchmark"))
     cleaned = decontamination.remove_leaks(docs, benchmark, width=10)
+    if "n_chars" not in docs.columns:
+        return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
