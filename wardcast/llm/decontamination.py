@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 # Digits, ASCII letters (lower-cased first) and everything beyond ASCII.
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-SHARD_WORDS = 1 << 19
+SHARD_WORDS = 1 << 18
 SAMPLING = 8
 END, GAP, FIRST_WORD = 0, 1, 2
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 15
 ORDERS = (2, 3, 4)
 SCORED_BYTES = 1 << 20
-LABELLED_BYTES = 1 << 22
+LABELLED_BYTES = 1 << 21
 SPACE = 32
 # First UTF-8 bytes of each script; all other bytes belong to Latin.
 SCRIPT_BYTES = {

@@ -55,7 +55,7 @@ def best_fit(lengths: np.ndarray, costs: Mapping[int, float]) -> tuple[np.ndarra
 
 
 def pack(docs: DataFrame, length: Column, costs: Mapping[int, float] = SEQUENCE_COSTS, group_rows: int = 1 << 18,
-         content: Column | None = None, group_bytes: int = 1 << 26) -> DataFrame:
+         content: Column | None = None, group_bytes: int = 1 << 24) -> DataFrame:
     """Assign every document to sequences; returns one row for each piece of a document.
 
     ``length`` is a document's number of tokens.  A document longer than the
