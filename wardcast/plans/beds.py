@@ -8,7 +8,7 @@ inpatient cases x discharges per patient x mean stay / 365.25 x 1.25 -> beds
 from __future__ import annotations
 
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardcast.functions.numbers import distinct_with_null
@@ -131,6 +131,52 @@ def discharge_metrics(tagged: DataFrame) -> DataFrame:
     return agg.select("group_code", "year", "discharges", "patients", "bed_days", *_metrics())
 
 
+def history_period_metrics(tagged: DataFrame, discharges: DataFrame) -> DataFrame:
+    """Discharge metrics per tracer group for every range of the years in ``discharges``.
+
+    A patient counts once in a range, in the first of its years there.  So patients
+    are counted by year and by the year they were seen before, in one pass over
+    the history; a range takes those whose earlier year lies before it.  What is
+    spread over the ranges no longer grows with the history.
+    """
+    seen = tagged.groupBy("group_code", "patient_id", "discharge_year").agg(F.count("*").alias("discharges"), F.sum("los_days").alias("bed_days"))
+    before = F.lag("discharge_year").over(Window.partitionBy("group_code", "patient_id").orderBy("discharge_year"))
+    counts = seen.withColumn("before", before).groupBy("group_code", "discharge_year", "before").agg(
+        F.count("*").alias("patients"), F.sum("discharges").alias("discharges"), F.sum("bed_days").alias("bed_days"))
+    years = discharges.agg(F.collect_set("discharge_year")).scalar()
+    ranges = counts.withColumn("years", years).withColumn("first_year", F.explode(F.filter("years", lambda y: y <= F.col("discharge_year"))))
+    ranges = ranges.withColumn("last_year", F.explode(F.filter("years", lambda y: y >= F.col("discharge_year"))))
+    new = F.col("before").isNull() | (F.col("before") < F.col("first_year"))
+    totals = ranges.groupBy("group_code", "first_year", "last_year").agg(
+        F.sum("discharges").alias("discharges"), F.sum(F.when(new, F.col("patients")).otherwise(0)).alias("patients"), F.sum("bed_days").cast("bigint").alias("bed_days"))
+    return totals.select("*", *_metrics())
+
+
+def readmissions(discharges: DataFrame, groups: DataFrame, days: int = 30, span: int = 360) -> DataFrame:
+    """Stays per tracer group and year, and those followed by another stay of the patient within ``days`` days.
+
+    Admissions are looked up per patient and stretch of ``span`` days, once for each
+    day, so that an id which many people share isn't one ever-growing group.  An
+    admission counts in its own stretch and in the one that ends shortly before it.
+    """
+    stays = discharges.where("activity_type = 1 and patient_id is not null and discharge_date >= admit_date").select(
+        "discharge_id", "patient_id", "dx", "admit_date", "discharge_date").distinct()
+
+    def stretch(day):
+        return F.floor(day / span)
+
+    admitted, left = F.unix_date("admit_date"), F.unix_date("discharge_date")
+    own = groups.where("is_tracer").select("code", "group_code")
+    ends = stays.join(own, F.upper(strip_ws(stays["dx"])) == own["code"]).groupBy("patient_id", left.alias("day"), "group_code", F.year("discharge_date").alias("year")).agg(F.count("*").alias("stays"))
+    ends = ends.withColumn("stretch", stretch(F.col("day"))).withColumn("admission", F.lit(None).cast("int"))
+    starts = stays.select("patient_id", admitted.alias("day")).distinct().withColumn("admission", F.col("day"))
+    starts = starts.withColumn("stretch", F.explode(F.array_distinct(F.array(stretch(F.col("day")), stretch(F.col("day") - days)))))
+    later = Window.partitionBy("patient_id", "stretch").orderBy("day").rangeBetween(1, days)
+    both = ends.unionByName(starts, allowMissingColumns=True).withColumn("next", F.min("admission").over(later)).where("stays is not null")
+    counts = both.groupBy("group_code", "year").agg(F.sum("stays").alias("stays"), F.sum(F.when(F.col("next").isNotNull(), F.col("stays")).otherwise(0)).alias("readmitted"))
+    return counts.select("*", (F.col("readmitted") / F.col("stays")).alias("share"))
+
+
 def discharge_period_summary(tagged: DataFrame, p: PlanningParams) -> DataFrame:
     """Yearly counts (zero-filled) beside the five metrics pooled over the period.
 

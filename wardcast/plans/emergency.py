@@ -87,6 +87,23 @@ def emergency_demand(projected: DataFrame, peak: DataFrame, p: PlanningParams) -
     )
 
 
+def emergency_audit(demand: DataFrame, projected: DataFrame, peak: DataFrame, p: PlanningParams) -> DataFrame:
+    """Target-year audit per child cohort: census and insured children, the factors and where they come from, visits.
+
+    ``criterion`` is ``peak_year`` where the share of users is the peak year's visits per
+    insured child, else ``expert``.  Cohorts without a population or share are left out.
+    """
+    by_peak = F.col("cohort").isin([cohort for cohort, uses_rate, _, _ in p.emergency_cohorts if uses_rate])
+    children = projected.where(F.col("stratum") == p.emergency_stratum).select("cohort", "year", "census_persons", F.col("pooled_share").alias("insured_share"))
+    chosen = peak.agg(F.first(F.struct("year", "visits", "insured"))).scalar()
+    rows = demand.where((F.col("year") == p.target_year) & F.col("population").isNotNull() & F.col("user_share").isNotNull()).join(children, ["cohort", "year"])
+    rows = rows.withColumn("peak", F.when(by_peak, chosen))
+    return rows.select(
+        "cohort", "census_persons", "insured_share", "population", F.when(by_peak, "peak_year").otherwise("expert").alias("criterion"),
+        F.col("peak.year").alias("peak_year"), F.col("peak.visits").alias("peak_visits"), F.col("peak.insured").alias("peak_insured"),
+        "user_share", "patients", "visits_each", "visits")
+
+
 def peak_shares(shares: DataFrame, peak: DataFrame) -> DataFrame:
     """Category shares of the peak year."""
     return shares.join(peak.select("year"), "year").select("category", "share")

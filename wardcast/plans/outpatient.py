@@ -9,7 +9,7 @@ patients x 75th-percentile visits per patient x hours per visit / room hours ->
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardcast.functions.text import fold_accents, strip_ws
@@ -247,6 +247,29 @@ def rooms_by_modality(demand: DataFrame, medical_visits: DataFrame, nonmedical_v
     return rows.select("kind", "specialty", "patient_group", "modality", "year", "cases", "patients", "visits_per_patient", "visits", "hours_per_visit", "hours", F.try_divide("hours", "room_hours").alias("rooms"))
 
 
+def consultation_room_audit(portfolio: DataFrame, rooms: DataFrame, room_hours: DataFrame, p: PlanningParams) -> DataFrame:
+    """Target-year audit of rooms: each portfolio entry beside the factors of its specialty, patient group and modality.
+
+    The factors belong to the whole specialty, group and modality and repeat on each
+    of its entries, so they must not be summed.  Rows with a null are left out.
+    """
+    keys = ["kind", "specialty", "patient_group", "modality"]
+
+    def in_year(column: str, year: int) -> Column:
+        return F.max(F.when(F.col("year") == year, F.col(column))).alias(f"{column}_{year}")
+
+    target = p.target_year
+    hours = room_hours.where(F.col("year") == target).agg(F.max("room_hours")).scalar()
+    factors = rooms.groupBy(*keys).agg(
+        *(in_year("cases", y) for y in p.planning_years), in_year("patients", target), F.max("visits_per_patient").alias("visits_per_patient"),
+        *(in_year("visits", y) for y in p.planning_years), F.max("hours_per_visit").alias("hours_per_visit"), in_year("hours", target), in_year("rooms", target))
+    entries = portfolio.select("kind", strip_ws("specialty").alias("specialty"), "patient_group", "pathway", "dx_list", "attend_share", "explanation")
+    rows = entries.join(factors, ["kind", "specialty", "patient_group"]).withColumn(f"room_hours_{target}", hours)
+    described = ["pathway", "dx_list", "attend_share", "explanation"]
+    measured = [c for c in factors.columns if c not in keys]
+    return rows.select(*keys, *described, *measured[:-1], f"room_hours_{target}", measured[-1]).dropna()
+
+
 def rooms_by_specialty(rooms: DataFrame, kind: str) -> DataFrame:
     """Sum :func:`rooms_by_modality` over patient groups and modalities."""
     return rooms.where(F.col("kind") == kind).groupBy("specialty", "year").agg(

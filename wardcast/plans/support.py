@@ -76,11 +76,8 @@ def setting_base_pairs(rows: DataFrame) -> DataFrame:
 
 
 def _exam_users(clean: DataFrame, keys: list[str]) -> DataFrame:
-    return (
-        clean.where(F.col("setting").isNotNull() & F.col("patient_id").isNotNull())
-        .select(*keys, "patient_id")
-        .distinct()
-    )
+    """Distinct patients of each group; one with unknown patients only keeps a row without a patient."""
+    return clean.where(F.col("setting").isNotNull()).select(*keys, "patient_id").distinct()
 
 
 def exam_uptake(clean: DataFrame, base_pairs: DataFrame, base_sizes: DataFrame) -> DataFrame:
@@ -99,7 +96,7 @@ def patient_overlap(clean: DataFrame, base_pairs: DataFrame, base_sizes: DataFra
     users = _exam_users(clean, keys)
     flagged = users.join(base_pairs.withColumn("_in", F.lit(True)), ["setting", "year", "patient_id"], "left")
     inb = F.coalesce(F.col("_in"), F.lit(False))
-    agg = flagged.groupBy(*keys).agg(F.count_if(inb).alias("in_both"), F.count_if(~inb).alias("only_exams"))
+    agg = flagged.groupBy(*keys).agg(F.count_if(inb).alias("in_both"), F.count_if(~inb & F.col("patient_id").isNotNull()).alias("only_exams"))
     j = agg.join(base_sizes, ["setting", "year"])
     return j.select(*keys, "in_both", "only_exams",
                     F.try_divide(F.col("in_both").cast("double"), F.col("patients").cast("double")).alias("share"))
@@ -126,24 +123,22 @@ def intensity_ratio(clean: DataFrame, stays: DataFrame, feeds: tuple[str, ...] =
     stats = r.groupBy("feed", "year").agg(
         *describe("ratio", "n", quantiles=(0.75,), with_min=False)
     )
-    patients = ex.groupBy("feed", "year").agg(F.count(F.lit(1)).alias("exam_patients"))
+    inpatient = clean.where(F.col("feed").isin(list(feeds)) & (F.col("setting") == INPATIENT_SETTING))
+    patients = inpatient.groupBy("feed", "year").agg(F.count_distinct("patient_id").alias("exam_patients"))
     out = stats.join(patients, ["feed", "year"]).where(F.col("n") >= 2)
     return out.select("feed", "year", F.col("n").cast("bigint"), "mean", "std", "p75", "max",
                       F.col("exam_patients").cast("bigint"))
 
 
 def exams_per_user(clean: DataFrame) -> DataFrame:
-    """Exams per user (sum of amount) per feed, item, setting, year and patient."""
-    return (
-        clean.where(F.col("setting").isNotNull() & F.col("patient_id").isNotNull())
-        .groupBy("feed", "item", "setting", "year", "patient_id")
-        .agg(F.sum(F.coalesce(F.col("amount"), F.lit(0.0))).alias("exams"))
-    )
+    """Exams per user (sum of amount) per feed, item, setting, year and patient; null for unknown patients together."""
+    exams = F.sum(F.when(F.col("patient_id").isNotNull(), F.coalesce(F.col("amount"), F.lit(0.0))))
+    return clean.where(F.col("setting").isNotNull()).groupBy("feed", "item", "setting", "year", "patient_id").agg(exams.alias("exams"))
 
 
 def exams_per_patient(clean: DataFrame) -> DataFrame:
     """Describe exams per user by feed, item, setting and year."""
-    per = exams_per_user(clean)
+    per = exams_per_user(clean).where("patient_id is not null")
     stats = per.groupBy("feed", "item", "setting", "year").agg(
         *describe("exams", "n_users", quantiles=(0.75,), with_min=False)
     )
@@ -160,7 +155,8 @@ def exam_history(clean: DataFrame, base_pairs: DataFrame, base_sizes: DataFrame)
     users = exams_per_user(clean).join(known, ["setting", "year", "patient_id"], "left")
     stats = users.groupBy(*keys).agg(F.count("known").alias("users"), *describe("exams", "n_users", quantiles=(0.75,), with_min=False))
     uptake = F.try_divide(F.col("users").cast("double"), F.col("patients").cast("double")).alias("uptake")
-    return stats.join(base_sizes, ["setting", "year"], "left").select(*keys, "users", uptake, "n_users", "mean", "std", "p75", "max")
+    counted = stats.join(base_sizes, ["setting", "year"], "left").where("n_users > 0 or patients is not null")
+    return counted.select(*keys, "users", uptake, "n_users", "mean", "std", "p75", "max")
 
 
 def select_metrics(history: DataFrame, statistic: str = "p75") -> DataFrame:

@@ -154,6 +154,18 @@ def discharge_metrics(spark, root, params=None) -> DataFrame:
     return beds.discharge_metrics(_s(spark, root, params).tracer_discharges)
 
 
+def history_period_metrics(spark, root, params=None) -> DataFrame:
+    """Discharge metrics per tracer group for every possible range of history years."""
+    s = _s(spark, root, params)
+    return beds.history_period_metrics(s.tracer_discharges, s.table("discharges"))
+
+
+def readmissions(spark, root, params=None, days: int = 30) -> DataFrame:
+    """Share of inpatient stays followed by another stay of the same patient within ``days`` days."""
+    s = _s(spark, root, params)
+    return beds.readmissions(s.table("discharges"), s.tracer_groups, days)
+
+
 def discharge_period_summary(spark, root, params=None) -> DataFrame:
     return _s(spark, root, params).discharge_period_summary
 
@@ -353,6 +365,12 @@ def rooms_by_modality(spark, root, params=None) -> DataFrame:
     return _rooms_with_length(_s(spark, root, params))
 
 
+def consultation_room_audit(spark, root, params=None) -> DataFrame:
+    """Target-year audit of consultation rooms: each portfolio entry beside the factors of its specialty."""
+    s = _s(spark, root, params)
+    return outpatient.consultation_room_audit(s.table("portfolio"), _rooms_with_length(s), s.working_hours, s.p)
+
+
 def nonmedical_rooms(spark, root, params=None) -> DataFrame:
     """Consultation rooms per non-medical profession and planning year."""
     return outpatient.rooms_by_specialty(_rooms_with_length(_s(spark, root, params)), "nonmedical")
@@ -428,6 +446,12 @@ def emergency_demand(spark, root, params=None) -> DataFrame:
     return _s(spark, root, params).emergency_demand
 
 
+def emergency_audit(spark, root, params=None) -> DataFrame:
+    """Target-year audit of emergency visits per child cohort, from census children to visits."""
+    s = _s(spark, root, params)
+    return emergency.emergency_audit(s.emergency_demand, s.project_insured, s.peak_year, s.p)
+
+
 def triage_allocation(spark, root, params=None) -> DataFrame:
     return _s(spark, root, params).triage_allocation
 
