@@ -152,6 +152,33 @@ def history_period_metrics(tagged: DataFrame, discharges: DataFrame) -> DataFram
     return totals.select("*", *_metrics())
 
 
+def occupied_beds(discharges: DataFrame) -> DataFrame:
+    """Beds occupied on each date, per care level and in all (``Total``), for whole calendar years.
+
+    A stay takes a bed from its admission to the day before its discharge, at least
+    for one date.  Only arrivals and departures per date are counted from the
+    history; their running sum gives the beds.
+    """
+    stays = discharges.where("activity_type = 1 and discharge_date >= admit_date").select("discharge_id", "admit_date", "discharge_date", "care_level").distinct()
+    leaves = F.greatest("discharge_date", F.date_add("admit_date", 1))
+    moves = F.inline(F.array(F.struct(F.col("admit_date").alias("date"), F.lit(1).alias("change")), F.struct(leaves.alias("date"), F.lit(-1).alias("change"))))
+    levels = stays.withColumn("care_level", F.explode(F.array("care_level", F.lit("Total"))))
+    changes = levels.select("care_level", moves).groupBy("care_level", "date").agg(F.sum("change").alias("change"))
+    last = F.last_day(F.make_date(F.year(F.max("date")), F.lit(12), F.lit(1)))
+    years = changes.groupBy("care_level").agg(F.sequence(F.trunc(F.min("date"), "year"), last).alias("dates"))
+    dates = years.select("care_level", F.explode("dates").alias("date"))
+    so_far = Window.partitionBy("care_level").orderBy("date")
+    return dates.join(changes, ["care_level", "date"], "left").select("date", "care_level", F.coalesce(F.sum("change").over(so_far), F.lit(0)).alias("beds"))
+
+
+def bed_occupancy(occupied: DataFrame) -> DataFrame:
+    """Bed-days, mean, 95th percentile and peak of :func:`occupied_beds` per year and care level."""
+    years = occupied.groupBy(F.year("date").alias("year"), "care_level").agg(
+        F.sum("beds").alias("bed_days"), F.avg("beds").alias("mean_beds"), F.percentile("beds", 0.95).alias("p95_beds"),
+        F.max("beds").alias("peak_beds"), F.min_by("date", F.struct(-F.col("beds"), "date")).alias("peak_date"))
+    return years.where("peak_beds > 0").withColumn("factor", F.col("p95_beds") / F.col("mean_beds"))
+
+
 def readmissions(discharges: DataFrame, groups: DataFrame, days: int = 30, span: int = 360) -> DataFrame:
     """Stays per tracer group and year, and those followed by another stay of the patient within ``days`` days.
 

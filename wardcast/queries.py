@@ -160,6 +160,13 @@ def history_period_metrics(spark, root, params=None) -> DataFrame:
     return beds.history_period_metrics(s.tracer_discharges, s.table("discharges"))
 
 
+def bed_occupancy(spark, root, params=None, out_dir=None) -> DataFrame:
+    """Beds really occupied per year and care level; saves those of each date."""
+    s = _s(spark, root, params)
+    written = write_bundle({"occupied_beds": beds.occupied_beds(s.table("discharges"))}, _out(spark, out_dir, "bed_occupancy"))
+    return beds.bed_occupancy(spark.read.parquet(written["occupied_beds"]))
+
+
 def readmissions(spark, root, params=None, days: int = 30) -> DataFrame:
     """Share of inpatient stays followed by another stay of the same patient within ``days`` days."""
     s = _s(spark, root, params)
