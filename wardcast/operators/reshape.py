@@ -20,6 +20,19 @@ def unpivot_years(df: DataFrame, ids: list[str], prefix: str, years: list[int],
     )
 
 
+def unpivot_labels(df: DataFrame, ids: list[str], cells: str, pattern: str, parts: list[str],
+                   value_name: str = "value") -> DataFrame:
+    """One row per non-null cell whose column label matches ``pattern`` as a whole.
+
+    ``cells`` is a map from column label to text.  Each group of the pattern
+    becomes a text column named in ``parts``, such as sex and year from
+    ``'HOMBRES 2017'``.
+    """
+    whole = f"^(?:{pattern})$"
+    rows = df.select(*ids, F.explode(cells).alias("_label", value_name)).where(F.col("_label").rlike(whole) & F.col(value_name).isNotNull())
+    return rows.select(*ids, *(F.regexp_extract("_label", whole, i).alias(name) for i, name in enumerate(parts, 1)), value_name)
+
+
 def split_items(c, sep: str = ",") -> Column:
     """Split a list text on ``sep`` and trim each item, dropping empty items."""
     col = F.col(c) if isinstance(c, str) else c

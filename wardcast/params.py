@@ -79,6 +79,10 @@ class PlanningParams:
     share_donor: str = "entre_0_y_19"
     share_years: tuple[int, ...] = (2018, 2019, 2020, 2021, 2022)
 
+    # Exported census sheets: labels of code, name and age, and the word for each sex before a year.
+    sheet_labels: tuple[str, str, str] = ("CODIGO COMUNA", "NOMBRE COMUNA", "EDAD")
+    sheet_sexes: tuple[tuple[str, int], ...] = (("HOMBRES", 1), ("MUJERES", 2))
+
     country_stratum: str = "Pais"
     capital_region: str = "Región Central"
     district_base_code: int = 4001

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from wardcast.functions import sql as S
 from wardcast.functions.numbers import age_band_floor, year_from_period
 from wardcast.functions.text import strip_ws, title_case
-from wardcast.operators.reshape import unpivot_years
+from wardcast.operators.reshape import unpivot_labels, unpivot_years
+from wardcast.operators.windows import forward_fill
 from wardcast.params import PlanningParams
 
 
@@ -36,6 +37,10 @@ def clean_census(census: DataFrame, p: PlanningParams) -> DataFrame:
     long = unpivot_years(
         rows, ["commune_code", "region_name", "commune_name", "age", "sex"], "pop_", p.years, "persons"
     )
+    return _label_persons(long)
+
+
+def _label_persons(long: DataFrame) -> DataFrame:
     return long.select(
         "commune_code",
         F.col("region_name").alias("region"),
@@ -48,6 +53,23 @@ def clean_census(census: DataFrame, p: PlanningParams) -> DataFrame:
     )
 
 
+def census_from_sheets(rows: DataFrame, p: PlanningParams) -> DataFrame:
+    """The clean census from exported sheets, each titled with its region.
+
+    A commune's code and name stand only in its first row, and persons in one
+    column per sex and year.  ``rows`` come from :func:`read_sheets`.
+    """
+    code, name, age = (F.col("cells")[label] for label in p.sheet_labels)
+    named = rows.select("sheet", "line", F.col("title").alias("region_name"), code.try_cast("int").alias("commune_code"),
+                        name.alias("commune_name"), age.try_cast("int").alias("age"), "cells")
+    filled = forward_fill(named, ["sheet"], "line", ["commune_code", "commune_name"]).where("commune_code <> 0")
+    ids = ["region_name", "commune_code", "commune_name", "age"]
+    sexes = dict(p.sheet_sexes)
+    long = unpivot_labels(filled, ids, "cells", f"({'|'.join(sexes)}) ([0-9]{{4}})", ["sex", "year"], "persons")
+    sex = F.coalesce(*(F.when(F.col("sex") == label, F.lit(number)) for label, number in sexes.items()))
+    return _label_persons(long.withColumns({"sex": sex, "year": F.col("year").cast("int")}).where(F.col("year").isin(p.years)))
+
+
 def census_communes(census: DataFrame) -> DataFrame:
     """One row per census commune: code, region, title name and match key."""
     return (

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from wardcast.params import PlanningParams
 from wardcast.plans import beds, calendar, capacity, cases, emergency, outpatient, population, sizing, support, theatres, tracer_history
 from wardcast.scenario import CASE_STAGES, Scenario
-from wardcast.session import run_folder
+from wardcast.session import keep_table, run_folder
+from wardcast.sources.sheets import read_sheets
 from wardcast.sources.sinks import read_bundle, write_bundle
 
 log = logging.getLogger(__name__)
@@ -44,6 +45,12 @@ def clean_census(spark, root, params=None) -> DataFrame:
     return population.clean_census(s.table("census"), s.p)
 
 
+def import_census_sheets(spark, paths: Sequence[str], params=None, title_rows: int = 6, footer_rows: int = 2, encoding: str = "UTF-8") -> DataFrame:
+    """The clean census from text sheets as statistics offices export them."""
+    p = params or PlanningParams()
+    return population.census_from_sheets(keep_table(read_sheets(spark, list(paths), title_rows, footer_rows, encoding), "sheet_rows"), p)
+
+
 def assign_strata(spark, root, params=None) -> DataFrame:
     return _s(spark, root, params).strata
 
