@@ -309,3 +309,11 @@ def deduplicate_discharges(discharges: DataFrame) -> DataFrame:
     """Distinct full discharge rows with the number of copies of each."""
     cols = discharges.columns
     return discharges.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def compare_bed_plans(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Cases and beds of two plans side by side; null where a plan lacks the tracer and year."""
+    key = ["tracer_code", "year"]
+    old = previous.select(*key, F.col("cases").alias("previous_cases"), F.col("beds").alias("previous_beds"))
+    both = old.join(current.select(*key, "cases", "beds"), key, "full")
+    return both.select(*key, "previous_cases", "cases", "previous_beds", "beds", (F.try_divide("beds", "previous_beds") - 1).alias("change"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from wardcast.plans import beds, calendar, capacity, cases, emergency, outpatien
 from wardcast.scenario import CASE_STAGES, Scenario
 from wardcast.session import keep_table, run_folder
 from wardcast.sources.sheets import read_sheets
-from wardcast.sources.sinks import read_bundle, write_bundle
+from wardcast.sources.sinks import publish_bundle, read_bundle, read_published, write_bundle
 
 log = logging.getLogger(__name__)
 
@@ -97,9 +98,9 @@ def plan_population(spark, root, params=None, out_dir=None) -> DataFrame:
 def compare_census_editions(spark, root, params=None, out_dir=None) -> DataFrame:
     """Projected insured persons on both census editions; saves the communes that only one of them has."""
     s = _s(spark, root, params)
-    previous, communes = s.table("census_previous_edition"), population.census_communes(s.table("census"))
-    write_bundle({"communes_of_one_edition": population.communes_of_one_edition(previous, communes)}, _out(spark, out_dir, "compare_census_editions"))
-    return population.compare_census_editions(previous, s.census_by_cohort, s.insured_by_cohort, communes, s.strata, s.p)
+    communes = population.communes_of_one_edition(s.table("census_previous_edition"), population.census_communes(s.table("census")))
+    write_bundle({"communes_of_one_edition": communes}, _out(spark, out_dir, "compare_census_editions"))
+    return s.census_editions
 
 
 # -- cases --------------------------------------------------------------------
@@ -218,6 +219,26 @@ def plan_beds(spark, root, params=None, out_dir=None, cases_dir=None) -> DataFra
     return demand
 
 
+def republish_plan(spark, root, params=None, out_dir=None) -> DataFrame:
+    """Publish the bed plan of the previous census edition, replace it by that of the current one, and compare them.
+
+    Each plan is the set ``pathway_cases`` and ``bed_demand``; :func:`read_published` finds the current one.
+    """
+    out, new = _out(spark, out_dir, "republish_plan"), _s(spark, root, params)
+    editions = new.census_editions
+    insured = editions.select("cohort", "stratum", "year", F.col("previous_persons").alias("census_persons"),
+                              F.col("share").alias("pooled_share"), F.col("previous_insured").alias("insured_persons"))
+    last_year = max(y for y in new.p.years if f"pop_{y}" in new.table("census_previous_edition").columns)
+    old = _s(spark, root, replace(new.p, last_year=last_year)).start_from({
+        "project_insured": new.stage(insured, "project_insured"), "rates": new.rates, "discharge_period_summary": keep_table(new.discharge_period_summary, "discharge_period_summary")})
+    new.start_from({"discharge_period_summary": old.discharge_period_summary})
+    plans = []
+    for s in (old, new):
+        publish_bundle({"pathway_cases": s.pathway_cases, "bed_demand": s.bed_demand}, out)
+        plans.append(read_published(spark, out)["bed_demand"])
+    return beds.compare_bed_plans(*plans)
+
+
 def bed_audit(spark, root, params=None) -> DataFrame:
     """Target-year audit per tracer: the case funnel beside the bed factors and beds."""
     s = _s(spark, root, params)

@@ -107,6 +107,13 @@ class Scenario:
 
         return self.stage(pop.project_insured(self.census_by_cohort, self.insured_share), "project_insured")
 
+    @cached_property
+    def census_editions(self) -> DataFrame:
+        from wardcast.plans import population as pop
+
+        return pop.compare_census_editions(self.table("census_previous_edition"), self.census_by_cohort, self.insured_by_cohort,
+                                           pop.census_communes(self.table("census")), self.strata, self.p)
+
     # -- cases ---------------------------------------------------------------
     @cached_property
     def rates(self) -> DataFrame:
