@@ -22,7 +22,7 @@ class OrphanDiagnosesError(ValueError):
     """Portfolio diagnoses have no projected cases under their pathway."""
 
 
-def _specialty_lookup(portfolio: DataFrame, kind: str) -> DataFrame:
+def specialty_lookup(portfolio: DataFrame, kind: str) -> DataFrame:
     spec = strip_ws("specialty")
     return (
         portfolio.where(F.col("kind") == kind)
@@ -44,7 +44,7 @@ def clean_medical_visits(visits: DataFrame, portfolio: DataFrame) -> DataFrame:
     v = visits.where(F.col("kind") == "medical").select(
         "visit_id", "patient_id", "visit_date", F.col("visit_year").alias("year"), clinic_key("unit_desc").alias("_name")
     )
-    lookup = _specialty_lookup(portfolio, "medical")
+    lookup = specialty_lookup(portfolio, "medical")
     j = v.join(lookup, v["_name"] == lookup["_key"], "left")
     return j.select("visit_id", "patient_id", "visit_date", "year", "specialty")
 

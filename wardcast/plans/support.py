@@ -10,7 +10,7 @@ hot item or a frequent patient.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.numbers import distinct_with_null
@@ -43,16 +43,24 @@ QUANTITY_FEEDS = ("pathology",)
 PAIRED_FEEDS = ("lab", "pharmacy")
 
 
-def clean_exams(exams: DataFrame, codes: tuple[tuple[str, str, str], ...] = SETTING_CODES) -> DataFrame:
-    """One row per exam row with its care setting (null when the code is unknown)."""
+def exam_setting(codes: tuple[tuple[str, str, str], ...] = SETTING_CODES) -> Column:
+    """Care setting of an exam row; null when its feed doesn't know the code."""
     mapping = F.create_map(*[x for f, c, s in codes for x in (F.lit(f"{f}|{c}"), F.lit(s))])
     setting = F.try_element_at(mapping, F.concat_ws("|", F.col("feed"), F.col("setting")))
-    setting = F.when(F.col("setting").isNull() | F.col("feed").isNull(), F.lit(None).cast("string")).otherwise(setting)
-    keep = ~(F.col("feed").isin(list(QUANTITY_FEEDS)) & F.col("item").isNull())
+    return F.when(F.col("setting").isNull() | F.col("feed").isNull(), F.lit(None).cast("string")).otherwise(setting)
+
+
+def has_item() -> Column:
+    """False for rows of feeds with quantities that don't name what was examined."""
+    return ~(F.col("feed").isin(list(QUANTITY_FEEDS)) & F.col("item").isNull())
+
+
+def clean_exams(exams: DataFrame, codes: tuple[tuple[str, str, str], ...] = SETTING_CODES) -> DataFrame:
+    """One row per exam row with its care setting (null when the code is unknown)."""
     amount = F.when(F.col("feed").isin(list(QUANTITY_FEEDS)), F.col("quantity")).otherwise(F.lit(1.0))
-    return exams.where(keep).select(
+    return exams.where(has_item()).select(
         "exam_id", "feed", "patient_id", F.col("exam_year").alias("year"), "item",
-        setting.alias("setting"), amount.cast("double").alias("amount"),
+        exam_setting(codes).alias("setting"), amount.cast("double").alias("amount"),
     )
 
 

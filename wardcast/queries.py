@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.params import PlanningParams
-from wardcast.plans import beds, calendar, capacity, cases, emergency, outpatient, population, sizing, support, theatres, tracer_history
+from wardcast.plans import beds, calendar, capacity, cases, emergency, history_checks, outpatient, population, sizing, support, theatres, tracer_history
 from wardcast.scenario import CASE_STAGES, Scenario
 from wardcast.session import keep_table, run_folder
 from wardcast.sources.sheets import read_sheets
@@ -40,6 +40,16 @@ def _save_stages(s: Scenario, names: Sequence[str], out: str, partition_by: Mapp
     return [s.save(name, f"{out.rstrip('/')}/{name}", (partition_by or {}).get(name)) for name in names][-1]
 
 
+# -- history ------------------------------------------------------------------
+def check_history(spark, root, params=None, out_dir=None) -> DataFrame:
+    """Faults of the history tables per check and year; saves the faulty rows of each table with the checks they fail."""
+    s = _s(spark, root, params)
+    tables = {name: s.table(name) for name in history_checks.CHECKS}
+    out = _out(spark, out_dir, "check_history")
+    write_bundle(history_checks.faulty_rows(tables, s.table("portfolio"), s.p), out)
+    return history_checks.count_faults(tables, read_bundle(spark, out, list(tables)))
+
+
 # -- population ---------------------------------------------------------------
 def clean_census(spark, root, params=None) -> DataFrame:
     s = _s(spark, root, params)
