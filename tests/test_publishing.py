@@ -1,9 +1,10 @@
-"""Published sets of tables: replaced as a whole, and only by a run that ends."""
+"""Result tables: published sets are replaced as a whole, and CSV output reads back in its encoding."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from wardcast.sources.sinks import publish_bundle, read_published
+from wardcast.sources.sinks import publish_bundle, read_published, write_table
+from wardcast.sources.tables import read_csv_set
 
 
 def test_a_set_is_replaced_at_once_and_survives_a_failed_run(spark, tmp_path):
@@ -27,3 +28,10 @@ def test_a_set_is_replaced_at_once_and_survives_a_failed_run(spark, tmp_path):
     for _ in range(2):
         publish_bundle(tables(7), root)
         assert sizes() == {"a": 7, "b": 7}
+
+
+def test_csv_output_reads_back_in_its_encoding(spark, tmp_path):
+    rows = spark.createDataFrame([("Ñuñoa, \"centro\"", 1.5), (None, 2.0)], "`región` string, beds double")
+    for encoding in ("UTF-8", "ISO-8859-1"):
+        path = write_table(rows, str(tmp_path / encoding), "csv", encoding=encoding)
+        assert {tuple(r) for r in read_csv_set(spark, [path], rows.schema, encoding).collect()} == {("Ñuñoa, \"centro\"", 1.5), (None, 2.0)}

@@ -14,6 +14,11 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def decoded(c, encoding: str) -> Column:
+    """The text of raw lines, which Spark reads as UTF-8 whatever their encoding."""
+    return _col(c) if encoding.upper() == "UTF-8" else F.decode(_col(c).cast("binary"), encoding)
+
+
 def strip_ws(c) -> Column:
     """Remove all Unicode white space at both ends (``trim`` only strips spaces)."""
     return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardcast.functions.text import decoded
+
 
 def numbered_lines(spark: SparkSession, paths: list[str], encoding: str = "UTF-8") -> DataFrame:
     """All lines of all files with their number in the file: ``sheet, line, lines, text``.
@@ -19,9 +21,8 @@ def numbered_lines(spark: SparkSession, paths: list[str], encoding: str = "UTF-8
     row per block, so no line has to be sorted or shuffled to get its number.
     """
     meta = F.col("_metadata")
-    text = F.col("value") if encoding.upper() == "UTF-8" else F.decode(F.col("value").cast("binary"), encoding)
     read = spark.read.option("recursiveFileLookup", "true").text(paths).select(
-        meta["file_path"].alias("sheet"), meta["file_block_start"].alias("block"), F.monotonically_increasing_id().alias("id"), text.alias("text"))
+        meta["file_path"].alias("sheet"), meta["file_block_start"].alias("block"), F.monotonically_increasing_id().alias("id"), decoded("value", encoding).alias("text"))
     blocks = read.groupBy("sheet", "block").agg(F.min("id").alias("first_id"), F.count("*").alias("n"))
     of_sheet = Window.partitionBy("sheet")
     before = F.sum("n").over(of_sheet.orderBy("block")) - F.col("n")

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wardcast.functions.text import decoded
+
 _POP_YEARS = range(2017, 2041)
 _PREVIOUS_POP_YEARS = range(2017, 2036)
 
@@ -81,10 +83,10 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     raise ValueError(f"unsupported format {fmt!r}")
 
 
-def csv_layouts(spark: SparkSession, paths: list[str], sep: str = ",") -> dict[tuple[str, ...], list[str]]:
+def csv_layouts(spark: SparkSession, paths: list[str], sep: str = ",", encoding: str = "UTF-8") -> dict[tuple[str, ...], list[str]]:
     """All files under ``paths`` by the column names in their first line, found in one scan."""
     meta = F.col("_metadata")
-    lines = spark.read.text(paths).select(meta["file_path"].alias("file"), meta["file_block_start"].alias("start"), F.monotonically_increasing_id().alias("line"), "value")
+    lines = spark.read.text(paths).select(meta["file_path"].alias("file"), meta["file_block_start"].alias("start"), F.monotonically_increasing_id().alias("line"), decoded("value", encoding).alias("value"))
     headers = lines.where("start = 0").groupBy("file").agg(F.min_by("value", "line").alias("header"))
     by_header = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
     layouts: dict[tuple[str, ...], list[str]] = {}
@@ -103,7 +105,7 @@ def read_csv_set(spark: SparkSession, paths: list[str], schema: T.StructType,
     Columns that a layout lacks are null, and so are values of another type.
     """
     frames = []
-    for header, files in csv_layouts(spark, paths, sep).items():
+    for header, files in csv_layouts(spark, paths, sep, encoding).items():
         # Names that repeat or aren't asked for only hold a place.
         places = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(header))])
         raw = spark.read.schema(places).option("header", "true").option("encoding", encoding).option("sep", sep).csv(files)
