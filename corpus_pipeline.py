@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardcast.llm import decontamination, languages, packing, quality_model, simhash
+from wardcast.llm import decontamination, languages, packing, quality_model, simhash, token_ids
+from wardcast.llm.queries import vocabulary
 from wardcast.session import keep_table
 from wardcast.sources.tables import table_path
 
@@ -54,11 +55,11 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Pack the texts into sequences of byte tokens, each text followed by an end token.
+    """Pack the tokens of the cleaned texts, each text followed by an end token, into training sequences.
 
-    Each piece comes with its bytes of the cleaned text; the end token has none.
+    The vocabulary lies in the folder that ``TOKENIZER_DIR`` names.
     """
-    return packing.pack(docs, F.coalesce(F.octet_length("text"), F.lit(0)) + 1, content=F.col("text"))
+    return packing.pack(docs, tokens=token_ids.token_ids("text", vocabulary()))
 
 
 STAGES = [

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from wardcast.llm import packing
+from wardcast.llm import packing, token_ids
+from wardcast.llm.queries import vocabulary
 
 ENGLISH = "the cat and a dog went to see what was in that old house by the sea when it rained".split()
 SPANISH = "el perro y la gata fueron a ver lo que estaba en esa casa vieja del mar cuando llovía".split()
@@ -31,13 +32,17 @@ def tables(spark, tmp_path_factory):
     return folder
 
 
+def text_of(pieces) -> str:
+    return token_ids.load(vocabulary()).decode(np.concatenate(list(pieces)).tolist())
+
+
 def test_all_stages_keep_ordinary_documents_whole(spark, tables):
     packed = corpus_pipeline.run(spark, tables).toPandas()
     texts = dict(spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text").collect())
-    joined = packed.sort_values("piece").groupby("doc_id")["bytes"].apply(b"".join)
+    joined = packed.sort_values("piece").groupby("doc_id")["tokens"].apply(text_of)
     assert set(joined.index) - {200} == {i for i in range(120) if i % 3}
-    assert all(joined[i].decode() == texts[i] for i in joined.index if i != 200)
-    assert 200 in joined.index and b"question" not in joined[200]
+    assert all(joined[i] == texts[i] for i in joined.index if i != 200)
+    assert 200 in joined.index and "question" not in joined[200]
 
 
 def test_documents_stay_when_none_names_its_language(spark, tables):
@@ -64,6 +69,6 @@ def test_an_empty_table_packs_to_nothing(spark, tables):
 def test_pieces_of_a_very_long_document_join_to_it(spark):
     text = np.random.default_rng(1).integers(97, 122, 5_000_000).astype(np.uint8).tobytes().decode()
     docs = spark.createDataFrame([(1, text), (2, None), (3, "é")], "doc_id int, text string")
-    packed = packing.pack(docs, F.coalesce(F.octet_length("text"), F.lit(0)) + 1, content=F.col("text")).toPandas()
-    joined = packed.sort_values("piece").groupby("doc_id")["bytes"].apply(b"".join)
-    assert joined.to_dict() == {1: text.encode(), 2: b"", 3: "é".encode()}
+    packed = packing.pack(docs, tokens=F.transform(F.split("text", ""), F.ascii)).toPandas()
+    joined = packed.sort_values("piece").groupby("doc_id")["tokens"].apply(lambda x: "".join(map(chr, np.concatenate(list(x)))))
+    assert joined.to_dict() == {1: text, 2: "", 3: "é"}

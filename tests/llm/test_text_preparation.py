@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from wardcast.llm import decontamination, languages, licenses, packing, quality_model, quality_rules, simhash, token_count, url_filter, warc
+from wardcast.llm import decontamination, languages, licenses, packing, quality_model, quality_rules, queries, simhash, token_count, token_ids, url_filter, warc
 from wardcast.llm.components import components
 
 # Made-up texts: nulls, no words, repeats, a very long one, and other alphabets.
@@ -196,17 +196,26 @@ def test_standard_licence_texts_headers_and_tags_are_known(spark):
     assert got == {p: name for p, (name, _) in files.items()}
 
 
-def test_packed_pieces_hold_the_texts(spark, docs):
-    texts = [*TEXTS, *TEXTS[8:12]]
-    found = {}
-    for r in corpus_pipeline.pack_sequences(spark, docs, "").where("doc_id is not null").collect():
-        found.setdefault(r.doc_id, []).append((r.start, r.length, bytes(r.bytes)))
-    for i, text in enumerate(texts):
-        pieces = sorted(found[i])
-        assert b"".join(x for *_, x in pieces) == (text or "").encode()
-        assert [len(x) for *_, x in pieces] == [n for _, n, _ in pieces[:-1]] + [pieces[-1][1] - 1]
-    small = packing.pack(docs.coalesce(1), F.octet_length("text"), content=F.col("text"), group_bytes=1)
-    assert small.agg(F.sum(F.octet_length("bytes"))).first()[0] == sum(len((t or "").encode()) for t in [*texts, "no id"])
+def test_packed_pieces_hold_the_tokens_of_the_texts(spark, docs):
+    import sentencepiece
+
+    library = sentencepiece.SentencePieceProcessor(model_file=queries.vocabulary())
+    costs, tokens = {64: 64, 256: 280}, token_ids.token_ids("text", queries.vocabulary())
+    for packed in (corpus_pipeline.pack_sequences(spark, docs, ""), packing.pack(docs.coalesce(1), costs=costs, tokens=tokens, group_tokens=1)):
+        found = {}
+        for r in packed.where("doc_id is not null").collect():
+            assert len(r.tokens) == r.length
+            found.setdefault(r.doc_id, []).append((r.start, r.tokens))
+        for i, text in enumerate([*TEXTS, *TEXTS[8:12]]):
+            assert [x for _, part in sorted(found[i]) for x in part] == [*library.encode(text or ""), library.eos_id()]
+
+
+def test_long_texts_are_encoded_in_parts():
+    library = token_ids.load(queries.vocabulary())
+    for _ in range(2000):
+        text = "".join(rng.choices(["a", "the", " ", " ", "▁", "\n", ".", "é", "梦"], k=rng.randint(0, 40)))
+        parts = list(token_ids.chunks(text, 3))
+        assert " ".join(parts) == text and [x for part in parts for x in library.encode(part)] == library.encode(text), repr(text)
 
 
 def test_passages_are_cut_alike_however_the_benchmark_is_split(spark):

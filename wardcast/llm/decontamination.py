@@ -7,14 +7,21 @@ their occurrences are located from sampled suffix positions.
 
 from __future__ import annotations
 
+import pickle
 import re
-from collections.abc import Iterator
+import uuid
+from array import array
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardcast.llm.warc import create_file, file_system
+from wardcast.session import scratch_folder
+
 # Digits, ASCII letters (lower-cased first) and everything beyond ASCII.
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 SHARD_WORDS = 1 << 18
@@ -27,19 +34,20 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 class Phrases:
-    """The distinct test phrases of a set of items, as numbers over their own vocabulary."""
+    """The distinct test phrases of a set of items, as rows of word numbers over their own vocabulary."""
 
     def __init__(self, items: list[tuple[str | None, str | None]], width: int):
-        self.vocabulary: dict[bytes, int] = {}
+        numbers: dict[bytes, int] = {}
         found: dict[tuple[int, ...], set[str]] = {}
         for item, text in items:
-            words = [self.vocabulary.setdefault(w, len(self.vocabulary) + FIRST_WORD) for w in words_of(text)]
+            words = [numbers.setdefault(w, len(numbers)) for w in words_of(text)]
             for i in range(max(1, len(words) - width + 1) if words else 0):
                 found.setdefault(tuple(words[i : i + width]), set()).update([item] if item is not None else [])
-        self.phrases = sorted(found, key=len, reverse=True)
-        self.items = [sorted(found[p]) for p in self.phrases]
-        self.lengths = np.array([len(p) for p in self.phrases], np.int64)
-        self.shortest = int(self.lengths.min()) if found else 0
+        self.vocabulary = list(numbers)
+        self.items = [sorted(x) for x in found.values()]
+        self.lengths = np.array([len(p) for p in found], np.int64)
+        # Short phrases stand at the right end of their row.
+        self.words = np.array([(0,) * (width - len(p)) + p for p in found], np.int32).reshape(len(found), width)
 
 
 class WaveletMatrix:
@@ -72,12 +80,12 @@ class FMIndex:
         sampled = suffixes % SAMPLING == 0
         self.sampled, self.samples = np.concatenate([[0], np.cumsum(sampled)]), suffixes[sampled]
 
-    def search(self, phrases: list[tuple[int, ...]], lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The range of suffixes that begin with each phrase.  ``phrases`` are sorted by length, longest first."""
+    def search(self, phrases: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The range of suffixes that begin with each phrase: the last ``lengths`` symbols of its row."""
         low, high = np.zeros(len(phrases), np.int64), np.full(len(phrases), len(self.last), np.int64)
         for back in range(1, int(lengths.max(initial=0)) + 1):
             active = np.flatnonzero((lengths >= back) & (low < high))
-            symbol = np.array([phrases[i][-back] for i in active], np.int64)
+            symbol = phrases[active, -back]
             low[active] = self.smaller[symbol] + self.ranks.rank(symbol, low[active])
             high[active] = self.smaller[symbol] + self.ranks.rank(symbol, high[active])
         return low, high
@@ -99,63 +107,56 @@ class FMIndex:
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """Order of all suffixes, by doubling the length that is compared; only ties are sorted again."""
-    n = len(symbols)
-    order = np.argsort(symbols, kind="stable")
-    starts = np.concatenate([[True], np.diff(symbols[order]) != 0])
+    n, bits = len(symbols), int(symbols.max()).bit_length()
+    compared = 62 // bits  # as many symbols as one number holds
+    key = np.zeros(n, np.int64)
+    for ahead in range(compared):
+        key = key << bits | np.roll(symbols, -ahead)
+    order = np.argsort(key)
+    starts = np.concatenate([[True], np.diff(key[order]) != 0])
     rank = np.empty(n, np.int64)
     rank[order] = np.maximum.accumulate(np.where(starts, np.arange(n), 0))
-    compared = 1
-    while True:
-        tied = np.flatnonzero(~starts | ~np.concatenate([starts[1:], [True]]))
-        if not len(tied):
-            return order
+    tied = np.flatnonzero(~starts | ~np.append(starts[1:], True))
+    while len(tied):
         rows = order[tied]
         key = rank[rows] * n + rank[(rows + compared) % n]
-        by_key = np.argsort(key, kind="stable")
-        order[tied], key = rows[by_key], key[by_key]
-        starts[tied] = np.concatenate([[True], np.diff(key) != 0])
-        rank[order[tied]] = np.maximum.accumulate(np.where(starts[tied], tied, 0))
+        by_key = np.argsort(key)
+        order[tied] = rows = rows[by_key]
+        starts = np.concatenate([[True], np.diff(key[by_key]) != 0])
+        rank[rows] = np.maximum.accumulate(np.where(starts, tied, 0))
+        tied = tied[~starts | ~np.append(starts[1:], True)]
         compared *= 2
-
-
-def search_shard(words: np.ndarray, ends: np.ndarray, phrases: Phrases) -> dict[int, tuple[list[dict], set[str]]]:
-    """Spans and items by document.  ``words``: all words of a shard, GAP for those in no phrase; ``ends``: where documents end.
-
-    No phrase reaches across a gap, so each gap is kept once and stretches shorter
-    than any phrase are left out of the index.
-    """
-    bounded = np.insert(words, ends, GAP)
-    inserted = np.zeros(len(bounded), np.int64)
-    inserted[ends + np.arange(len(ends))] = 1
-    original = np.arange(len(bounded)) - np.cumsum(inserted)
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], bounded != GAP, [False]])))
-    begin, end = edges[::2], edges[1::2]
-    long = end - begin >= phrases.shortest
-    marks = np.zeros(len(bounded) + 1, np.int32)
-    np.add.at(marks, begin[long], 1)
-    np.add.at(marks, end[long] + 1, -1)  # with the gap that follows
-    kept = np.flatnonzero(np.cumsum(marks[:-1]) > 0)
-    if not len(kept):
-        return {}
-    index = FMIndex(np.append(bounded[kept], END), len(phrases.vocabulary) + FIRST_WORD)
-    low, high = index.search(phrases.phrases, phrases.lengths)
-    times = np.maximum(high - low, 0)
-    which = np.repeat(np.arange(len(times)), times)
-    rows = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + np.repeat(low, times)
-    at = original[kept[index.locate(rows)]]
-    document = np.searchsorted(ends, at, side="right")
-    first = np.concatenate([[0], ends])[document]
-    found: dict[int, tuple[list[dict], set[str]]] = {}
-    for i in np.lexsort((at, document)):
-        spans, items = found.setdefault(int(document[i]), ([], set()))
-        start = int(at[i] - first[i])
-        stop = start + int(phrases.lengths[which[i]])
-        if spans and start <= spans[-1]["stop"]:
-            spans[-1]["stop"] = max(stop, spans[-1]["stop"])
-        else:
-            spans.append({"start": start, "stop": stop})
-        items.update(phrases.items[which[i]])
-    return found
+    return order
+
+
+class Shard:
+    """Documents whose words are indexed together, all of them, each document followed by a gap."""
+
+    def __init__(self):
+        self.numbers: dict[bytes, int] = {}
+        self.symbols, self.texts, self.starts = array("q"), [], [0]
+
+    def add(self, text: str | None) -> None:
+        numbers = self.numbers
+        self.symbols.extend([numbers.setdefault(w, len(numbers) + FIRST_WORD) for w in words_of(text)])
+        self.symbols.append(GAP)
+        self.texts.append(text)
+        self.starts.append(len(self.symbols))
+
+    def occurrences(self, blocks: Iterable[Phrases]) -> Iterator[tuple[int, dict, list[str]]]:
+        """Document, span of words and items of every place where a phrase stands."""
+        absent = len(self.numbers) + FIRST_WORD  # stands for words that no document has
+        index, starts = FMIndex(np.append(np.array(self.symbols, np.int64), END), absent + 1), np.array(self.starts)
+        for phrases in blocks:
+            number = np.array([self.numbers.get(w, absent) for w in phrases.vocabulary], np.int64)
+            low, high = index.search(number[phrases.words], phrases.lengths)
+            times = np.maximum(high - low, 0)
+            which = np.repeat(np.arange(len(times)), times)
+            at = index.locate(np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + np.repeat(low, times))
+            document = np.searchsorted(starts, at, side="right") - 1
+            first = at - starts[document]
+            for i, start, stop, phrase in zip(document.tolist(), first.tolist(), (first + phrases.lengths[which]).tolist(), which.tolist()):
+                yield i, {"start": start, "stop": stop}, phrases.items[phrase]
 
 
 def without_spans(text: str, spans: list[dict]) -> str:
@@ -184,56 +185,74 @@ def merged(spans: list[dict]) -> list[dict]:
     return out
 
 
-def search_documents(text: Column, blocks: list[Phrases], clean: bool = False) -> Column:
+def write_phrases(benchmark: DataFrame, width: int, block_bytes: int) -> list[str]:
+    """Write the phrases of ``benchmark`` (item_id, text) as files in the shared folder; returns their paths.
+
+    A file has the phrases of items with about ``block_bytes`` of text.
+    """
+    folder = scratch_folder(benchmark.sparkSession, "phrases")
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def written(items: list[tuple[str | None, str | None]]) -> pa.RecordBatch:
+            path = f"{folder}/{uuid.uuid4().hex}"
+            with create_file(path) as out:
+                out.write(pickle.dumps(Phrases(items, width)))
+            return pa.RecordBatch.from_pydict({"path": [path]})
+
+        block, size = [], 0
+        for item, text in ((i.as_py(), t.as_py()) for batch in batches for i, t in zip(*batch.columns)):
+            block.append((item, text))
+            size += len(text or "")
+            if size >= block_bytes:
+                yield written(block)
+                block, size = [], 0
+        if block:
+            yield written(block)
+
+    return [r.path for r in benchmark.select(F.col("item_id").cast("string"), "text").mapInArrow(write, "path string").toLocalIterator()]
+
+
+@lru_cache(maxsize=1)
+def read_phrases(path: str) -> Phrases:
+    """The phrases of one file; a worker holds those of one file at a time."""
+    system, at = file_system(path)
+    with system.open_input_file(at) as file:
+        return pickle.loads(file.read())
+
+
+def search_documents(text: Column, phrase_files: list[str], clean: bool = False) -> Column:
     """Words of each text, the merged spans of words inside phrases, and the items that these come from.
 
-    Each block of phrases is searched for in the whole text, and spans of all
-    blocks are merged.  With ``clean``, also the text without these spans, where
+    Each file of phrases is searched for in the whole text, and spans of all
+    files are merged.  With ``clean``, also the text without these spans, where
     there are any.
     """
 
-    def results(texts: list[str | None], sizes: list[int], shard: list[list[np.ndarray]]) -> Iterator[dict]:
-        ends = np.cumsum(sizes, dtype=np.int64)
-        found = [search_shard(np.concatenate(words), ends, p) for words, p in zip(shard, blocks) if words and p.phrases]
-        for i, n_words in enumerate(sizes):
-            hits = [x[i] for x in found if i in x]
-            spans, items = merged([s for x, _ in hits for s in x]), set().union(*(x for _, x in hits))
-            yield {"n_words": n_words, "spans": spans, "items": sorted(items), "cleaned": without_spans(texts[i], spans) if clean and spans else None}
+    def results(shard: Shard) -> Iterator[dict]:
+        found: dict[int, tuple[list[dict], set[str]]] = {}
+        for i, span, names in shard.occurrences(map(read_phrases, phrase_files)):
+            spans, items = found.setdefault(i, ([], set()))
+            spans.append(span)
+            items.update(names)
+        for i, text in enumerate(shard.texts):
+            spans, items = found.get(i, ((), ()))
+            spans = merged(spans)
+            yield {"n_words": shard.starts[i + 1] - shard.starts[i] - 1, "spans": spans, "items": sorted(items), "cleaned": without_spans(text, spans) if clean and spans else None}
 
     @F.arrow_udf(HITS)
     def hits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            out, texts, sizes, shard = [], [], [], [[] for _ in blocks]
-            size = 0
+            out, shard = [], Shard()
             for text in batch:
-                texts.append(text.as_py())
-                words = words_of(texts[-1])
-                for numbered, phrases in zip(shard, blocks):
-                    number = phrases.vocabulary.get
-                    numbered.append(np.fromiter((number(w, GAP) for w in words), np.int32, len(words)))
-                sizes.append(len(words))
-                size += len(words)
-                if size >= SHARD_WORDS:
-                    out += results(texts, sizes, shard)
-                    texts, sizes, shard, size = [], [], [[] for _ in blocks], 0
-            yield pa.array([*out, *results(texts, sizes, shard)], ARROW_HITS)
+                shard.add(text.as_py())
+                if len(shard.symbols) >= SHARD_WORDS:
+                    out += results(shard)
+                    shard = Shard()
+            yield pa.array([*out, *results(shard)], ARROW_HITS)
 
     return hits(text)
 
 
-def phrase_blocks(benchmark: DataFrame, width: int, block_bytes: int) -> Iterator[Phrases]:
-    """The phrases of ``benchmark`` (item_id, text), from blocks of items of about ``block_bytes`` of text."""
-    block, size = [], 0
-    for item, text in benchmark.select(F.col("item_id").cast("string"), "text").toLocalIterator():
-        block.append((item, text))
-        size += len(text or "")
-        if size >= block_bytes:
-            yield Phrases(block, width)
-            block, size = [], 0
-    if block:
-        yield Phrases(block, width)
-
-
 def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 10, block_bytes: int = 1 << 25) -> DataFrame:
     """Which words of each document lie inside a phrase of a benchmark text, and which items they come from.
 
@@ -243,14 +262,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 10, block_byt
     ``items`` (their ids as text, sorted).  Null texts have no words; items without an id
     count as hits but aren't named; other columns are ignored.
 
-    Each block of benchmark items is searched for in all documents, in the same scan.
+    The phrases are written to files first, and each task holds those of one file at
+    a time.  All files are searched for in the same scan of the documents.
     """
-    found = search_documents(F.col("text"), list(phrase_blocks(benchmark, width, block_bytes)))
+    found = search_documents(F.col("text"), write_phrases(benchmark, width, block_bytes))
     searched = docs.select("doc_id", "text").select("doc_id", found.alias("_hits")).select("doc_id", "_hits.n_words", "_hits.spans", "_hits.items")
     return searched.withColumn("n_hit", F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, x: n + x["stop"] - x["start"]))
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 10, block_bytes: int = 1 << 25) -> DataFrame:
     """``docs`` with the same columns and rows, its ``text`` without the passages that :func:`find_leaks` reports."""
-    cleaned = search_documents(F.col("text"), list(phrase_blocks(benchmark, width, block_bytes)), clean=True)["cleaned"]
+    cleaned = search_documents(F.col("text"), write_phrases(benchmark, width, block_bytes), clean=True)["cleaned"]
     return docs.withColumn("text", F.coalesce(cleaned, "text"))

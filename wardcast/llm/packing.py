@@ -54,32 +54,37 @@ def best_fit(lengths: np.ndarray, costs: Mapping[int, float]) -> tuple[np.ndarra
     return bins, np.array([sizes[bisect_left(sizes, u)] for u in used], np.int64)
 
 
-def pack(docs: DataFrame, length: Column, costs: Mapping[int, float] = SEQUENCE_COSTS, group_rows: int = 1 << 18,
-         content: Column | None = None, group_bytes: int = 1 << 24) -> DataFrame:
+def pack(docs: DataFrame, length: Column | None = None, costs: Mapping[int, float] = SEQUENCE_COSTS, group_rows: int = 1 << 18,
+         tokens: Column | None = None, group_tokens: int = 1 << 22) -> DataFrame:
     """Assign every document to sequences; returns one row for each piece of a document.
 
-    ``length`` is a document's number of tokens.  A document longer than the
-    longest sequence is cut into pieces of that length and a rest.  Each task
-    packs the documents it reads, ``group_rows`` at a time, so nothing is shuffled
-    and sequences never depend on another task.
+    Give either ``length``, a document's number of tokens, or ``tokens``, the
+    array of them.  A document longer than the longest sequence is cut into pieces
+    of that length and a rest.  Each task packs the documents it reads,
+    ``group_rows`` at a time, so nothing is shuffled and sequences never depend on
+    another task.
 
     Columns: ``doc_id``, ``piece`` (from 0), ``start`` (its first token) and
     ``length``, then ``sequence`` (an id), ``capacity`` (the sequence's length) and
     ``offset`` in it.  Documents of null or no length take up one piece of length 0, so that each input
     row is found again.  Other columns are ignored; repeated rows are packed each.
 
-    ``content`` is a document's tokens as bytes, one each; tokens at the end may
-    have none.  With it there is one more column, ``bytes``, with those of the
-    piece, and a group also ends at ``group_bytes`` of content.
+    With ``tokens`` there is one more column of that name, with those of the piece,
+    and a group also ends at ``group_tokens``.
     """
-    longest = max(costs)
+    longest, with_tokens = max(costs), tokens is not None
     doc_type = docs.schema["doc_id"].dataType
     schema = T.StructType([T.StructField("doc_id", doc_type), *(T.StructField(n, T.LongType()) for n in ("piece", "start", "length")), T.StructField("sequence", T.StringType()), *(T.StructField(n, T.LongType()) for n in ("capacity", "offset"))])
-    if content is not None:
-        schema.add("bytes", T.BinaryType())
+    if with_tokens:
+        schema.add("tokens", T.ArrayType(T.IntegerType()))
 
     def packed(table: pa.Table, group: str) -> pa.RecordBatch:
-        total = table.column("length").to_numpy()
+        if with_tokens:
+            lists = pa.concat_arrays(table.column("tokens").chunks)
+            places, values = lists.offsets.to_numpy(), lists.values.to_numpy()
+            total = np.diff(places).astype(np.int64)
+        else:
+            total = table.column("length").to_numpy()
         pieces = np.maximum(1, -(-total // longest))
         row = np.repeat(np.arange(len(total)), pieces)
         piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
@@ -88,34 +93,36 @@ def pack(docs: DataFrame, length: Column, costs: Mapping[int, float] = SEQUENCE_
         bins, capacity = best_fit(size[order], costs)
         by_bin = np.argsort(bins, kind="stable")
         order, bins = order[by_bin], bins[by_bin]
-        before = np.cumsum(size[order]) - size[order]
+        row, piece, size = row[order], piece[order], size[order]
+        ends = np.cumsum(size)
+        before = ends - size
         first = np.searchsorted(bins, bins, side="left")
-        columns = [table.column("doc_id").combine_chunks().take(pa.array(row[order])), piece[order], piece[order] * longest, size[order], [f"{group}-{b}" for b in bins], capacity[bins], before - before[first]]
-        if "content" in table.column_names:
-            # Pieces are cut from the buffer that holds all texts, so a long document is never copied as a whole.
-            content = table.column("content").cast(pa.large_binary()).combine_chunks()
-            content = content if isinstance(content, pa.Array) else content.chunk(0)
-            places = np.frombuffer(content.buffers()[1], np.int64)[content.offset :]
-            begin = places[row[order]] + piece[order] * longest
-            end = np.minimum(begin + size[order], places[row[order] + 1])
-            raw = memoryview(content.buffers()[2] or b"")
-            columns.append(pa.array([raw[x:y].tobytes() for x, y in zip(begin.tolist(), end.tolist())], pa.binary()))
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], schema.names)
+        columns = [table.column("doc_id").combine_chunks().take(pa.array(row)), piece, piece * longest, size, [f"{group}-{b}" for b in bins], capacity[bins], before - before[first]]
+        columns = [pa.array(c) for c in columns]
+        if with_tokens:
+            begin = places[row] + piece * longest
+            cut = np.concatenate([values[x:y] for x, y in zip(begin.tolist(), (begin + size).tolist())])
+            columns.append(pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), cut))
+        return pa.RecordBatch.from_arrays(columns, schema.names)
 
     def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        task, held, rows, number = TaskContext.get().partitionId(), [], 0, 0
-        held_bytes = 0
+        task, held, rows, held_tokens, number = TaskContext.get().partitionId(), [], 0, 0, 0
         for batch in batches:
+            if not len(batch):
+                continue
             held.append(batch)
             rows += len(batch)
-            held_bytes += batch.column("content").nbytes if "content" in batch.schema.names else 0
-            if rows >= group_rows or held_bytes >= group_bytes:
+            held_tokens += len(batch.column("tokens").flatten()) if with_tokens else 0
+            if rows >= group_rows or held_tokens >= group_tokens:
                 yield packed(pa.Table.from_batches(held), f"{task}-{number}")
-                held, rows, held_bytes, number = [], 0, 0, number + 1
+                held, rows, held_tokens, number = [], 0, 0, number + 1
         if rows:
             yield packed(pa.Table.from_batches(held), f"{task}-{number}")
 
-    sized = docs.select("doc_id", F.greatest(F.lit(0), F.coalesce(length, F.lit(0))).cast("bigint").alias("length"), *([] if content is None else [content.cast("binary").alias("content")]))
-    return sized.mapInArrow(groups, schema)
+    if with_tokens:
+        measured = F.coalesce(tokens, F.array().cast("array<int>")).alias("tokens")
+    else:
+        measured = F.greatest(F.lit(0), F.coalesce(length, F.lit(0))).cast("bigint").alias("length")
+    return docs.select("doc_id", measured).mapInArrow(groups, schema)

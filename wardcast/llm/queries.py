@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardcast.llm import bottom_sketch, decontamination, hard_negatives, languages, packing, quality_model, quality_rules, simhash, token_count, url_filter, warc, whitening
+from wardcast.llm import bottom_sketch, decontamination, hard_negatives, languages, packing, quality_model, quality_rules, simhash, token_count, token_ids, url_filter, warc, whitening
 from wardcast.session import keep_table, scratch_folder
 from wardcast.sources.tables import table_path
 
@@ -21,10 +21,14 @@ def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
     return simhash.near_duplicate_groups(_table(spark, root, "documents"), shingle_words=3, radius=2)
 
 
+def vocabulary(tokenizer_dir: str | None = None) -> str:
+    """Path of the 32,000-piece vocabulary, in the folder that ``TOKENIZER_DIR`` names by default."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def document_tokens(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count of every document, and whether it exceeds a 4,096-token context."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return token_count.count_tokens(_table(spark, root, "documents"), os.path.join(folder, "piece_bpe_32k.model"), max_tokens=4096)
+    return token_count.count_tokens(_table(spark, root, "documents"), vocabulary(tokenizer_dir), max_tokens=4096)
 
 
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
@@ -71,9 +75,9 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return docs.select("doc_id", "held_out", quality_model.quality_score("statistics", model).alias("score")).withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
 
-def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """Pack all documents, as byte tokens with an end token each, into sequences of 4,096 to 32,768 tokens."""
-    return packing.pack(_table(spark, root, "documents"), F.coalesce(F.octet_length("text"), F.lit(0)) + 1)
+def packed_sequences(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack the tokens of all documents, with an end token each, into sequences of 4,096 to 32,768 tokens."""
+    return packing.pack(_table(spark, root, "documents"), tokens=token_ids.token_ids("text", vocabulary(tokenizer_dir)))
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -38,7 +38,7 @@ def file_system(path: str):
     return fs.FileSystem.from_uri(f"file:///{rest.lstrip('/')}" if scheme == "file" else path)
 
 
-def _create(path: str):
+def create_file(path: str):
     """A new file to write bytes to, in a folder that is made if need be."""
     system, at = file_system(path)
     system.create_dir(at.rpartition("/")[0], recursive=True)
@@ -84,7 +84,7 @@ def write_streams(records: DataFrame, folder: str, date: str) -> DataFrame:
             for row in zip(*(batch.column(c) for c in ("page_id", "url", "html", "digest", "refers_to"))):
                 page_id, url, html, digest, refers_to = (x.as_py() for x in row)
                 if out is None:
-                    out = gzip.GzipFile(fileobj=_create(path), mode="wb", compresslevel=1, mtime=0)
+                    out = gzip.GzipFile(fileobj=create_file(path), mode="wb", compresslevel=1, mtime=0)
                 out.write(record(page_id, url, (html or "").encode(), digest, refers_to, date))
         if out is not None:
             raw = out.fileobj
@@ -108,7 +108,7 @@ def normalise(streams: DataFrame, folder: str) -> DataFrame:
             for source in batch.column("path").to_pylist():
                 archive = f"{folder}/archive-{uuid.uuid4().hex}.warc.gz"
                 (system, at), offset = file_system(source), 0
-                with system.open_input_stream(at, compression=None) as raw, gzip.GzipFile(fileobj=raw) as inflated, _create(archive) as out, _create(f"{archive}.index") as index:
+                with system.open_input_stream(at, compression=None) as raw, gzip.GzipFile(fileobj=raw) as inflated, create_file(archive) as out, create_file(f"{archive}.index") as index:
                     stream = io.BufferedReader(inflated, PIECE)
                     while found := read_record(stream):
                         deflate = zlib.compressobj(6, wbits=31)
