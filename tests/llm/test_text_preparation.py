@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -87,13 +88,17 @@ def test_leaks_match_brute_force_and_go_away(spark, docs):
 
 def test_archives_return_every_page(spark, tmp_path):
     long = "é" * 80
-    rows = [(1, "http://a.example/x y", long), (2, None, long), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (6, "u", "\r\n\r\nWARC/1.1\r\n" * 9), (7, "u", long)]
+    rows = [(1, "http://a.example/x y", long), (2, None, long), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (6, "u", "\r\n\r\nWARC/1.1\r\n" * 9), (7, "u", long), (None, "u", long)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("digest", F.lit("clash"))
     got = {r.page_id: r for r in warc.read_archives(warc.archive_pages(pages, f"file:{tmp_path}/w")).collect()}
     for page_id, _, html in rows:
         payload = (html or "").encode()
         assert (got[page_id].payload_bytes, got[page_id].payload_digest) == (len(payload), hashlib.sha256(payload).hexdigest())
-    assert {i: r.refers_to for i, r in got.items() if r.record_type == "revisit"} == {2: 1, 7: 1}
+    assert {i: r.refers_to for i, r in got.items() if r.record_type == "revisit"} == {2: 1, 7: 1, None: 1}
+    # Of repeated rows one keeps the payload; rows without an id can't be referred to.
+    repeated = spark.createDataFrame([(3, "u", long), (3, "u", long), (3, "v", long), (None, "u", long * 2), (None, "u", long * 2)], pages.drop("digest").schema)
+    again = warc.read_archives(warc.archive_pages(repeated, f"file:{tmp_path}/r")).collect()
+    assert Counter((r.page_id, r.record_type, r.refers_to, r.payload_bytes) for r in again) == {(3, "response", None, 160): 1, (3, "revisit", 3, 160): 2, (None, "response", None, 320): 2}
     assert warc.read_archives(warc.archive_pages(pages.limit(0), f"file:{tmp_path}/e")).count() == 0
 
 
@@ -116,6 +121,12 @@ def test_token_counts_equal_the_library(spark, docs):
     odd = ["".join(rng.choices("abcthe ▁  \n\t.,é梦😀<s>/19", k=rng.randint(0, 50))) for _ in range(3000)] + [a + " " * n + b for n in range(36) for a in ("", "x") for b in ("", "the", "Ω")]
     for text in odd:
         assert transducer.count(text) == transducer.count(text, chunk_chars=5) == len(library.encode(text)), repr(text)
+    # Texts without spaces: the state before a chunk matters only for its first characters.
+    for letters in ("的一是不了人我在有他这中大来上国", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", "a"):
+        text = "".join(rng.choices(letters, k=4000))
+        assert transducer.count(text) == transducer.count(text, chunk_chars=100) == len(library.encode(text))
+        if len(letters) > 1:
+            assert all(len(transducer.chunk_map(text[i : i + 100]).head) < 100 for i in range(0, 4000, 100))
     got = token_count.count_tokens(docs, path, 100).where("doc_id is not null").collect()
     for row in got:
         text = [*TEXTS, *TEXTS[8:12]][row.doc_id] or ""
@@ -159,6 +170,16 @@ def test_url_rules_and_terms(spark):
     assert (got[1].host, got[1].path) == ("www.example.com", "/en/") and (got[-1].host, got[-1].path) == ("", "")
 
 
+def test_url_terms_match_a_plain_scan(spark):
+    strict, soft = url_filter.terms_of(url_filter.STRICT_TERMS), url_filter.terms_of(url_filter.SOFT_TERMS)
+    parts = [*strict[::4], *soft, "house", "s", "1", "é", "PORN"]
+    urls = ["x://" + "".join(x for _ in range(rng.randint(1, 4)) for x in (rng.choice(parts), rng.choice(["", "-", "/", ".", "_", "ü"]))) for _ in range(2000)]
+    found = lambda url, terms: {t for t in terms if re.search(f"(?<![a-z0-9]){re.escape(t)}(?![a-z0-9])", url.lower())}
+    rows = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(rows).collect()}
+    assert got == {i: "block" if found(u, strict) or len(found(u, soft)) >= 2 else "allow" for i, u in enumerate(urls)}
+
+
 def test_packing_keeps_every_token_once(spark):
     sizes = [rng.randint(0, 300) for _ in range(500)] + [None, 0, 5000]
     docs = spark.createDataFrame(list(enumerate(sizes)), "doc_id long, n long").coalesce(2)

@@ -153,7 +153,8 @@ def nearest_template(text: str | Column, templates: Mapping[str, Sequence[str]],
     Parts are the :func:`passages` and single lines.  Vectors hold TF-IDF weights.
     Terms that no template has weigh as much as one that a single text has, so
     that a notice must fill its part, and the part must name the notice's version.
-    An SPDX tag counts as stated, with cosine 1.
+    An SPDX tag counts as stated, with cosine 1.  ``basis`` tells which of both the
+    answer rests on, ``tag`` or ``text``.
     """
     n = max(1, frequencies.get("", 0))
     weight = {t: float(np.log((1 + n) / (1 + frequencies.get(t, 0))) + 1) for texts in templates.values() for x in texts for t in terms_of(x)}
@@ -190,7 +191,7 @@ def nearest_template(text: str | Column, templates: Mapping[str, Sequence[str]],
     def best(text: str | None) -> dict:
         tag = TAG.search(text or "")
         if tag:
-            return {"license": tag[1], "cosine": 1.0}
+            return {"license": tag[1], "cosine": 1.0, "basis": "tag"}
         found = (0.0, None)
         if text and not telling.isdisjoint(terms_of(text)):
             for part in chain(([x] for x in text.split("\n")), passages(text)):
@@ -198,12 +199,12 @@ def nearest_template(text: str | Column, templates: Mapping[str, Sequence[str]],
                 if not telling.isdisjoint(terms):
                     now = compare(terms)
                     found = now if now[0] > found[0] + 1e-9 else found
-        return {"license": found[1], "cosine": min(1.0, found[0])} if found[0] >= min_cosine else {"license": None, "cosine": None}
+        return {"license": found[1], "cosine": min(1.0, found[0]), "basis": "text"} if found[0] >= min_cosine else {}
 
-    @F.arrow_udf("struct<license: string, cosine: double>")
+    @F.arrow_udf("struct<license: string, cosine: double, basis: string>")
     def nearest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array([best(t.as_py()) for t in texts], pa.struct([("license", pa.string()), ("cosine", pa.float64())]))
+            yield pa.array([best(t.as_py()) for t in texts], pa.struct([("license", pa.string()), ("cosine", pa.float64()), ("basis", pa.string())]))
 
     return nearest(F.col(text) if isinstance(text, str) else text)
 
@@ -214,8 +215,8 @@ def scan_licenses(files: DataFrame, templates: Mapping[str, Sequence[str]] | Non
     A file's own notice comes first.  Else the nearest directory at or above it
     whose licence file states one counts; of several such files the most similar,
     then one of them, always the same.  Returns for each input row ``path``, ``license``,
-    ``cosine`` and ``source_path``, the file that states the licence; null where
-    none does.  Null paths inherit nothing, null texts state nothing, and other
+    ``cosine``, ``basis`` (``tag`` or ``text``) and ``source_path``, the file that
+    states the licence; null where none does.  Null paths inherit nothing, null texts state nothing, and other
     columns are ignored.  ``templates`` are texts by licence, :func:`standard_templates` by default.
     """
     templates = standard_templates() if templates is None else templates
@@ -223,11 +224,11 @@ def scan_licenses(files: DataFrame, templates: Mapping[str, Sequence[str]] | Non
     own = keep_table(own, "licenses")
     folder = F.regexp_extract("path", "^(.*)/[^/]*$", 1)
     stated = own.where(F.col("license").isNotNull() & F.rlike("path", F.lit(LICENSE_FILES))).groupBy(folder.alias("folder")).agg(
-        F.max_by(F.struct("license", "cosine", F.col("path").alias("source_path")), F.struct("cosine", F.xxhash64("path"))).alias("stated"))
+        F.max_by(F.struct("license", "cosine", "basis", F.col("path").alias("source_path")), F.struct("cosine", F.xxhash64("path"))).alias("stated"))
     parts = F.split("of", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, F.lit(1), n), "/"))
     folders = own.where("license is null").select(folder.alias("of")).distinct().select("of", F.explode(F.array_distinct(above)).alias("folder"))
     inherited = folders.join(stated, "folder").groupBy("of").agg(F.max_by("stated", F.length("folder")).alias("stated"))
     joined = own.withColumn("of", F.when(F.col("license").isNull(), folder)).join(inherited, "of", "left")
-    return joined.select("path", F.coalesce("license", "stated.license").alias("license"), F.coalesce("cosine", "stated.cosine").alias("cosine"),
+    return joined.select("path", F.coalesce("license", "stated.license").alias("license"), F.coalesce("cosine", "stated.cosine").alias("cosine"), F.coalesce("basis", "stated.basis").alias("basis"),
                          F.when(F.col("license").isNotNull(), F.col("path")).otherwise(F.col("stated.source_path")).alias("source_path"))

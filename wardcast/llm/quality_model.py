@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 STATISTICS = ("words", "word_length", "distinct_words", "distinct_pairs", "repeated_next", "distinct_lines", "upper", "digits", "stops", "marks", "shouts", "bars", "beyond_ascii")
 UPPER, DIGITS, STOPS, MARKS = (np.frombuffer(x, np.uint8) for x in (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:", b"#$%&*<>@\\^_`{}~[]=+/"))
 SUM_TASKS = 16
+# Calibration scores a row with weights that the other parts of the rows gave.
+FOLDS = 4
 
 
 def statistics_of(text: str | None) -> list[float]:
@@ -82,12 +84,14 @@ def fit(labelled: DataFrame, n_features: int = 256, width: float = 3.0, penalty:
     """Learn from ``statistics`` and ``label`` (0 or 1) of every given row.
 
     Each task sums its part of the normal equations, ``SUM_TASKS`` more tasks add
-    these up, and the driver adds their matrices, whatever the number of rows.  Calibration pools
-    label shares over ``bins`` ranges of the ridge score.  Null labels are left
-    out; without any label every text scores 1.
+    these up, and the driver adds their matrices, whatever the number of rows.
+    The sums are kept apart for ``FOLDS`` parts of the rows, so that calibration can
+    score each part with weights learned without it; rows with equal statistics
+    are in one part.  Calibration pools label shares over ``bins`` ranges of that
+    score.  Null labels are left out; without any label every text scores 1.
     """
     k, rng = len(STATISTICS), np.random.default_rng(seed)
-    known = labelled.where("label is not null").select("statistics", F.col("label").cast("double").alias("label"))
+    known = labelled.where("label is not null").select("statistics", F.col("label").cast("double").alias("label"), F.pmod(F.xxhash64("statistics"), F.lit(FOLDS)).cast("int").alias("fold"))
     row = known.agg(F.count("*"), *(f(F.get("statistics", F.lit(i))) for f in (F.avg, F.stddev_pop) for i in range(k))).first()
     empty = QualityModel(*(np.zeros(0) for _ in range(7)))
     if not row[0]:
@@ -95,31 +99,38 @@ def fit(labelled: DataFrame, n_features: int = 256, width: float = 3.0, penalty:
     model = empty._replace(mean=np.array(row[1 : k + 1]), scale=np.maximum(np.array(row[k + 1 :]), 1e-6), directions=rng.normal(0, 1 / width, (k, n_features)), shifts=rng.uniform(0, 2 * np.pi, n_features))
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((n_features + 1, n_features + 2))
+        total = np.zeros((FOLDS, n_features + 1, n_features + 2))
         for batch in batches:
             x = model.features(_matrix(batch.column("statistics")))
-            total += x.T @ np.hstack([x, batch.column("label").to_numpy(zero_copy_only=False)[:, None]])
+            both, fold = np.hstack([x, batch.column("label").to_numpy(zero_copy_only=False)[:, None]]), batch.column("fold").to_numpy()
+            for i in range(FOLDS):
+                total[i] += x[fold == i].T @ both[fold == i]
         yield pa.RecordBatch.from_pydict({"sums": [total.tobytes()]})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((n_features + 1) * (n_features + 2))
+        total = np.zeros(FOLDS * (n_features + 1) * (n_features + 2))
         for batch in batches:
             for part in batch.column("sums"):
                 total += np.frombuffer(part.as_py())
         yield pa.RecordBatch.from_pydict({"sums": [total.tobytes()]})
 
     added = known.mapInArrow(sums, "sums binary").repartition(SUM_TASKS).mapInArrow(add, "sums binary")
-    total = sum(np.frombuffer(r.sums).reshape(n_features + 1, -1) for r in added.toLocalIterator())
-    ridge = penalty * row[0] / n_features * np.eye(n_features + 1)
-    ridge[-1, -1] = 0
-    model = model._replace(weights=np.linalg.solve(total[:, :-1] + ridge, total[:, -1]))
+    parts = sum(np.frombuffer(r.sums).reshape(FOLDS, n_features + 1, -1) for r in added.toLocalIterator())
+
+    def solve(total: np.ndarray) -> np.ndarray:
+        ridge = penalty * total[-1, -2] / n_features * np.eye(n_features + 1)  # that entry is the number of rows
+        ridge[-1, -1] = 0
+        return np.linalg.lstsq(total[:, :-1] + ridge, total[:, -1], rcond=None)[0]
+
+    model = model._replace(weights=solve(parts.sum(axis=0)))
+    without = np.array([solve(parts.sum(axis=0) - part) for part in parts])
 
     @F.arrow_udf("double")
-    def raw_score(statistics: pa.Array) -> pa.Array:
-        return pa.array(model.ridge(_matrix(statistics)))
+    def raw_score(statistics: pa.Array, fold: pa.Array) -> pa.Array:
+        return pa.array((model.features(_matrix(statistics)) * without[fold.to_numpy()]).sum(axis=1))
 
     place = F.least(F.lit(bins), F.greatest(F.lit(0), F.floor((F.col("raw") + 0.5) * bins / 2)))
-    binned = known.select("label", raw_score("statistics").alias("raw")).groupBy(place.alias("bin")).agg(F.avg("raw"), F.avg("label"), F.count("*")).orderBy("bin")
+    binned = known.select("label", raw_score("statistics", "fold").alias("raw")).groupBy(place.alias("bin")).agg(F.avg("raw"), F.avg("label"), F.count("*")).orderBy("bin")
     raw, share, n = np.array([r[1:] for r in binned.toLocalIterator()]).T
     return model._replace(raw=raw, calibrated=isotonic(share, n))
 

@@ -69,9 +69,9 @@ class State(dict):
 class ChunkMap(NamedTuple):
     """What a chunk does to the state before it.
 
-    ``head`` is the part before the chunk's first word start; only its count
-    depends on the state before the chunk.  ``count`` and ``exit`` describe the
-    rest, and ``exit`` is None where the chunk has no word start.
+    ``head`` is the part before the first place that no piece reaches across; only
+    its count depends on the state before the chunk.  ``count`` and ``exit``
+    describe the rest, and ``exit`` is None where the chunk has no such place.
     """
 
     head: str
@@ -204,13 +204,26 @@ class CountingTransducer:
         whole, rest = divmod(run - 1 + alone, self.widest_run)
         return whole + self.short_runs[rest] - alone
 
+    def first_break(self, chunk: str) -> int | None:
+        """The first place in a chunk from which on the state before it doesn't matter."""
+        before = None
+        for i, char in enumerate(chunk):
+            if char == " " or char not in self.chars or (before and before + char not in self.neighbours):
+                return i
+            before = char
+        return None
+
     def chunk_map(self, chunk: str) -> ChunkMap:
-        head, space, rest = chunk.partition(" ")
-        if not space:
-            return ChunkMap(head, 0, None)
-        *words, last = rest.split(" ")
-        state, count = self.run(self.start, SPACE + last)
-        return ChunkMap(head, count + sum(map(self.words.__getitem__, words)), state)
+        at = self.first_break(chunk)
+        if at is None:
+            return ChunkMap(chunk, 0, None)
+        first, *words = chunk[at:].split(" ")
+        state, count = self.run(self.start, first)
+        if words:
+            *words, last = words
+            state, change = self.run(self.start, SPACE + last)
+            count += change + sum(map(self.words.__getitem__, words))
+        return ChunkMap(chunk[:at], count, state)
 
     def compose(self, a: ChunkMap, b: ChunkMap) -> ChunkMap:
         """The map of two neighbouring chunks."""

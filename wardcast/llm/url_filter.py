@@ -3,16 +3,28 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # One of these in a URL is enough to reject it.
-STRICT_TERMS = ("casino", "escort", "hentai", "malware", "phishing", "porn", "porno", "viagra", "warez", "xxx")
+STRICT_TERMS = {
+    "any": ("casino", "hentai", "malware", "phishing", "porn", "porno", "viagra", "warez", "xxx"),
+    "en": ("camgirls", "crackz", "escort", "escorts", "keygen", "pornography", "sportsbook"),
+    "es": ("apuestas", "pornografia", "prostitutas", "tragamonedas", "tragaperras"),
+    "fr": ("pornographie", "prostituees"),
+    "de": ("pornografie", "spielautomaten", "spielothek", "sportwetten"),
+}
 # Harmless alone; several different ones together reject a URL.
-SOFT_TERMS = ("adult", "ads", "bet", "click", "dating", "farm", "free", "loan", "nude", "pills", "poker", "promo", "sex", "spam", "track", "win")
+SOFT_TERMS = {
+    "any": ("ads", "bingo", "bonus", "poker", "promo", "sex", "spam", "webcam"),
+    "en": ("adult", "bet", "betting", "cheap", "click", "crack", "dating", "farm", "free", "gambling", "loan", "loans", "nude", "pills", "prize", "torrent", "track", "win"),
+    "es": ("adultos", "citas", "desnudas", "gana", "gratis", "oferta", "pastillas", "premio", "prestamos", "sexo", "solteras"),
+    "fr": ("adultes", "cadeau", "cul", "gagner", "gratuit", "nue", "pilules", "rencontres", "sexe"),
+    "de": ("erotik", "gewinn", "gewinnen", "gutschein", "kostenlos", "kredit", "nackt", "pillen", "wetten"),
+}
 WORD_CHARS = frozenset(string.ascii_lowercase + string.digits)
 
 
@@ -72,16 +84,22 @@ def rejected_by_terms(url: Column, strict: Sequence[str], soft: Sequence[str], s
     return rejected(url)
 
 
-def judge_urls(pages: DataFrame, allow: Sequence[str] = (), block: Sequence[str] = (), strict: Sequence[str] = STRICT_TERMS,
-               soft: Sequence[str] = SOFT_TERMS, soft_hits: int = 2) -> DataFrame:
+def terms_of(vocabulary: Mapping[str, Sequence[str]]) -> list[str]:
+    """The terms of all languages, each once."""
+    return sorted({term for terms in vocabulary.values() for term in terms})
+
+
+def judge_urls(pages: DataFrame, allow: Sequence[str] = (), block: Sequence[str] = (), strict: Mapping[str, Sequence[str]] = STRICT_TERMS,
+               soft: Mapping[str, Sequence[str]] = SOFT_TERMS, soft_hits: int = 2) -> DataFrame:
     """Per page: ``host``, ``path``, the ``rule`` that decides (else null) and the ``verdict``, allow or block.
 
-    Where no rule fits, the vocabulary decides.  Reads ``page_id`` and ``url`` and
+    Where no rule fits, the vocabulary decides: terms by language, all of which are
+    looked for in every URL.  Reads ``page_id`` and ``url`` and
     ignores other columns; each input row gives one row.  A null URL, or one
     without ``://``, has an empty host and path and fits no rule.
     """
     parts = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     ruled = parts.withColumn("rule", matching_rule(F.col("host"), F.col("path"), [*allow, *block]))
     by_rule = F.when(F.col("rule").isin(*allow), "allow").when(F.col("rule").isNotNull(), "block")
-    by_terms = F.when(rejected_by_terms(F.col("url"), strict, soft, soft_hits), "block").otherwise("allow")
+    by_terms = F.when(rejected_by_terms(F.col("url"), terms_of(strict), terms_of(soft), soft_hits), "block").otherwise("allow")
     return ruled.select("page_id", "host", "path", "rule", F.coalesce(by_rule, by_terms).alias("verdict"))

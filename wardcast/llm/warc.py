@@ -169,14 +169,16 @@ def read_members(index: DataFrame) -> DataFrame:
 def mark_revisits(pages: DataFrame, min_bytes: int = 100) -> DataFrame:
     """Add ``digest`` and ``refers_to``: the smallest page with the same payload, null on that page itself.
 
-    Payloads under ``min_bytes`` never refer to others.  A repeated page id keeps
-    its payload once and is a revisit of itself otherwise only if a smaller id has it.
+    Payloads under ``min_bytes`` never refer to others.  Of repeated rows of that page
+    the first one keeps the payload and the others refer to it.  Pages without an id
+    come last, and nothing can refer to them.
     """
     payload = F.coalesce("html", F.lit(""))
-    hashed = pages.select("page_id", "url", "html", F.sha2(payload, 256).alias("digest"))
-    repeated = hashed.where(F.octet_length(F.coalesce("html", F.lit(""))) >= min_bytes).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    place = F.struct(F.isnull("page_id").alias("unnamed"), "page_id", F.monotonically_increasing_id().alias("row"))
+    hashed = pages.select("page_id", "url", "html", F.sha2(payload, 256).alias("digest"), place.alias("place"))
+    repeated = hashed.where(F.octet_length(payload) >= min_bytes).groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("copies")).where("copies > 1")
     joined = hashed.join(repeated, "digest", "left")
-    return joined.select("page_id", "url", "html", "digest", F.when(F.col("first") < F.coalesce("page_id", F.lit((1 << 63) - 1)), F.col("first")).alias("refers_to"))
+    return joined.select("page_id", "url", "html", "digest", F.when(F.col("first") < F.col("place"), F.col("first.page_id")).alias("refers_to"))
 
 
 def archive_pages(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", min_revisit_bytes: int = 100) -> DataFrame:
