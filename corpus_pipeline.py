@@ -59,7 +59,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
     The vocabulary lies in the folder that ``TOKENIZER_DIR`` names.
     """
-    return packing.pack(docs, tokens=token_ids.token_ids("text", vocabulary()))
+    return packing.pack(docs, tokens=F.col("text"), encode=token_ids.encoder(vocabulary()))
 
 
 STAGES = [

@@ -221,8 +221,8 @@ def test_packed_pieces_hold_the_tokens_of_the_texts(spark, docs):
     import sentencepiece
 
     library = sentencepiece.SentencePieceProcessor(model_file=queries.vocabulary())
-    costs, tokens = {64: 64, 256: 280}, token_ids.token_ids("text", queries.vocabulary())
-    for packed in (corpus_pipeline.pack_sequences(spark, docs, ""), packing.pack(docs.coalesce(1), costs=costs, tokens=tokens, group_tokens=1)):
+    costs, encode = {64: 64, 256: 280}, token_ids.encoder(queries.vocabulary())
+    for packed in (corpus_pipeline.pack_sequences(spark, docs, ""), packing.pack(docs.coalesce(1), costs=costs, tokens=F.col("text"), encode=encode, group_tokens=1)):
         found = {}
         for r in packed.where("doc_id is not null").collect():
             assert len(r.tokens) == r.length

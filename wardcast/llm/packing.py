@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -55,11 +55,12 @@ def best_fit(lengths: np.ndarray, costs: Mapping[int, float]) -> tuple[np.ndarra
 
 
 def pack(docs: DataFrame, length: Column | None = None, costs: Mapping[int, float] = SEQUENCE_COSTS, group_rows: int = 1 << 18,
-         tokens: Column | None = None, group_tokens: int = 1 << 22) -> DataFrame:
+         tokens: Column | None = None, encode: Callable[[pa.Array], pa.ListArray] | None = None, group_tokens: int = 1 << 21) -> DataFrame:
     """Assign every document to sequences; returns one row for each piece of a document.
 
     Give either ``length``, a document's number of tokens, or ``tokens``, the
-    array of them.  A document longer than the longest sequence is cut into pieces
+    array of them.  With ``encode``, ``tokens`` is a column of texts instead, which that
+    function turns into arrays where they are packed.  A document longer than the longest sequence is cut into pieces
     of that length and a rest.  Each task packs the documents it reads,
     ``group_rows`` at a time, so nothing is shuffled and sequences never depend on
     another task.
@@ -112,6 +113,8 @@ def pack(docs: DataFrame, length: Column | None = None, costs: Mapping[int, floa
         for batch in batches:
             if not len(batch):
                 continue
+            if encode is not None:
+                batch = pa.RecordBatch.from_arrays([batch.column("doc_id"), encode(batch.column("tokens"))], ["doc_id", "tokens"])
             held.append(batch)
             rows += len(batch)
             held_tokens += len(batch.column("tokens").flatten()) if with_tokens else 0
@@ -121,7 +124,9 @@ def pack(docs: DataFrame, length: Column | None = None, costs: Mapping[int, floa
         if rows:
             yield packed(pa.Table.from_batches(held), f"{task}-{number}")
 
-    if with_tokens:
+    if encode is not None:
+        measured = tokens.alias("tokens")
+    elif with_tokens:
         measured = F.coalesce(tokens, F.array().cast("array<int>")).alias("tokens")
     else:
         measured = F.greatest(F.lit(0), F.coalesce(length, F.lit(0))).cast("bigint").alias("length")

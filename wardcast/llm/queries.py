@@ -77,7 +77,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack the tokens of all documents, with an end token each, into sequences of 4,096 to 32,768 tokens."""
-    return packing.pack(_table(spark, root, "documents"), tokens=token_ids.token_ids("text", vocabulary(tokenizer_dir)))
+    return packing.pack(_table(spark, root, "documents"), tokens=F.col("text"), encode=token_ids.encoder(vocabulary(tokenizer_dir)))
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 CHUNK_CHARS = 1 << 18
 
@@ -34,18 +32,21 @@ def chunks(text: str, chunk_chars: int = CHUNK_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
-def token_ids(text: str | Column, model_path: str, end: bool = True) -> Column:
-    """The tokens of ``text`` under the sentencepiece BPE model at ``model_path``, and with ``end`` its end token after them.
+def encoder(model_path: str, end: bool = True) -> Callable[[pa.Array], pa.ListArray]:
+    """A function that turns texts into their tokens under the sentencepiece BPE model at ``model_path``.
 
-    Null and empty texts have no other tokens.  The path must be readable on every
-    executor; each Python worker loads it once.
+    With ``end`` the model's end token follows each text.  Null and empty texts have
+    no other tokens.  The path must be readable on every executor; each Python
+    worker loads it once.
     """
 
-    @F.arrow_udf("array<int>")
-    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encode(texts: pa.Array) -> pa.ListArray:
         model = load(model_path)
-        last = [model.eos_id()] if end else []
-        for texts in batches:
-            yield pa.array([[*chain.from_iterable(map(model.encode, chunks(x.as_py() or ""))), *last] for x in texts], pa.list_(pa.int32()))
-
-    return encoded(F.col(text) if isinstance(text, str) else text)
+        last, sizes, parts = np.array([model.eos_id()] if end else [], np.int32), [0], []
+        for text in texts:
+            tokens = [*(np.array(model.encode(x), np.int32) for x in chunks(text.as_py() or "")), last]
+            parts += tokens
+            sizes.append(sum(map(len, tokens)))
+        return pa.ListArray.from_arrays(np.cumsum(sizes, dtype=np.int32), np.concatenate([last[:0], *parts]))
+
+    return encode
