@@ -252,6 +252,13 @@ def test_passages_are_cut_alike_however_the_benchmark_is_split(spark):
         assert [(s.start, s.stop) for s in spans] == [(0, 15)]
 
 
+def test_a_shard_may_end_with_the_last_text(spark):
+    text = "word " * decontamination.SHARD_WORDS + "the passage"
+    rows = spark.createDataFrame([(1, text), (2, None), (3, text)], "doc_id long, text string").coalesce(1)
+    found = decontamination.find_leaks(rows, spark.createDataFrame([(1, "the passage")], "item_id long, text string"))
+    assert [(r.doc_id, r.n_hit) for r in found.orderBy("doc_id").collect()] == [(1, 2), (2, 0), (3, 2)]
+
+
 def test_one_row_of_each_group_stays(spark):
     a, b, c, d = (" ".join(f"{x}{i}" for i in range(60)) for x in "abcd")
     # Repeated rows, rows without an id, and two texts under id 2, one of them a copy of text 1.

@@ -248,7 +248,9 @@ def search_documents(text: Column, phrase_files: list[str], clean: bool = False)
                 if len(shard.symbols) >= SHARD_WORDS:
                     out += results(shard)
                     shard = Shard()
-            yield pa.array([*out, *results(shard)], ARROW_HITS)
+            if shard.texts:
+                out += results(shard)
+            yield pa.array(out, ARROW_HITS)
 
     return hits(text)
 
