@@ -2,7 +2,7 @@
 
 import random
 
-from wardcast.llm.bottom_sketch import near_duplicate_groups
+from wardcast.llm.bottom_sketch import candidate_links, inverted_lists, near_duplicate_groups
 
 
 def groups_by_hand(rows, size, similarity):
@@ -43,6 +43,13 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert sorted(map(tuple, found.collect())) == groups_by_hand(numbered, 2, 80)
 
 
+def test_all_members_of_a_long_list_are_compared_unless_connected(spark):
+    classes = spark.range(120).selectExpr("id as class", "5L as n", "array(7L, 8L) as retained")
+    known = spark.range(100).selectExpr("id as class", "0L as component")
+    found = candidate_links(inverted_lists(classes), known, 80)
+    assert sorted(map(tuple, found.collect())) == [(a, b) for a in range(120) for b in range(max(a + 1, 100), 120)]
+
+
 def test_rows_without_id_and_empty_tables(spark):
     docs = spark.createDataFrame([(None, "a b c d"), (3, "a b c d"), (3, "a b c d"), (None, "x y"), (4, None)], "doc_id bigint, text string")
     found = sorted(map(tuple, near_duplicate_groups(docs, 2, 80).collect()), key=str)

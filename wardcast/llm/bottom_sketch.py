@@ -1,8 +1,7 @@
 """Near duplicates by the similarity of word shingles, found through bottom-k sketches.
 
-One hash function orders all shingles.  A document's sketch holds its smallest
-values, which are a random sample of its set; similar documents retain mostly the
-same ones.
+One order ranks all shingles, rare ones first.  A document's sketch holds the first
+of its set, so many that two similar documents always have one in common.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardcast.llm.components import components
@@ -21,8 +20,9 @@ from wardcast.session import keep_table
 SPACE = re.compile(rb"[\x20\x09-\x0D]")
 PIECE_BYTES = 1 << 22
 KNOWN_WORDS = 1 << 19
-RETAINED = 64
-NEIGHBOURS = 16
+# Texts that show which shingles are common, and how many of those the order knows.
+ORDER_TEXTS = 8192
+ORDER_SHINGLES = 1 << 17
 # Odd numbers that spread the bits of a product (from the SplitMix64 generator).
 SPREAD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 
@@ -71,8 +71,47 @@ def shingle_set(text: str | None, shingle_words: int, known: WordHashes) -> np.n
     return np.unique(in_order(words, min(shingle_words, len(words)))) if len(words) else words
 
 
-def sketch(text: str, shingle_words: int):
-    """Size of each text's shingle set, a digest of the set, and its smallest hashes in order."""
+def common_shingles(docs: DataFrame, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that several of about ``ORDER_TEXTS`` texts have, sorted, and the number of these texts.
+
+    They only decide which shingles come last in the order.  Groups are the same by
+    any order; by this one fewer texts are compared.
+    """
+
+    @F.arrow_udf("array<bigint>")
+    def sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = WordHashes()
+        for texts in batches:
+            yield pa.array([shingle_set(x.as_py(), shingle_words, known).view(np.int64) for x in texts], pa.list_(pa.int64()))
+
+    some = docs.select("text").sample(min(1.0, ORDER_TEXTS / max(1, docs.count())), seed=1)
+    counts = some.select(F.explode(sets("text")).alias("shingle")).groupBy("shingle").agg(F.count("*").alias("texts"))
+    found = counts.where("texts > 2").orderBy(F.desc("texts"), "shingle").limit(ORDER_SHINGLES).toArrow()
+    shingles, texts = found["shingle"].to_numpy().view(np.uint64), found["texts"].to_numpy()
+    order = np.argsort(shingles)
+    return shingles[order], texts[order]
+
+
+def first_in_order(shingles: np.ndarray, size: int, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The first ``size`` of a sorted set: those not known as common by their hashes, then the others, rarest first."""
+    known, texts = common
+    if not len(known):
+        return shingles[:size]
+    at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
+    is_common = known[at] == shingles
+    rare = shingles[~is_common][:size]
+    if len(rare) == size:
+        return rare
+    rest = shingles[is_common]
+    return np.concatenate([rare, rest[np.argsort(texts[at[is_common]], kind="stable")][: size - len(rare)]])
+
+
+def sketch(text: str, shingle_words: int, similarity: int, common: tuple[np.ndarray, np.ndarray]) -> Column:
+    """Size of each text's shingle set, a digest of the set, and its first shingles in order.
+
+    A similar set lacks at most ``100 - similarity`` percent of them.  One more than
+    that is retained.
+    """
 
     @F.arrow_udf("struct<n: bigint, digest: binary, retained: array<bigint>>")
     def sketched(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -81,7 +120,7 @@ def sketch(text: str, shingle_words: int):
         known = WordHashes()
         for texts in batches:
             sets = [shingle_set(x.as_py(), shingle_words, known) for x in texts]
-            kept = [s[:RETAINED].view(np.int64) for s in sets]
+            kept = [first_in_order(s, len(s) * (100 - similarity) // 100 + 1, common).view(np.int64) for s in sets]
             ends = np.cumsum([0, *map(len, kept)], dtype=np.int32)
             retained = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(kept)) if kept else pa.array([], pa.int64()))
             yield pa.StructArray.from_arrays([pa.array([len(s) for s in sets], pa.int64()), pa.array([xxh128_digest(s.tobytes()) for s in sets], pa.binary()), retained], ["n", "digest", "retained"])
@@ -89,103 +128,66 @@ def sketch(text: str, shingle_words: int):
     return sketched(F.col(text))
 
 
-def shared_runs(classes: DataFrame) -> DataFrame:
-    """The inverted lists: for every three values that a set retains side by side, the other columns of its row.
+def may_be_similar(x: str, y: str, similarity: int) -> Column:
+    """False if two members of a list, ``x`` and ``y``, have too few shingles from this one on to be similar.
 
-    Among the values of two similar sets, in order, fewer than a fifth are in one
-    set only, so they have many runs of three in common.  Lists for single values
-    would hold every text with some common word pair.  Of sets with 4 or 5
-    shingles two values side by side are enough, and smaller sets are similar
-    only if they are equal.
+    Sets of a and b shingles are similar if they share ``similarity * (a + b) /
+    (100 + similarity)``.  The first one they share has all others behind it.
     """
-    members = [c for c in classes.columns if c != "retained"]
-
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, owners = [], []
-            for i, retained in enumerate(batch.column("retained")):
-                values = retained.values.to_numpy().view(np.uint64)
-                for size in (3, 2) if len(values) in (4, 5) else (3,) if len(values) > 5 else ():
-                    keys.append(in_order(values, size))
-                    owners.append(np.full(len(keys[-1]), i))
-            if keys:
-                at = pa.array(np.concatenate(owners))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), *(batch.column(c).take(at) for c in members)], ["key", *members])
-
-    return classes.mapInArrow(listed, ", ".join(f"{c} bigint" for c in ["key", *members]))
-
-
-def candidate_links(classes: DataFrame, similarity: int, reach: int, leaders: int, lists: int, ties: Column) -> DataFrame:
-    """Pairs ``a`` < ``b`` of classes that share inverted lists and aren't known to be connected.
-
-    ``classes`` has ``class``, the size ``n`` of its set, the values ``retained``,
-    the ``component`` it is known to be in, and ``rank``.  Each list is sorted by
-    rank, then by ``ties``, and every member is paired with the first ``leaders`` and with the
-    ``reach`` before it, so the number of pairs grows with that of members, not with its
-    square.  Pairs of one component are left out, so are sizes that don't allow
-    the ``similarity`` (in percent), and larger sets that meet in fewer than
-    ``lists`` lists.
+    left = F.least(F.col(f"{x}.n") - F.col(f"{x}.place"), F.col(f"{y}.n") - F.col(f"{y}.place"))
+    return (100 + similarity) * left >= similarity * (F.col(f"{x}.n") + F.col(f"{y}.n"))
+
+
+def pairs_of(members: DataFrame) -> DataFrame:
+    """Each pair of classes once, from the columns ``x`` and ``y``, as ``a`` < ``b``."""
+    return members.select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).distinct()
+
+
+def inverted_lists(classes: DataFrame) -> DataFrame:
+    """The classes that retain a ``key``, for every key that two or more retain.
+
+    ``x`` is the member: its ``class``, the size ``n`` of its set and the ``place`` of
+    the key in it.  ``before`` is the one before it by size, ``leader`` the smallest.
     """
-    columns = ["key", "rank", "class", "n", "component"]
-    KEY, CLASS, SIZE, COMPONENT, PLACE = 0, 2, 3, 4, 5
-
-    def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        carried, done = np.zeros((6, 0), np.int64), 0  # what later members of the last list are paired with
-        for batch in batches:
-            old, size = carried.shape[1], len(batch)
-            fresh = np.stack([*(batch.column(c).to_numpy() for c in columns), np.arange(done, done + size)])
-            rows, done = np.concatenate([carried, fresh], axis=1), done + size
-            starts = np.concatenate([[True], np.diff(rows[KEY]) != 0])
-            start = np.maximum.accumulate(np.where(starts, np.arange(old + size), 0))
-            pairs = []
-            for back in range(1, reach + 1):
-                at = np.arange(max(old, back), old + size)
-                at = at[rows[KEY, at] == rows[KEY, at - back]]
-                if not len(at):
-                    break
-                at = at[rows[PLACE, at] - rows[PLACE, at - back] <= reach]
-                pairs.append((at - back, at))
-            for ahead in range(leaders):
-                at = old + np.flatnonzero(start[old:] + ahead < np.arange(old, old + size))
-                at = at[rows[PLACE, at] - rows[PLACE, start[at] + ahead] > reach]
-                pairs.append((start[at] + ahead, at))
-            x, y = (rows[:, np.concatenate(side)] for side in zip(*pairs))
-            small, large = np.minimum(x[SIZE], y[SIZE]), np.maximum(x[SIZE], y[SIZE])
-            fits = (x[COMPONENT] != y[COMPONENT]) & (100 * small >= similarity * large)
-            x, y, small = x[CLASS, fits], y[CLASS, fits], small[fits]
-            links, times = np.unique(np.stack([np.minimum(x, y), np.maximum(x, y), small]), axis=1, return_counts=True)
-            last = rows[:, start[-1] :]
-            carried = last[:, (np.arange(last.shape[1]) < leaders) | (last[PLACE] >= done - reach)]
-            yield pa.RecordBatch.from_arrays([pa.array(v) for v in (*links, times)], ["a", "b", "n", "times"])
-
-    # Sorted across tasks, since one list may hold a third of all texts.
-    order = ["key", "rank", ties, "class"]
-    sorted_lists = shared_runs(classes).select(columns).repartitionByRange(*order).sortWithinPartitions(*order)
-    met = sorted_lists.mapInArrow(paired, "a bigint, b bigint, n bigint, times bigint").groupBy("a", "b").agg(F.min("n").alias("n"), F.sum("times").alias("times"))
-    return met.where(F.col("times") >= F.least(F.lit(lists), 1 + F.floor(F.col("n") / 16))).select("a", "b")
-
-
-def likely(links: DataFrame, classes: DataFrame) -> DataFrame:
-    """The ``links`` whose similarity is 0.5 or more by the estimate from both sketches.
-
-    The smallest values of both sketches together are a sketch of the union; the
-    share of them that both retain estimates the similarity.  With 64 values a pair
-    at 0.8 falls short of 0.5 once in 100 million.
+    entries = classes.select("class", "n", F.posexplode("retained").alias("place", "key")).select("key", F.struct("class", "n", "place").alias("x"))
+    # Equal sizes are mixed anew in each list, so that a member has another neighbour in every one.
+    by_size = Window.partitionBy("key").orderBy("x.n", F.xxhash64("key", "x.class"))
+    near = entries.select("key", "x", F.lag("x").over(by_size).alias("before"), F.first("x").over(by_size).alias("leader"), F.lead("x.class").over(by_size).alias("next"))
+    return near.where("before is not null or next is not null").drop("next")
+
+
+def first_candidates(lists: DataFrame, similarity: int) -> DataFrame:
+    """Each member of a list with the one before it and with the leader."""
+    met = lists.where("before is not null").select("x", F.explode(F.array("before", "leader")).alias("y"))
+    return pairs_of(met.where(may_be_similar("x", "y", similarity)))
+
+
+def candidate_links(lists: DataFrame, known: DataFrame, similarity: int) -> DataFrame:
+    """All pairs that share a list, may be similar and aren't ``known`` to be connected.
+
+    ``known`` has the ``component`` of each ``class`` with a link.  In most lists all
+    members are of one component.  In the others those outside the largest component
+    are paired with all members of other components.
     """
-    known = classes.select("class", "retained")
-    both = links.join(known.toDF("a", "in_a"), "a").join(known.toDF("b", "in_b"), "b")
+    placed = lists.select("key", "x", F.col("x.class").alias("class")).join(known, "class", "left").select("key", "x", F.coalesce("component", "class").alias("component"))
+    sizes = placed.groupBy("key", "component").agg(F.count("*").alias("members"))
+    mixed = sizes.groupBy("key").agg(F.max(F.struct("members", "component")).alias("largest"), F.count("*").alias("parts")).where("parts > 1")
+    members = keep_table(placed.join(mixed, "key").select("key", "x", "component", (F.col("component") != F.col("largest.component")).alias("outside")), "mixed")
+    others = members.select("key", F.col("x").alias("y"), F.col("component").alias("other"), F.col("outside").alias("both"))
+    met = members.where("outside").join(others, "key").where("component <> other and (not both or x.class < y.class)")
+    return pairs_of(met.where(may_be_similar("x", "y", similarity)))
 
-    @F.arrow_udf("boolean")
-    def alike(left: pa.Array, right: pa.Array) -> pa.Array:
-        out = []
-        for x, y in zip(left, right):
-            x, y = x.values.to_numpy().view(np.uint64), y.values.to_numpy().view(np.uint64)
-            values, times = np.unique(np.concatenate([x, y]), return_counts=True)
-            times = times[:RETAINED]
-            out.append(2 * int((times == 2).sum()) >= len(times))
-        return pa.array(out, pa.bool_())
 
-    return both.where(alike("in_a", "in_b")).select("a", "b")
+def likely(links: DataFrame, classes: DataFrame, similarity: int) -> DataFrame:
+    """The ``links`` without those whose sketches show that the sets differ too much.
+
+    Where one sketch ends first in the order, the other holds all that both share up
+    to there.  So the sets share at most these and what the first sketch left out.
+    """
+    known = classes.select("class", "n", "retained")
+    both = links.join(known.toDF("a", "n_a", "in_a"), "a").join(known.toDF("b", "n_b", "in_b"), "b")
+    most = F.size(F.array_intersect("in_a", "in_b")) + F.greatest(F.col("n_a") - F.size("in_a"), F.col("n_b") - F.size("in_b"))
+    return both.where((100 + similarity) * most >= similarity * (F.col("n_a") + F.col("n_b"))).select("a", "b")
 
 
 def shingle_sets(docs: DataFrame, classes: DataFrame, shingle_words: int) -> DataFrame:
@@ -217,23 +219,18 @@ def similar_classes(docs: DataFrame, classes: DataFrame, shingle_words: int, sim
 
     First each member of a list is compared with the smallest set and with a
     neighbour of its own size, another one in each list.  That connects most of
-    each group.  Then the members of a list that are
-    still apart are compared, those with most links first: a text that many others
-    were made from is similar to all of them, while they may differ too much from
-    each other.
+    each group.  Then all members of a list that are still apart are compared.
     """
-    def compared(known: DataFrame, **how) -> DataFrame:
-        links = keep_table(likely(candidate_links(known, similarity, **how), classes), "likely")
+    def compared(candidates: DataFrame) -> DataFrame:
+        links = keep_table(likely(candidates, classes, similarity), "likely")
         ends = links.select(F.explode(F.array("a", "b")).alias("class")).distinct()
         sets = keep_table(shingle_sets(docs, classes.join(ends, "class"), shingle_words), "sets")
         return keep_table(confirmed(links, sets, similarity), "confirmed")
 
-    members = classes.select("class", "n", "retained")
-    first = compared(members.withColumns({"component": F.col("class"), "rank": F.col("n")}), reach=1, leaders=1, lists=1, ties=F.xxhash64("key", "class"))
-    degrees = first.select(F.explode(F.array("a", "b")).alias("class")).groupBy("class").agg((-F.count("*")).alias("rank"))
-    known = components(first).toDF("class", "component").join(degrees, "class")
-    apart = members.join(known, "class", "left").withColumns({"component": F.coalesce("component", "class"), "rank": F.coalesce("rank", F.lit(0).cast("bigint"))})
-    return first.unionByName(compared(apart, reach=NEIGHBOURS, leaders=NEIGHBOURS, lists=3, ties=F.col("class")))
+    lists = keep_table(inverted_lists(classes), "lists")
+    first = compared(first_candidates(lists, similarity))
+    known = components(first).toDF("class", "component")
+    return first.unionByName(compared(candidate_links(lists, known, similarity)))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similarity: int = 80) -> DataFrame:
@@ -247,11 +244,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similarity: i
     name a group that has another id; repeated rows are in one group.
 
     Documents with equal sets count as one class, so copies are never compared.
-    In a group of thousands of different texts not all pairs are compared.  There a
-    text can stay apart if it is similar to a single other one at the very edge of
-    the group.
+    Texts already in one group aren't compared either; all others are that can be
+    similar.
     """
-    marked = keep_table(docs.select("doc_id", sketch("text", shingle_words).alias("sketch")).select("doc_id", "sketch.*"), "sketches")
+    common = common_shingles(docs, shingle_words)
+    marked = keep_table(docs.select("doc_id", sketch("text", shingle_words, similarity, common).alias("sketch")).select("doc_id", "sketch.*"), "sketches")
     # Classes are written with their numbers, since a second run could number them differently.
     classes = keep_table(marked.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.first("n").alias("n"), F.first("retained").alias("retained")).withColumn("class", F.monotonically_increasing_id()), "classes")
     linked = components(similar_classes(docs, classes, shingle_words, similarity)).withColumnRenamed("node", "class")
