@@ -45,6 +45,13 @@ def test_exam_quantile_is_an_observed_value_near_the_exact_rank(spark, data_dir)
         assert lo - 0.01 * len(v) - 1 <= target <= hi + 0.01 * len(v) + 1
 
 
+@pytest.mark.parametrize("query", [queries.exams_per_patient, queries.approx_exam_quantiles])
+def test_users_of_an_input_split_are_not_held_in_memory(spark, data_dir, capsys, query):
+    query(spark, f"{data_dir}/sf0.001").explain()
+    plan = capsys.readouterr().out
+    assert plan.rindex("Exchange") > plan.rindex("HashAggregate")  # inputs stand below
+
+
 def test_top_items_hold_every_item_above_one_percent(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     got = queries.top_exam_items(spark, root).collect()
