@@ -2,7 +2,9 @@
 
 import random
 
-from wardcast.llm.bottom_sketch import candidate_links, inverted_lists, near_duplicate_groups
+import numpy as np
+
+from wardcast.llm.bottom_sketch import candidate_links, inverted_lists, likely, near_duplicate_groups, parity
 
 
 def groups_by_hand(rows, size, similarity):
@@ -50,6 +52,26 @@ def test_all_members_of_a_long_list_are_compared_unless_connected(spark):
     assert sorted(map(tuple, found.collect())) == [(a, b) for a in range(120) for b in range(max(a + 1, 100), 120)]
 
 
+def test_lists_leave_out_members_of_too_different_sizes(spark):
+    classes = spark.createDataFrame([(1, 10, [7]), (2, 100, [7]), (3, 124, [7]), (4, 200, [7])], "class bigint, n bigint, retained array<bigint>")
+    assert sorted(r.x["class"] for r in inverted_lists(classes, 80).collect()) == [2, 3]
+
+
+def test_parities_rule_out_different_sets_but_no_similar_ones(spark):
+    numbers = np.random.default_rng(2)
+    rows, similar, different = [], [], []
+    for i, n in enumerate([1, 9, 85, 86, 100, 171, 700, 5500]):
+        first = numbers.integers(0, 2**64, n, np.uint64)
+        most = n // 4  # so many more make a set that is just similar
+        grown, other = np.append(first, numbers.integers(0, 2**64, most, np.uint64)), numbers.integers(0, 2**64, n, np.uint64)
+        rows += [(3 * i + j, len(s), parity(s).tolist()) for j, s in enumerate([first, grown, other])]
+        similar.append((3 * i, 3 * i + 1))
+        different.append((3 * i, 3 * i + 2))
+    classes = spark.createDataFrame(rows, "class bigint, n bigint, parity array<bigint>")
+    links = spark.createDataFrame(similar + different, "a bigint, b bigint")
+    assert sorted(map(tuple, likely(links, classes, 80).collect())) == similar
+
+
 def test_rows_without_id_and_empty_tables(spark):
     docs = spark.createDataFrame([(None, "a b c d"), (3, "a b c d"), (3, "a b c d"), (None, "x y"), (4, None)], "doc_id bigint, text string")
     found = sorted(map(tuple, near_duplicate_groups(docs, 2, 80).collect()), key=str)

@@ -21,8 +21,8 @@ SPACE = re.compile(rb"[\x20\x09-\x0D]")
 PIECE_BYTES = 1 << 22
 KNOWN_WORDS = 1 << 19
 # Texts that show which shingles are common, and how many of those the order knows.
-ORDER_TEXTS = 8192
-ORDER_SHINGLES = 1 << 17
+ORDER_TEXTS = 1 << 15
+ORDER_SHINGLES = 1 << 21
 # Odd numbers that spread the bits of a product (from the SplitMix64 generator).
 SPREAD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 
@@ -72,7 +72,7 @@ def shingle_set(text: str | None, shingle_words: int, known: WordHashes) -> np.n
 
 
 def common_shingles(docs: DataFrame, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that several of about ``ORDER_TEXTS`` texts have, sorted, and the number of these texts.
+    """Shingles that two or more of about ``ORDER_TEXTS`` texts have, sorted, and the number of these texts.
 
     They only decide which shingles come last in the order.  Groups are the same by
     any order; by this one fewer texts are compared.
@@ -86,8 +86,8 @@ def common_shingles(docs: DataFrame, shingle_words: int) -> tuple[np.ndarray, np
 
     some = docs.select("text").sample(min(1.0, ORDER_TEXTS / max(1, docs.count())), seed=1)
     counts = some.select(F.explode(sets("text")).alias("shingle")).groupBy("shingle").agg(F.count("*").alias("texts"))
-    found = counts.where("texts > 2").orderBy(F.desc("texts"), "shingle").limit(ORDER_SHINGLES).toArrow()
-    shingles, texts = found["shingle"].to_numpy().view(np.uint64), found["texts"].to_numpy()
+    found = counts.where("texts > 1").orderBy(F.desc("texts"), "shingle").limit(ORDER_SHINGLES).toArrow()
+    shingles, texts = found["shingle"].to_numpy().view(np.uint64), np.minimum(found["texts"].to_numpy(), ORDER_TEXTS).astype(np.uint16)
     order = np.argsort(shingles)
     return shingles[order], texts[order]
 
@@ -106,14 +106,31 @@ def first_in_order(shingles: np.ndarray, size: int, common: tuple[np.ndarray, np
     return np.concatenate([rare, rest[np.argsort(texts[at[is_common]], kind="stable")][: size - len(rare)]])
 
 
+def lists_of(arrays: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, arrays)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(arrays)) if arrays else pa.array([], pa.int64()))
+
+
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """For each of about as many places as the set has shingles, whether an odd number of them fall there.
+
+    A shingle that only one of two sets has changes one place, so sets differ in at
+    least as many shingles as places.  The number of 64-bit words is a power of two,
+    and half as many come from combining the two halves.
+    """
+    places = 64 << (len(shingles) * 3 // 256).bit_length()
+    odd = np.bincount((shingles & np.uint64(places - 1)).view(np.int64), minlength=places) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def sketch(text: str, shingle_words: int, similarity: int, common: tuple[np.ndarray, np.ndarray]) -> Column:
-    """Size of each text's shingle set, a digest of the set, and its first shingles in order.
+    """Size of each text's shingle set, a digest of the set, its parities, and its first shingles in order.
 
     A similar set lacks at most ``100 - similarity`` percent of them.  One more than
     that is retained.
     """
 
-    @F.arrow_udf("struct<n: bigint, digest: binary, retained: array<bigint>>")
+    @F.arrow_udf("struct<n: bigint, digest: binary, parity: array<bigint>, retained: array<bigint>>")
     def sketched(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         from xxhash import xxh128_digest
 
@@ -121,9 +138,8 @@ def sketch(text: str, shingle_words: int, similarity: int, common: tuple[np.ndar
         for texts in batches:
             sets = [shingle_set(x.as_py(), shingle_words, known) for x in texts]
             kept = [first_in_order(s, len(s) * (100 - similarity) // 100 + 1, common).view(np.int64) for s in sets]
-            ends = np.cumsum([0, *map(len, kept)], dtype=np.int32)
-            retained = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(kept)) if kept else pa.array([], pa.int64()))
-            yield pa.StructArray.from_arrays([pa.array([len(s) for s in sets], pa.int64()), pa.array([xxh128_digest(s.tobytes()) for s in sets], pa.binary()), retained], ["n", "digest", "retained"])
+            sizes, digests = pa.array([len(s) for s in sets], pa.int64()), pa.array([xxh128_digest(s.tobytes()) for s in sets], pa.binary())
+            yield pa.StructArray.from_arrays([sizes, digests, lists_of([parity(s) for s in sets]), lists_of(kept)], ["n", "digest", "parity", "retained"])
 
     return sketched(F.col(text))
 
@@ -143,17 +159,21 @@ def pairs_of(members: DataFrame) -> DataFrame:
     return members.select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).distinct()
 
 
-def inverted_lists(classes: DataFrame) -> DataFrame:
+def inverted_lists(classes: DataFrame, similarity: int = 0) -> DataFrame:
     """The classes that retain a ``key``, for every key that two or more retain.
 
     ``x`` is the member: its ``class``, the size ``n`` of its set and the ``place`` of
     the key in it.  ``before`` is the one before it by size, ``leader`` the smallest.
+    Members whose size is too far from all others to be similar are left out.
     """
-    entries = classes.select("class", "n", F.posexplode("retained").alias("place", "key")).select("key", F.struct("class", "n", "place").alias("x"))
+    # Only these short rows are shuffled; what the windows need is derived after that.
+    entries = classes.select("class", "n", F.posexplode("retained").alias("place", "key")).repartition("key").select("key", F.struct("class", "n", "place").alias("x"))
     # Equal sizes are mixed anew in each list, so that a member has another neighbour in every one.
     by_size = Window.partitionBy("key").orderBy("x.n", F.xxhash64("key", "x.class"))
-    near = entries.select("key", "x", F.lag("x").over(by_size).alias("before"), F.first("x").over(by_size).alias("leader"), F.lead("x.class").over(by_size).alias("next"))
-    return near.where("before is not null or next is not null").drop("next")
+    near = entries.select("key", "x", F.lag("x").over(by_size).alias("before"), F.first("x").over(by_size).alias("leader"), F.lead("x.n").over(by_size).alias("next"))
+    smaller = 100 * F.col("before.n") >= similarity * F.col("x.n")
+    larger = (100 + similarity) * (F.col("x.n") - F.col("x.place")) >= similarity * (F.col("x.n") + F.col("next"))
+    return near.where(smaller | larger).drop("next")
 
 
 def first_candidates(lists: DataFrame, similarity: int) -> DataFrame:
@@ -179,15 +199,22 @@ def candidate_links(lists: DataFrame, known: DataFrame, similarity: int) -> Data
 
 
 def likely(links: DataFrame, classes: DataFrame, similarity: int) -> DataFrame:
-    """The ``links`` without those whose sketches show that the sets differ too much.
+    """The ``links`` without those whose parities show that the sets differ too much.
 
-    Where one sketch ends first in the order, the other holds all that both share up
-    to there.  So the sets share at most these and what the first sketch left out.
+    Similar sets of a and b shingles differ in at most ``(100 - similarity) * (a + b)
+    / (100 + similarity)``.
     """
-    known = classes.select("class", "n", "retained")
-    both = links.join(known.toDF("a", "n_a", "in_a"), "a").join(known.toDF("b", "n_b", "in_b"), "b")
-    most = F.size(F.array_intersect("in_a", "in_b")) + F.greatest(F.col("n_a") - F.size("in_a"), F.col("n_b") - F.size("in_b"))
-    return both.where((100 + similarity) * most >= similarity * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+    known = classes.select("class", "n", "parity")
+    both = links.join(known.toDF("a", "n_a", "odd_a"), "a").join(known.toDF("b", "n_b", "odd_b"), "b")
+    words = F.least(F.size("odd_a"), F.size("odd_b"))
+
+    def word(odd: str, i: Column) -> Column:
+        """One word of the shorter length, from both halves if ``odd`` has twice as many."""
+        return F.get(odd, i).bitwiseXOR(F.coalesce(F.get(odd, i + words), F.lit(0)))
+
+    differing = F.aggregate(F.sequence(F.lit(0), words - 1), F.lit(0), lambda total, i: total + F.bit_count(word("odd_a", i).bitwiseXOR(word("odd_b", i))))
+    comparable = F.greatest(F.size("odd_a"), F.size("odd_b")) <= 2 * words
+    return both.where(~comparable | ((100 + similarity) * differing <= (100 - similarity) * (F.col("n_a") + F.col("n_b")))).select("a", "b")
 
 
 def shingle_sets(docs: DataFrame, classes: DataFrame, shingle_words: int) -> DataFrame:
@@ -214,20 +241,21 @@ def confirmed(links: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     return shared.where(100 * F.col("shared") >= similarity * (F.col("sizes") - F.col("shared"))).select("a", "b")
 
 
-def similar_classes(docs: DataFrame, classes: DataFrame, shingle_words: int, similarity: int) -> DataFrame:
+def similar_classes(docs: DataFrame, classes: DataFrame, sketches: DataFrame, shingle_words: int, similarity: int) -> DataFrame:
     """Links ``a``, ``b`` that connect all ``classes`` that chains of similar sets connect.
 
     First each member of a list is compared with the smallest set and with a
     neighbour of its own size, another one in each list.  That connects most of
     each group.  Then all members of a list that are still apart are compared.
+    ``sketches`` has the sketch of each class.
     """
     def compared(candidates: DataFrame) -> DataFrame:
-        links = keep_table(likely(candidates, classes, similarity), "likely")
+        links = keep_table(likely(candidates, sketches, similarity), "likely")
         ends = links.select(F.explode(F.array("a", "b")).alias("class")).distinct()
         sets = keep_table(shingle_sets(docs, classes.join(ends, "class"), shingle_words), "sets")
         return keep_table(confirmed(links, sets, similarity), "confirmed")
 
-    lists = keep_table(inverted_lists(classes), "lists")
+    lists = keep_table(inverted_lists(sketches, similarity), "lists")
     first = compared(first_candidates(lists, similarity))
     known = components(first).toDF("class", "component")
     return first.unionByName(compared(candidate_links(lists, known, similarity)))
@@ -248,10 +276,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similarity: i
     similar.
     """
     common = common_shingles(docs, shingle_words)
-    marked = keep_table(docs.select("doc_id", sketch("text", shingle_words, similarity, common).alias("sketch")).select("doc_id", "sketch.*"), "sketches")
-    # Classes are written with their numbers, since a second run could number them differently.
-    classes = keep_table(marked.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.first("n").alias("n"), F.first("retained").alias("retained")).withColumn("class", F.monotonically_increasing_id()), "classes")
-    linked = components(similar_classes(docs, classes, shingle_words, similarity)).withColumnRenamed("node", "class")
+    sketched = docs.select("doc_id", sketch("text", shingle_words, similarity, common).alias("sketch"))
+    # Rows are written with their numbers, since a second run could number them differently.
+    marked = keep_table(sketched.select("doc_id", "sketch.*", F.monotonically_increasing_id().alias("row")), "sketches")
+    classes = keep_table(marked.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.min("row").alias("class")), "classes")
+    sketches = marked.join(classes.select("class"), F.col("row") == F.col("class")).select("class", "n", "parity", "retained")
+    linked = components(similar_classes(docs, classes, sketches, shingle_words, similarity)).withColumnRenamed("node", "class")
     joined = classes.select("class", "digest", "first_id").join(linked, "class", "left").withColumn("component", F.coalesce("component", "class"))
     named = joined.join(joined.groupBy("component").agg(F.min("first_id").alias("component_id")), "component").select("digest", "component_id")
     found = marked.select("doc_id", "digest", F.col("n").alias("n_shingles")).join(named, "digest", "left")
