@@ -158,6 +158,14 @@ def test_quality_model_on_held_out_texts(spark):
     assert quality_model.fit(rows.limit(0)).score(np.zeros((2, len(quality_model.STATISTICS)))).tolist() == [1, 1]
 
 
+def test_quality_model_when_all_bad_texts_are_alike(spark):
+    numbers = np.random.default_rng(4)  # the texts are made up for the test
+    good = [" ".join(numbers.choice(["the", "cat", "saw", "a", "house", "near", "water"], 80)) + "." for _ in range(60)]
+    rows = spark.createDataFrame([(t, 1) for t in good] + [("$$ ## " * 60, 0)] * 40, "text string, label int").withColumn("statistics", quality_model.text_statistics("text"))
+    scored = rows.select("label", quality_model.quality_score("statistics", quality_model.fit(rows)).alias("score")).collect()
+    assert all(abs(r.label - r.score) < 0.1 for r in scored)
+
+
 def test_url_rules_and_terms(spark):
     cases = {
         "http://shop.example.com/en/1": ("example.com/en/", "block"), "https://WWW.example.com/en/?q": ("www.example.com/en/", "allow"), "http://a.com": (None, "allow"),

@@ -87,8 +87,9 @@ def fit(labelled: DataFrame, n_features: int = 256, width: float = 3.0, penalty:
     these up, and the driver adds their matrices, whatever the number of rows.
     The sums are kept apart for ``FOLDS`` parts of the rows, so that calibration can
     score each part with weights learned without it; rows with equal statistics
-    are in one part.  Calibration pools label shares over ``bins`` ranges of that
-    score.  Null labels are left out; without any label every text scores 1.
+    are in one part.  If the others have one label only, all rows' weights are
+    used.  Calibration pools label shares over ``bins`` ranges of that score.  Null
+    labels are left out; without any label every text scores 1.
     """
     k, rng = len(STATISTICS), np.random.default_rng(seed)
     known = labelled.where("label is not null").select("statistics", F.col("label").cast("double").alias("label"), F.pmod(F.xxhash64("statistics"), F.lit(FOLDS)).cast("int").alias("fold"))
@@ -123,7 +124,13 @@ def fit(labelled: DataFrame, n_features: int = 256, width: float = 3.0, penalty:
         return np.linalg.lstsq(total[:, :-1] + ridge, total[:, -1], rcond=None)[0]
 
     model = model._replace(weights=solve(parts.sum(axis=0)))
-    without = np.array([solve(parts.sum(axis=0) - part) for part in parts])
+
+    def tells_apart(total: np.ndarray) -> bool:
+        """Whether these rows have both labels; the last row holds their number and the sum of labels."""
+        return 0 < total[-1, -1] < total[-1, -2]
+
+    rest = [parts.sum(axis=0) - part for part in parts]
+    without = np.array([solve(total) if tells_apart(total) else model.weights for total in rest])
 
     @F.arrow_udf("double")
     def raw_score(statistics: pa.Array, fold: pa.Array) -> pa.Array:
