@@ -4,7 +4,8 @@ import random
 
 import numpy as np
 
-from wardcast.llm.bottom_sketch import candidate_links, inverted_lists, likely, near_duplicate_groups, parity
+from wardcast.llm import bottom_sketch
+from wardcast.llm.bottom_sketch import candidate_links, candidates_by_difference, differences, hub_links, inverted_lists, likely, near_duplicate_groups, parity
 
 
 def groups_by_hand(rows, size, similarity):
@@ -52,6 +53,43 @@ def test_all_members_of_a_long_list_are_compared_unless_connected(spark):
     assert sorted(map(tuple, found.collect())) == [(a, b) for a in range(120) for b in range(max(a + 1, 100), 120)]
 
 
+def test_texts_at_the_edge_of_a_large_group_are_not_paired_with_all_of_it(spark, monkeypatch):
+    choice = random.Random(4)
+    first = [f"w{i}" for i in range(150)]
+
+    def changed(text, changes):
+        places = set(choice.sample(range(len(text)), changes))
+        return [f"new{choice.randrange(10**9)}" if i in places else word for i, word in enumerate(text)]
+
+    texts = [changed(first, choice.randint(3, 4)) for _ in range(150)] + [changed(first, choice.randint(7, 8)) for _ in range(100)]
+    texts += [changed(text, 3) for text in texts[-20:]]
+    rows = [(i, " ".join(text)) for i, text in enumerate(texts)]
+    compared = []
+    monkeypatch.setattr(bottom_sketch, "likely", lambda links, *others: compared.append(links.count()) or likely(links, *others))
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string"), shingle_words=2, similarity=80)
+    assert sorted(map(tuple, found.collect())) == groups_by_hand(rows, 2, 80)
+    assert compared[-1] < 20 * len(rows)  # all pairs that share a list are about 70 a text
+
+
+def test_differences_from_a_hub_find_every_similar_pair(spark):
+    choice = random.Random(6)
+    sets = [set(range(60))]
+    for _ in range(160):
+        near = choice.choice(sets[:40])
+        lost, new = choice.randrange(12), choice.randrange(12)
+        sets.append(near - set(choice.sample(sorted(near), min(lost, len(near) - 1))) | {choice.randrange(60, 160) for _ in range(new)})
+    similar = {(i, j) for j in range(len(sets)) for i in range(j) if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])}
+    inside = {0} | {j for i, j in similar if i == 0 and j % 2}  # the others like the hub aren't connected yet
+    around = spark.createDataFrame([(0, i, 0 if i in inside else i, i not in inside) for i in range(len(sets))], "hub bigint, class bigint, component bigint, outside boolean")
+    members = differences(around, spark.createDataFrame([(i, sorted(s)) for i, s in enumerate(sets)], "class bigint, shingles array<bigint>"))
+    near_hub = {tuple(r) for r in hub_links(members, 80).collect()}
+    assert near_hub == {(i, j) for i, j in similar if i == 0 and j not in inside}
+    connected = inside | {j for _, j in near_hub}
+    apart = {(i, j) for i, j in similar if not {i, j} <= connected}
+    assert len(apart) > 50
+    assert apart <= {tuple(r) for r in candidates_by_difference(members, 80).collect()}
+
+
 def test_lists_leave_out_members_of_too_different_sizes(spark):
     classes = spark.createDataFrame([(1, 10, [7]), (2, 100, [7]), (3, 124, [7]), (4, 200, [7])], "class bigint, n bigint, retained array<bigint>")
     assert sorted(r.x["class"] for r in inverted_lists(classes, 80).collect()) == [2, 3]

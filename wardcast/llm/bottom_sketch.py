@@ -23,6 +23,8 @@ KNOWN_WORDS = 1 << 19
 # Texts that show which shingles are common, and how many of those the order knows.
 ORDER_TEXTS = 1 << 15
 ORDER_SHINGLES = 1 << 21
+# Members of one component in a list up to which others are compared with each of them.
+FEW_MEMBERS = 32
 # Odd numbers that spread the bits of a product (from the SplitMix64 generator).
 SPREAD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 
@@ -182,22 +184,81 @@ def first_candidates(lists: DataFrame, similarity: int) -> DataFrame:
     return pairs_of(met.where(may_be_similar("x", "y", similarity)))
 
 
-def candidate_links(lists: DataFrame, known: DataFrame, similarity: int) -> DataFrame:
-    """All pairs that share a list, may be similar and aren't ``known`` to be connected.
+def mixed_lists(lists: DataFrame, known: DataFrame) -> DataFrame:
+    """Members of the lists that have more than one component, with their own and the ``largest`` of the list.
 
-    ``known`` has the ``component`` of each ``class`` with a link.  In most lists all
-    members are of one component.  In the others those outside the largest component
-    are paired with all members of other components.
+    ``known`` has the ``component`` of each ``class`` with a link.  ``members`` counts
+    those of the largest component.
     """
     placed = lists.select("key", "x", F.col("x.class").alias("class")).join(known, "class", "left").select("key", "x", F.coalesce("component", "class").alias("component"))
     sizes = placed.groupBy("key", "component").agg(F.count("*").alias("members"))
     mixed = sizes.groupBy("key").agg(F.max(F.struct("members", "component")).alias("largest"), F.count("*").alias("parts")).where("parts > 1")
-    members = keep_table(placed.join(mixed, "key").select("key", "x", "component", (F.col("component") != F.col("largest.component")).alias("outside")), "mixed")
+    return placed.join(mixed, "key").select("key", "x", "component", F.col("largest.component").alias("largest"), F.col("largest.members").alias("members"))
+
+
+def candidate_links(lists: DataFrame, known: DataFrame, similarity: int) -> DataFrame:
+    """All pairs that share a list, may be similar and aren't ``known`` to be connected.
+
+    In most lists all members are of one component.  In the others those outside the
+    largest component are paired with all members of other components.
+    """
+    members = keep_table(mixed_lists(lists, known).select("key", "x", "component", (F.col("component") != F.col("largest")).alias("outside")), "mixed")
     others = members.select("key", F.col("x").alias("y"), F.col("component").alias("other"), F.col("outside").alias("both"))
     met = members.where("outside").join(others, "key").where("component <> other and (not both or x.class < y.class)")
     return pairs_of(met.where(may_be_similar("x", "y", similarity)))
 
 
+def around_hubs(mixed: DataFrame, known: DataFrame, links: DataFrame) -> DataFrame:
+    """The members of ``mixed`` lists, each once for every ``hub``: the class with most ``links`` in a list's largest component."""
+    ends = links.select(F.explode(F.array("a", "b")).alias("class")).groupBy("class").agg(F.count("*").alias("links"))
+    hubs = known.join(ends, "class").groupBy("component").agg(F.max(F.struct("links", "class")).alias("most")).select(F.col("component").alias("largest"), F.col("most.class").alias("hub"))
+    members = mixed.select("largest", F.col("x.class").alias("class"), "component").distinct()
+    return members.join(hubs, "largest", "left").select(F.coalesce("hub", "largest").alias("hub"), "class", "component", (F.col("component") != F.col("largest")).alias("outside"))
+
+
+def differences(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """``members`` with the shingles that only the member or only its hub has (``differing``), and the sizes of both sets."""
+    both = members.join(sets.toDF("class", "own"), "class").join(sets.toDF("hub", "in_hub"), "hub")
+    differing = F.concat(F.array_except("own", "in_hub"), F.array_except("in_hub", "own"))
+    return both.select("hub", "class", "component", "outside", F.size("own").cast("bigint").alias("n"), F.size("in_hub").cast("bigint").alias("n_hub"), differing.alias("differing"))
+
+
+def like_hub(similarity: int) -> Column:
+    """Whether a member is similar to its hub.
+
+    Similar sets of a and b shingles differ in at most ``(100 - similarity) * (a + b)
+    / (100 + similarity)``.
+    """
+    return (100 + similarity) * F.size("differing").cast("bigint") <= (100 - similarity) * (F.col("n") + F.col("n_hub"))
+
+
+def hub_links(members: DataFrame, similarity: int) -> DataFrame:
+    """Links of the members outside a hub's component that are similar to the hub."""
+    return members.where("outside").where(like_hub(similarity)).select(F.least("class", "hub").alias("a"), F.greatest("class", "hub").alias("b"))
+
+
+def candidates_by_difference(members: DataFrame, similarity: int) -> DataFrame:
+    """All pairs around a hub that may be similar and aren't connected, by what they have in common against the hub.
+
+    Near copies of one text share nearly all shingles, so these don't tell which of
+    them are similar.  Their differences from the hub do.  If those of x and y have c
+    shingles in common, x and y differ in ``size(x) + size(y) - 2 * c``.  A text that
+    isn't similar to the hub thus needs over half of another's differences, and
+    only the rarer ones of these are looked up.
+    """
+    more, less = 100 + similarity, 100 - similarity  # similar sets of a and b shingles differ in at most less * (a + b) / more
+    each = members.select("hub", "class", "component", "n", "n_hub", F.size("differing").cast("bigint").alias("d"), (F.col("outside") & ~like_hub(similarity)).alias("apart"), F.explode("differing").alias("shingle"))
+    shared = each.groupBy("hub", "shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    # The number of differences from this one on, rare ones first.  Those of one text only come before all others.
+    left = F.row_number().over(Window.partitionBy("hub", "class").orderBy(F.desc("texts"), F.desc("shingle")))
+    placed = each.join(shared, ["hub", "shingle"]).withColumn("left", left.cast("bigint"))
+    x = placed.where("apart").where(2 * more * F.col("left") >= more * F.col("d") - less * (F.col("n") + F.col("n_hub")))
+    y = placed.where(2 * more * F.col("left") > more * F.col("d") + less * (F.col("n_hub") - F.col("n")))
+    entry = F.struct("class", "component", "n", "d", "left")
+    met = x.select("hub", "shingle", entry.alias("x")).join(y.select("hub", "shingle", entry.alias("y")), ["hub", "shingle"]).where("x.component <> y.component")
+    return pairs_of(met.where(2 * more * F.least("x.left", "y.left") >= more * (F.col("x.d") + F.col("y.d")) - less * (F.col("x.n") + F.col("y.n"))))
+
+
 def likely(links: DataFrame, classes: DataFrame, similarity: int) -> DataFrame:
     """The ``links`` without those whose parities show that the sets differ too much.
 
@@ -246,19 +307,25 @@ def similar_classes(docs: DataFrame, classes: DataFrame, sketches: DataFrame, sh
 
     First each member of a list is compared with the smallest set and with a
     neighbour of its own size, another one in each list.  That connects most of
-    each group.  Then all members of a list that are still apart are compared.
-    ``sketches`` has the sketch of each class.
+    each group.  Then all members of a list that are still apart are compared, beside
+    a large component by their differences from a hub.  ``sketches`` has the sketch of
+    each class.
     """
+    def sets_of(found: DataFrame) -> DataFrame:
+        return keep_table(shingle_sets(docs, classes.join(found.distinct(), "class"), shingle_words), "sets")
+
     def compared(candidates: DataFrame) -> DataFrame:
         links = keep_table(likely(candidates, sketches, similarity), "likely")
-        ends = links.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-        sets = keep_table(shingle_sets(docs, classes.join(ends, "class"), shingle_words), "sets")
-        return keep_table(confirmed(links, sets, similarity), "confirmed")
+        return keep_table(confirmed(links, sets_of(links.select(F.explode(F.array("a", "b")).alias("class"))), similarity), "confirmed")
 
     lists = keep_table(inverted_lists(sketches, similarity), "lists")
     first = compared(first_candidates(lists, similarity))
     known = components(first).toDF("class", "component")
-    return first.unionByName(compared(candidate_links(lists, known, similarity)))
+    mixed = keep_table(mixed_lists(lists, known), "mixed")
+    around = keep_table(around_hubs(mixed.where(F.col("members") > FEW_MEMBERS), known, first), "around")
+    members = keep_table(differences(around, sets_of(around.select(F.explode(F.array("class", "hub")).alias("class")))), "differences")
+    rest = candidate_links(mixed.where(F.col("members") <= FEW_MEMBERS), known, similarity).unionByName(candidates_by_difference(members, similarity))
+    return first.unionByName(hub_links(members, similarity)).unionByName(compared(rest))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similarity: int = 80) -> DataFrame:
