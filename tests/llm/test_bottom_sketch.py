@@ -5,7 +5,7 @@ import random
 import numpy as np
 
 from wardcast.llm import bottom_sketch
-from wardcast.llm.bottom_sketch import candidate_links, candidates_by_difference, differences, hub_links, inverted_lists, likely, near_duplicate_groups, parity
+from wardcast.llm.bottom_sketch import candidate_links, candidates_by_difference, differences, hub_links, inverted_lists, likely, near_duplicate_groups, parity, retained
 
 
 def groups_by_hand(rows, size, similarity):
@@ -46,6 +46,31 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert sorted(map(tuple, found.collect())) == groups_by_hand(numbered, 2, 80)
 
 
+def test_similar_sets_share_a_key_wherever_they_differ():
+    numbers, unknown = np.random.default_rng(5), (np.zeros(0, np.uint64), np.zeros(0, np.uint16))
+    for similarity in [50, 66, 67, 80, 95]:
+        for n in [*range(2, 40), 333]:
+            union = np.unique(numbers.integers(0, 2**64, n, np.uint64))
+            most = n * (100 - similarity) // 100
+            for places in [np.arange(most), np.arange(most) * 2, np.arange(most) * 2 + 1, numbers.permutation(n)[:most]]:
+                for one in [np.zeros(most, bool), np.arange(most) % 2 == 0]:  # which set lacks the shingle
+                    places = places[places < n]
+                    x, y = np.delete(union, places[one[: len(places)]]), np.delete(union, places[~one[: len(places)]])
+                    assert set(retained(x, similarity, unknown)) & set(retained(y, similarity, unknown)), (similarity, n, places)
+
+
+def test_different_texts_that_share_single_shingles_are_not_compared(spark, monkeypatch):
+    choice = random.Random(8)
+    rows = [(i, " ".join(f"w{choice.randrange(60)}" for _ in range(60))) for i in range(300)]
+    rows += [(300 + i, text + " end") for i, (_, text) in enumerate(rows[:20])]
+    compared = []
+    monkeypatch.setattr(bottom_sketch, "common_shingles", lambda *_: (np.zeros(0, np.uint64), np.zeros(0, np.uint16)))  # as in a table so large that few are known
+    monkeypatch.setattr(bottom_sketch, "likely", lambda links, *others: compared.append(links.count()) or likely(links, *others))
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string"), shingle_words=2, similarity=80)
+    assert sorted(map(tuple, found.collect())) == groups_by_hand(rows, 2, 80)
+    assert sum(compared) < len(rows)  # over a thousand pairs share a single shingle early in the order
+
+
 def test_all_members_of_a_long_list_are_compared_unless_connected(spark):
     classes = spark.range(120).selectExpr("id as class", "5L as n", "array(7L, 8L) as retained")
     known = spark.range(100).selectExpr("id as class", "0L as component")

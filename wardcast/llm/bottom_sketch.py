@@ -1,7 +1,9 @@
 """Near duplicates by the similarity of word shingles, found through bottom-k sketches.
 
 One order ranks all shingles, rare ones first.  A document's sketch holds the first
-of its set, so many that two similar documents always have one in common.
+of its set as pairs of neighbours, so many that two similar documents always have a
+pair in common.  Different texts share single shingles ever more often as a table
+grows, but hardly ever two that are neighbours.
 """
 
 from __future__ import annotations
@@ -21,10 +23,12 @@ SPACE = re.compile(rb"[\x20\x09-\x0D]")
 PIECE_BYTES = 1 << 22
 KNOWN_WORDS = 1 << 19
 # Texts that show which shingles are common, and how many of those the order knows.
-ORDER_TEXTS = 1 << 15
-ORDER_SHINGLES = 1 << 21
+ORDER_TEXTS = 1 << 13
+ORDER_SHINGLES = 1 << 17
 # Members of one component in a list up to which others are compared with each of them.
-FEW_MEMBERS = 32
+FEW_MEMBERS = 4
+# Ways in which members of equal size are put in order in the lists.
+MIXES = 4
 # Odd numbers that spread the bits of a product (from the SplitMix64 generator).
 SPREAD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 
@@ -74,7 +78,7 @@ def shingle_set(text: str | None, shingle_words: int, known: WordHashes) -> np.n
 
 
 def common_shingles(docs: DataFrame, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that two or more of about ``ORDER_TEXTS`` texts have, sorted, and the number of these texts.
+    """Shingles that three or more of about ``ORDER_TEXTS`` texts have, sorted, and the number of these texts.
 
     They only decide which shingles come last in the order.  Groups are the same by
     any order; by this one fewer texts are compared.
@@ -88,7 +92,7 @@ def common_shingles(docs: DataFrame, shingle_words: int) -> tuple[np.ndarray, np
 
     some = docs.select("text").sample(min(1.0, ORDER_TEXTS / max(1, docs.count())), seed=1)
     counts = some.select(F.explode(sets("text")).alias("shingle")).groupBy("shingle").agg(F.count("*").alias("texts"))
-    found = counts.where("texts > 1").orderBy(F.desc("texts"), "shingle").limit(ORDER_SHINGLES).toArrow()
+    found = counts.where("texts > 2").orderBy(F.desc("texts"), "shingle").limit(ORDER_SHINGLES).toArrow()
     shingles, texts = found["shingle"].to_numpy().view(np.uint64), np.minimum(found["texts"].to_numpy(), ORDER_TEXTS).astype(np.uint16)
     order = np.argsort(shingles)
     return shingles[order], texts[order]
@@ -108,6 +112,25 @@ def first_in_order(shingles: np.ndarray, size: int, common: tuple[np.ndarray, np
     return np.concatenate([rare, rest[np.argsort(texts[at[is_common]], kind="stable")][: size - len(rare)]])
 
 
+def neighbours(shingles: int, similarity: int) -> tuple[int, int]:
+    """How many neighbours in the order make a key, and how many keys of a set with so many ``shingles`` are retained.
+
+    Up to the first two neighbours that both of two similar sets have, each shingle in
+    common is followed by one that only one set has.  Of these there are few, so the
+    two come within twice the share of a set that a similar one may lack.  At 66
+    percent or less there may be no such two, and a key is one shingle.
+    """
+    width = 2 if similarity > 66 else 1
+    return width, shingles * width * (100 - similarity) // 100 + 1
+
+
+def retained(shingles: np.ndarray, similarity: int, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The keys of a sorted set, of which two similar sets always share one."""
+    width, keys = neighbours(len(shingles), similarity)
+    first = first_in_order(shingles, keys + width - 1, common)
+    return in_order(first, width) if len(first) >= width else first[:0]
+
+
 def lists_of(arrays: list[np.ndarray]) -> pa.ListArray:
     ends = np.cumsum([0, *map(len, arrays)], dtype=np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(arrays)) if arrays else pa.array([], pa.int64()))
@@ -126,11 +149,7 @@ def parity(shingles: np.ndarray) -> np.ndarray:
 
 
 def sketch(text: str, shingle_words: int, similarity: int, common: tuple[np.ndarray, np.ndarray]) -> Column:
-    """Size of each text's shingle set, a digest of the set, its parities, and its first shingles in order.
-
-    A similar set lacks at most ``100 - similarity`` percent of them.  One more than
-    that is retained.
-    """
+    """Size of each text's shingle set, a digest of the set, its parities, and the keys ``retained`` of it."""
 
     @F.arrow_udf("struct<n: bigint, digest: binary, parity: array<bigint>, retained: array<bigint>>")
     def sketched(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -139,7 +158,7 @@ def sketch(text: str, shingle_words: int, similarity: int, common: tuple[np.ndar
         known = WordHashes()
         for texts in batches:
             sets = [shingle_set(x.as_py(), shingle_words, known) for x in texts]
-            kept = [first_in_order(s, len(s) * (100 - similarity) // 100 + 1, common).view(np.int64) for s in sets]
+            kept = [retained(s, similarity, common).view(np.int64) for s in sets]
             sizes, digests = pa.array([len(s) for s in sets], pa.int64()), pa.array([xxh128_digest(s.tobytes()) for s in sets], pa.binary())
             yield pa.StructArray.from_arrays([sizes, digests, lists_of([parity(s) for s in sets]), lists_of(kept)], ["n", "digest", "parity", "retained"])
 
@@ -147,13 +166,8 @@ def sketch(text: str, shingle_words: int, similarity: int, common: tuple[np.ndar
 
 
 def may_be_similar(x: str, y: str, similarity: int) -> Column:
-    """False if two members of a list, ``x`` and ``y``, have too few shingles from this one on to be similar.
-
-    Sets of a and b shingles are similar if they share ``similarity * (a + b) /
-    (100 + similarity)``.  The first one they share has all others behind it.
-    """
-    left = F.least(F.col(f"{x}.n") - F.col(f"{x}.place"), F.col(f"{y}.n") - F.col(f"{y}.place"))
-    return (100 + similarity) * left >= similarity * (F.col(f"{x}.n") + F.col(f"{y}.n"))
+    """False if the sets of two members of a list, ``x`` and ``y``, differ too much in size to be similar."""
+    return 100 * F.least(F.col(f"{x}.n"), F.col(f"{y}.n")) >= similarity * F.greatest(F.col(f"{x}.n"), F.col(f"{y}.n"))
 
 
 def pairs_of(members: DataFrame) -> DataFrame:
@@ -164,18 +178,18 @@ def pairs_of(members: DataFrame) -> DataFrame:
 def inverted_lists(classes: DataFrame, similarity: int = 0) -> DataFrame:
     """The classes that retain a ``key``, for every key that two or more retain.
 
-    ``x`` is the member: its ``class``, the size ``n`` of its set and the ``place`` of
-    the key in it.  ``before`` is the one before it by size, ``leader`` the smallest.
-    Members whose size is too far from all others to be similar are left out.
+    ``x`` is the member: its ``class`` and the size ``n`` of its set.  ``before`` is
+    the one before it by size, ``leader`` the smallest.  Members whose size is too far
+    from all others to be similar are left out.
     """
     # Only these short rows are shuffled; what the windows need is derived after that.
-    entries = classes.select("class", "n", F.posexplode("retained").alias("place", "key")).repartition("key").select("key", F.struct("class", "n", "place").alias("x"))
-    # Equal sizes are mixed anew in each list, so that a member has another neighbour in every one.
-    by_size = Window.partitionBy("key").orderBy("x.n", F.xxhash64("key", "x.class"))
-    near = entries.select("key", "x", F.lag("x").over(by_size).alias("before"), F.first("x").over(by_size).alias("leader"), F.lead("x.n").over(by_size).alias("next"))
-    smaller = 100 * F.col("before.n") >= similarity * F.col("x.n")
-    larger = (100 + similarity) * (F.col("x.n") - F.col("x.place")) >= similarity * (F.col("x.n") + F.col("next"))
-    return near.where(smaller | larger).drop("next")
+    entries = classes.select("class", "n", F.explode("retained").alias("key")).repartition("key")
+    # Equal sizes are mixed in a few ways, so that a member has several neighbours, but not another one in every list.
+    by_size = Window.partitionBy("key").orderBy("n", "mix")
+    sizes = entries.withColumn("mix", F.xxhash64(F.pmod("key", F.lit(MIXES)), "class")).withColumns({"smaller": F.lag("n").over(by_size), "larger": F.lead("n").over(by_size)})
+    near = sizes.where((100 * F.col("smaller") >= similarity * F.col("n")) | (100 * F.col("n") >= similarity * F.col("larger")))
+    members = near.select("key", "n", "mix", F.struct("class", "n").alias("x"))
+    return members.select("key", "x", F.lag("x").over(by_size).alias("before"), F.first("x").over(by_size).alias("leader"))
 
 
 def first_candidates(lists: DataFrame, similarity: int) -> DataFrame:
