@@ -5,7 +5,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from wardcast import queries
-from wardcast.plans import beds, support
+from wardcast.params import PlanningParams
+from wardcast.plans import beds, history_checks, support
+from wardcast.sources.tables import schema_of
 
 GROUPS = [("A", "T", 1, True)]
 
@@ -54,3 +56,23 @@ def test_room_audit_repeats_the_factors_of_each_specialty(spark, data_dir):
     keys = ["kind", "specialty", "patient_group", "modality"]
     joined = audit.merge(rooms, on=keys)
     assert len(joined) == len(audit) and (joined.rooms_2040 == joined.rooms).all()
+
+
+def shuffles_of(df, column):
+    """Shuffles in the plan that deal rows out by ``column``."""
+    plan = df.select("*")._jdf.queryExecution().executedPlan().toString()
+    return sum("Exchange hashpartitioning" in line and f"{column}#" in line.split("hashpartitioning")[1].split(")")[0] for line in plan.splitlines())
+
+
+def test_faulty_rows_of_repeated_ids_shuffle_whole_rows_once(spark):
+    # Made-up emergency visits: id 1 has two different rows, one of them twice; id 2 has copies; a null id occurs twice.
+    rows = [(1, "a", "C1"), (1, "a", "C1"), (1, "b", "C1"), (2, None, "C2"), (2, None, "C2"), (3, "a", None), (4, "a", "C3"), (None, "a", "C1"), (None, "b", "C1")]
+    tables = {name: spark.createDataFrame([], schema_of(name)) for name in history_checks.CHECKS}
+    made = spark.createDataFrame(rows, "er_visit_id long, patient_id string, triage string")
+    known = {f.name: F.col(f.name) for f in made.schema}
+    tables["emergency_visits"] = made.select(*(known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema_of("emergency_visits")))
+    faulty = history_checks.faulty_rows(tables, spark.createDataFrame([], schema_of("portfolio")), PlanningParams())["emergency_visits"]
+    found = {(r.er_visit_id, r.patient_id): (r.copies, r.repeats, r.faults) for r in faulty.collect()}
+    assert found == {(1, "a"): (2, 1, ["repeated"]), (1, "b"): (1, 1, ["repeated"]), (2, None): (2, 1, ["repeated", "no_patient"]),
+                     (3, "a"): (1, 0, ["no_triage"]), (None, "b"): (1, 1, ["repeated"])}
+    assert shuffles_of(faulty, "er_visit_id") == 1

History checks: shuffle and sort whole rows once (check_history)

Symptom: check_history shuffled 8.3 times its input and needed 6.0 times its size on disk.
Evidence: Each history table was shuffled by all columns to count copies, then again by id to find repeated ids.
Fix: One window per id finds copies and repeated ids in the same order, so rows are shuffled once. Copies are no longer counted before the shuffle: all copies of one id go to one task, which may spill them. A table with such an id was not measured.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1736 -> 638 s, shuffle 10.41 -> 6.38 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.46 GB, longest task 25 -> 6 s, peak JVM execution memory of a task 772 -> 337 MB; at 6 GB of input CPU 6146 -> 4346 s, shuffle 63.08 -> 38.58 GB, spill 13.49 -> 0.00 GB, read 8.71 -> 8.71 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 839 -> 411 MB; with hot keys, at 1 GB of input CPU 1218 -> 1193 s, shuffle 10.23 -> 6.25 GB, spill 0.17 -> 0.17 GB, read 1.44 -> 1.44 GB, longest task 18 -> 25 s, peak JVM execution memory of a task 974 -> 974 MB.

@@ -34,11 +34,14 @@ CHECKS = {
 def _different_rows(table: DataFrame) -> DataFrame:
     """Each different row once, with its ``copies`` and how many of them repeat an id (the first column).
 
-    Copies are counted before the shuffle, so an id repeated very often stays one row.
+    Both are found in one order of the rows of an id, so whole rows are shuffled and sorted once.
     """
-    same_id = Window.partitionBy(table.columns[0]).orderBy(*table.columns[1:])
-    rows = table.groupBy(*table.columns).agg(F.count("*").alias("copies"))
-    return rows.withColumn("repeats", F.col("copies") - F.when(F.row_number().over(same_id) == 1, 1).otherwise(0))
+    row_id, *others = table.columns
+    same_id = Window.partitionBy(row_id).orderBy(*others)
+    copies = F.count("*").over(same_id.rangeBetween(Window.currentRow, Window.currentRow))
+    rows = table.select("*", copies.alias("copies"), F.rank().over(same_id).alias("_rank"), F.row_number().over(same_id).alias("_number"))
+    repeats = F.col("copies") - F.when(F.col("_rank") == 1, 1).otherwise(0)
+    return rows.where("_number = _rank").select(*table.columns, "copies", repeats.alias("repeats"))
 
 
 def _conditions(source: str, p: PlanningParams) -> dict[str, Column]:
