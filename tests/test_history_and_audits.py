@@ -76,3 +76,15 @@ def test_faulty_rows_of_repeated_ids_shuffle_whole_rows_once(spark):
     assert found == {(1, "a"): (2, 1, ["repeated"]), (1, "b"): (1, 1, ["repeated"]), (2, None): (2, 1, ["repeated", "no_patient"]),
                      (3, "a"): (1, 0, ["no_triage"]), (None, "b"): (1, 1, ["repeated"])}
     assert shuffles_of(faulty, "er_visit_id") == 1
+
+
+def test_exam_history_deals_exams_out_once(spark):
+    rows = [("x", "a", 1.0), ("x", "a", None), ("x", "a", 2.0), ("x", "b", 1.0), ("x", None, 5.0), ("x", None, 5.0), (None, "a", 1.0)]
+    clean = spark.createDataFrame([("lab", "inpatient", 2020, *row) for row in rows], "feed string, setting string, year int, item string, patient_id string, amount double")
+    users = {(r["item"], r.patient_id): r.exams for r in support.exams_per_user(clean).collect()}
+    assert users == {("x", "a"): 3.0, ("x", "b"): 1.0, ("x", None): None, (None, "a"): 1.0}
+    base = spark.createDataFrame([("inpatient", 2020, "a")], "setting string, year int, patient_id string")
+    history = support.exam_history(clean, base, support.setting_base_patients(base))
+    assert {r["item"]: (r.users, r.n_users, r.max) for r in history.collect()} == {"x": (1, 2, 3.0), None: (1, 1, 1.0)}
+    # One shuffle of the exams and one of the patients they are joined with.
+    assert shuffles_of(support.exams_per_user(clean).join(base, ["setting", "year", "patient_id"], "left"), "patient_id") == 2

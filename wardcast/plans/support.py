Exam metrics: deal exams out once for sums and patient lookup (override_metrics)

Symptom: override_metrics shuffled 3.3 times its input.
Evidence: Exams were shuffled by item and patient to add them up (170 MB), then the sums again by patient to look the patients up (173 MB).
Fix: Exams are dealt out and sorted by setting, year and patient. The sums per user keep that order, and the lookup uses it again.
Effect: at 1 GB of input CPU 828 -> 956 s, shuffle 4.04 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 12 -> 24 s, peak JVM execution memory of a task 638 -> 453 MB; at 6 GB of input CPU 4123 -> 4024 s, shuffle 24.48 -> 13.65 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 3.94 GB, longest task 16 -> 22 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1008 -> 946 s, shuffle 3.59 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 604 -> 470 MB.

@@ -10,7 +10,7 @@ hot item or a frequent patient.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardcast.functions.numbers import distinct_with_null
@@ -141,12 +141,17 @@ def intensity_ratio(clean: DataFrame, stays: DataFrame, feeds: tuple[str, ...] =
 def exams_per_user(clean: DataFrame) -> DataFrame:
     """Exams per user (sum of amount) per feed, item, setting, year and patient; null for unknown patients together.
 
-    Most users have few exams of an item, so adding up before the shuffle would save
-    few rows and hold all users of an input split in memory.  Rows are dealt out first.
+    Most users have few exams of an item, so adding up before the shuffle would save few
+    rows.  Rows are dealt out and sorted by setting, year and patient first, which a join
+    on these three uses again: it needs no second shuffle or sort.
     """
-    keys = ["feed", "item", "setting", "year", "patient_id"]
+    keys = ["setting", "year", "patient_id", "feed", "item"]
+    user = Window.partitionBy(*keys).orderBy("item")
+    all_exams = user.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     exams = F.sum(F.when(F.col("patient_id").isNotNull(), F.coalesce(F.col("amount"), F.lit(0.0))))
-    return clean.where(F.col("setting").isNotNull()).repartition(*keys).groupBy(*keys).agg(exams.alias("exams"))
+    dealt = clean.where(F.col("setting").isNotNull()).repartition(*keys[:3])
+    rows = dealt.select(*keys, exams.over(all_exams).alias("exams"), F.row_number().over(user).alias("exam"))
+    return rows.where("exam = 1").select("feed", "item", "setting", "year", "patient_id", "exams")
 
 
 def exams_per_patient(clean: DataFrame) -> DataFrame:
